@@ -4,6 +4,7 @@ One parsed string costs a single call into the JVM, where the same expression bu
 ``Column`` objects costs thousands.
 """
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 
@@ -24,7 +25,7 @@ def text(value: str) -> str:
 
 def number(value: float) -> str:
     """A double literal that keeps every digit."""
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(items: Iterable[str]) -> str:
@@ -57,6 +58,15 @@ def sum_of(terms: Sequence[str]) -> str:
     return _balanced("+", terms or ["0"])
 
 
+def in_short_methods(expression: str) -> str:
+    """The same value, compiled as many short methods.
+
+    Whole-stage code generation makes a single method of a long expression, and the JVM leaves a
+    method of over 8,000 bytes to its interpreter. Any lambda makes Spark split the code instead.
+    """
+    return f"IF(forall(array(true), _always -> _always), {expression}, NULL)"
+
+
 def _balanced(operator: str, terms: Sequence[str]) -> str:
     """Combine terms as a shallow tree; a chain of hundreds is slow to plan and can overflow."""
     if len(terms) == 1:

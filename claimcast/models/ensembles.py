@@ -1,8 +1,7 @@
 """Boosted trees and random forests, fitted by Spark ML on claims that are encoded only once."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -18,18 +17,15 @@ from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.functions.draws import SEED
+from claimcast.functions.metrics import metrics
 from claimcast.models.export import EXPORT_SCHEMA, node_table
 from claimcast.models.features import FeatureSpace
-from claimcast.operators.skew import count_copies, deal_copies
+from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies
 from claimcast.sources.folders import materialize
 from claimcast.sources.tables import small_table
 
-# Every partition ships a histogram per node and level, so large inputs want large partitions.
-_ROWS_PER_PARTITION = 250_000
-# Small inputs are still divided a little. Neither rule looks at the cluster, so a fit is the
-# same on any of them.
-_FEW_PARTITIONS = 4
-_FEW_ROWS = 1_000
+# Shipping one partition's histograms costs about as much as adding this many rows to them.
+_ROWS_PER_HISTOGRAM = 2_500
 
 
 @dataclass(frozen=True)
@@ -129,7 +125,7 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``n_rows`` cached rows of ``id``, ``label`` and the vector ``features``."""
+    """``n_rows`` rows of ``id``, ``label`` and the vector ``features``."""
 
     space: FeatureSpace
     vectors: DataFrame
@@ -167,8 +163,10 @@ class TrainingSet:
         """The RMSE on these rows of the model's first few trees, for each of ``sizes``."""
         if ensemble.fitted is None or not self.n_rows:
             return [None] * len(sizes)
-        # Each task unpacks its own copy of the trees, so there should be no more than needed.
-        outputs = self.vectors.coalesce(math.ceil(self.n_rows / _ROWS_PER_PARTITION))
+        if list(sizes) == [ensemble.fitted.getNumTrees]:
+            scored = ensemble.fitted.transform(self.vectors)
+            return list(scored.agg(*metrics("rmse", label="label")).first())
+        outputs = self.vectors
         for number, tree in enumerate(ensemble.fitted.trees[: max(sizes)]):
             outputs = tree.transform(outputs).withColumnRenamed("prediction", f"tree_{number}")
         errors = []
@@ -179,31 +177,36 @@ class TrainingSet:
         return list(outputs.selectExpr(*errors).first())
 
 
-@contextmanager
-def training_set(claims: DataFrame, space: FeatureSpace) -> Iterator[TrainingSet]:
-    """Encode complete labelled claims and cache them while the block runs.
-
-    Bootstraps and bin boundaries are drawn by position. Rows are therefore laid out by content,
-    so that a fit depends on which rows it is given and not on their order.
-    """
-    rows = space.assemble(claims, keep=["id", "loss"])
-    counted = materialize(count_copies(rows))
-    n_rows = counted.agg(F.zeroifnull(F.sum("copies"))).first()[0]
-    few = min(_FEW_PARTITIONS, n_rows // _FEW_ROWS + 1)
-    partitions = max(few, math.ceil(n_rows / _ROWS_PER_PARTITION))
-    vectors = (
-        deal_copies(counted, partitions)
-        .select("id", F.col("loss").alias("label"), array_to_vector("features").alias("features"))
-        .persist()
-    )
-    try:
-        vectors.count()
-        yield TrainingSet(space, vectors, n_rows, partitions)
-    finally:
-        vectors.unpersist()
+@dataclass(frozen=True)
+class EncodedClaims:
+    """``n_rows`` labelled claims, stored as distinct rows of numbers with their ``copies``."""
+
+    space: FeatureSpace
+    counted: DataFrame
+    n_rows: int
+
+    @classmethod
+    def of(cls, claims: DataFrame, space: FeatureSpace) -> "EncodedClaims":
+        """Encode complete labelled claims."""
+        counted = materialize(count_copies(space.assemble(claims, keep=["id", "loss"])))
+        return cls(space, counted, counted.agg(F.zeroifnull(F.sum("copies"))).first()[0])
+
+    def training_set(self, concurrent_fits: int = 1) -> TrainingSet:
+        """Lay the rows out for Spark ML.
+
+        Bootstraps and bin boundaries are drawn by position, so the layout follows from the rows
+        alone and a fit is the same for any input order and on any cluster. More partitions share
+        the rows but multiply the histograms; the square root balances the two. The checkpoint
+        keeps the query plan out of the thousands of tasks that a fit launches.
+        """
+        balanced = math.isqrt(self.n_rows // (_ROWS_PER_HISTOGRAM * concurrent_fits))
+        partitions = max(balanced, self.n_rows // ROWS_PER_TASK + 1)
+        vectors = deal_copies(self.counted, partitions).select(
+            "id", F.col("loss").alias("label"), array_to_vector("features").alias("features")
+        )
+        return TrainingSet(self.space, materialize(vectors), self.n_rows, partitions)
 
 
 def fit_ensemble(claims: DataFrame, space: FeatureSpace, settings: TreeSettings) -> Ensemble:
     """Fit one tree model to complete labelled claims."""
-    with training_set(claims, space) as rows:
-        return rows.fit(settings)
+    return EncodedClaims.of(claims, space).training_set().fit(settings)

@@ -91,7 +91,7 @@ class FeatureSpace:
     def assemble(self, claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns and ``features``, the array of all the numbers."""
         source, inputs = self.inputs(claims)
-        features = f"CAST({sql.array(inputs)} AS array<double>) AS features"
+        features = f"CAST({sql.in_short_methods(sql.array(inputs))} AS array<double>) AS features"
         return source.selectExpr(*map(sql.name, keep), features)
 
     def problems(self, claims: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ class FeatureSpace:
             for name, number in zip(self.names, inputs)
         ]
         return (
-            source.selectExpr("id", f"{sql.array(findings)} AS findings")
+            source.selectExpr("id", f"{sql.in_short_methods(sql.array(findings))} AS findings")
             .select("id", F.posexplode_outer("findings").alias("slot", "problem"))
             .where(F.col("problem").isNotNull())
             .groupBy("id", slot_name(self.names), "problem")

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.functions import sql
+from claimcast.functions.missing import finite_or_null
 from claimcast.functions.records import as_record
 from claimcast.models.features import FeatureSpace
 from claimcast.operators.moments import Moments, collect_moments
-from claimcast.operators.reshape import with_costly_column
+from claimcast.operators.reshape import project, with_costly_column
+from claimcast.schema import is_categorical
 from claimcast.sources.tables import collect_bounded, small_table
 
 INTERCEPT = "intercept"
@@ -94,13 +96,16 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
-        """Read a table of ``term``, ``weight``, ``labels`` and, optionally, ``position``."""
+        """Read a table of ``term``, ``weight``, ``labels`` and, optionally, ``position``.
+
+        A categorical term without labels knows no value, so that no claim can be scored.
+        """
         order = "position" if "position" in table.columns else "term"
         rows = sorted(collect_bounded(table, MAX_TERMS, "The model"), key=lambda row: row[order])
         terms = [row for row in rows if row.term != INTERCEPT]
         space = FeatureSpace(
             tuple(row.term for row in terms),
-            {row.term: tuple(row.labels) for row in terms if row.labels is not None},
+            {row.term: tuple(row.labels or ()) for row in terms if is_categorical(row.term)},
         )
         intercept = sum(row.weight for row in rows if row.term == INTERCEPT)
         return cls(space, float(intercept), tuple(row.weight for row in terms))
@@ -121,9 +126,9 @@ class LinearModel:
         """The ``keep`` columns (by default all) and ``prediction``, null if an input is unusable."""
         source, inputs = self.space.inputs(claims)
         products = [f"{sql.number(w)} * {number}" for w, number in zip(self.weights, inputs)]
-        total = F.expr(sql.sum_of([sql.number(self.intercept), *products]))
-        columns = map(sql.name, claims.columns if keep is None else keep)
-        return with_costly_column(source, "prediction", total).selectExpr(*columns, "prediction")
+        total = F.expr(sql.in_short_methods(sql.sum_of([sql.number(self.intercept), *products])))
+        scored = with_costly_column(source, "prediction", total)
+        return project(scored, [*(claims.columns if keep is None else keep), "prediction"])
 
     def score_or_record(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like ``score``, with the whole row as JSON in ``record`` where it has no prediction."""
@@ -159,7 +164,7 @@ class GroupedMoments:
 
 def training_moments(claims: DataFrame, space: FeatureSpace, group: Column) -> GroupedMoments:
     """The moments of features and loss per group, over the rows where all of them are usable."""
-    labelled = claims.withColumns({"_group": group, "loss": F.expr(sql.finite_or_null("loss"))})
+    labelled = claims.withColumns({"_group": group, "loss": finite_or_null("loss")})
     rows = space.assemble(labelled, keep=["_group", "loss"])
     found = collect_moments(rows, F.col("_group"), F.concat("features", F.array("loss")))
     return GroupedMoments(found, len(space.names) + 1)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from claimcast.functions import sql
 from claimcast.models.features import MAX_DICTIONARY_ENTRIES, FeatureSpace
 from claimcast.operators.profiling import exact_bin_edges
+from claimcast.operators.skew import on_all_cores
+from claimcast.sources.folders import materialize
 from claimcast.sources.tables import collect_bounded, small_table
 
 TREE_SCHEMA = (
@@ -49,35 +51,37 @@ def grow_tree(
     Each node takes the cut that removes the most squared error and leaves ``min_rows`` on both
     sides. Ties go to the earlier feature, then to the lower cut.
     """
-    continuous = [name for name in space.names if name not in space.labels]
-    edges = dict(exact_bin_edges(claims, continuous, bins).collect()) if continuous else {}
-    binned = _binned(claims, space, edges).persist()
-    try:
-        n_rows, mean = binned.agg(F.count("*"), F.avg("loss")).first()
-        sizes = {1: (n_rows, mean)} if n_rows else {}
-        splits: dict[int, _Split] = {}
-        for depth in range(max_depth):
-            level = [n for n in sizes if n >= 2**depth and sizes[n][0] >= 2 * min_rows]
-            for node, by_slot in _histograms(binned, splits, level).items():
-                if split := _best_split(by_slot, space, min_rows):
-                    splits[node] = split
-                    sizes[2 * node], sizes[2 * node + 1] = _size(split.left), _size(split.right)
-    finally:
-        binned.unpersist()
+    binned, edges = _bin_features(claims, space, bins)
+    n_rows, mean = binned.agg(F.count("*"), F.avg("loss")).first()
+    sizes = {1: (n_rows, mean)} if n_rows else {}
+    splits: dict[int, _Split] = {}
+    for depth in range(max_depth):
+        level = [node for node in sizes if node >= 2**depth and sizes[node][0] >= 2 * min_rows]
+        for node, by_slot in _histograms(binned, splits, level).items():
+            if split := _best_split(by_slot, space, min_rows):
+                splits[node] = split
+                sizes[2 * node], sizes[2 * node + 1] = _size(split.left), _size(split.right)
     rows = [(n, *sizes[n], *_describe(splits.get(n), space, edges)) for n in sorted(sizes)]
     return small_table(claims.sparkSession, rows, TREE_SCHEMA)
 
 
-def _binned(claims: DataFrame, space: FeatureSpace, edges: Mapping[str, list[float]]) -> DataFrame:
-    """``loss`` and ``codes``: each category's code, and for a measure the edges that it exceeds."""
-    source, inputs = space.inputs(claims)
-    codes = [
-        sql.sum_of([f"int({sql.name(name)} > {sql.number(edge)})" for edge in edges[name]])
-        if name in edges
-        else f"int({number})"
-        for name, number in zip(space.names, inputs)
-    ]
-    return source.selectExpr("loss", f"{sql.array(codes)} AS codes")
+def _bin_features(
+    claims: DataFrame, space: FeatureSpace, bins: int
+) -> tuple[DataFrame, dict[str, list[float]]]:
+    """A table of ``loss`` and ``codes``, and the bin edges of the continuous features.
+
+    A continuous value's code is the number of its feature's edges that it exceeds.
+    """
+    categorical = space.select(list(space.labels))
+    continuous = [name for name in space.names if name not in space.labels]
+    coded = materialize(on_all_cores(categorical.assemble(claims, keep=["loss", *continuous])))
+    edges = dict(exact_bin_edges(coded, continuous, bins).collect()) if continuous else {}
+    codes = {name: f"int(features[{slot}])" for slot, name in enumerate(categorical.names)}
+    for name in continuous:
+        exceeded = [f"int({sql.name(name)} > {sql.number(edge)})" for edge in edges.get(name, [])]
+        codes[name] = sql.sum_of(exceeded)
+    in_order = sql.in_short_methods(sql.array(codes[name] for name in space.names))
+    return materialize(coded.selectExpr("loss", f"{in_order} AS codes")), edges
 
 
 def _node_of_row(splits: Mapping[int, _Split], node: int = 1) -> Column:

@@ -5,6 +5,8 @@ walked in Arrow batches instead: each node divides the batch's row numbers betwe
 Only the features that some node tests are sent to Python, already coded as numbers.
 """
 
+import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -12,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from claimcast.functions.missing import is_complete, is_finite
 from claimcast.functions.records import as_record
 from claimcast.models.features import FeatureSpace
 from claimcast.operators.moments import as_matrix
-from claimcast.schema import feature_columns
+from claimcast.schema import feature_columns, is_categorical
 from claimcast.sources.tables import collect_bounded, small_table
 
+log = logging.getLogger(__name__)
+
 NODE_SCHEMA = (
     "node_id bigint, model_name string, tree_no int, tree_weight double, node_depth int,"
     " feature string, threshold double, left_values array<string>, left_id bigint,"
@@ -63,23 +66,26 @@ class TreeModels:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TreeModels":
-        """Read a table in ``NODE_SCHEMA``."""
-        nodes = collect_bounded(table, MAX_NODES, "The table of nodes")
-        space = _tested_features(nodes)
+        """Read a table in ``NODE_SCHEMA``. A claim that runs into a lost node is not scored."""
+        nodes = {node.node_id: node for node in collect_bounded(table, MAX_NODES, "The node table")}
+        space = _tested_features(nodes.values())
         slots = {name: slot for slot, name in enumerate(space.names)}
-        built: dict[int, _Node] = {}
-        for node in sorted(nodes, key=lambda node: -node.node_depth):
+        reached = set()
+
+        def build(node_id: int | None) -> _Node:
+            reached.add(node_id)
+            if (node := nodes.get(node_id)) is None:
+                return math.nan
             if node.feature is None:
-                built[node.node_id] = node.tree_weight * node.node_value
-                continue
-            test = node.threshold
-            if node.left_values is not None:
-                left = set(node.left_values)
-                test = np.array([label in left for label in space.labels[node.feature]] + [False])
-            children = built.pop(node.left_id), built.pop(node.right_id)
-            built[node.node_id] = (slots[node.feature], test, *children)
-        roots = sorted((n.model_name, n.tree_no, n) for n in nodes if n.node_id in built)
-        return cls(space, tuple(Tree(*key, n.tree_weight, built[n.node_id]) for *key, n in roots))
+                return node.tree_weight * node.node_value
+            test = _split_test(node, space.labels.get(node.feature))
+            return slots[node.feature], test, build(node.left_id), build(node.right_id)
+
+        roots = [node for node in nodes.values() if node.node_depth == 0]
+        trees = [Tree(r.model_name, r.tree_no, r.tree_weight, build(r.node_id)) for r in roots]
+        if reached != nodes.keys():
+            log.warning("The node table is damaged: its nodes do not form whole trees")
+        return cls(space, tuple(sorted(trees, key=lambda tree: (tree.model_name, tree.tree_no))))
 
     @property
     def names(self) -> list[str]:
@@ -180,13 +186,20 @@ def split_gains(table: DataFrame) -> DataFrame:
     )
 
 
-def _tested_features(nodes: Sequence[Row]) -> FeatureSpace:
-    labels = defaultdict(set)
+def _tested_features(nodes: Iterable[Row]) -> FeatureSpace:
+    values = defaultdict(set)
     for node in nodes:
-        if node.left_values is not None:
-            labels[node.feature].update(node.left_values)
-    names = sorted({node.feature for node in nodes} - {None})
-    return FeatureSpace(tuple(names), {name: tuple(sorted(labels[name])) for name in labels})
+        if node.feature is not None:
+            values[node.feature].update(node.left_values or ())
+    labels = {name: tuple(sorted(values[name])) for name in values if is_categorical(name)}
+    return FeatureSpace(tuple(sorted(values)), labels)
+
+
+def _split_test(node: Row, labels: Sequence[str] | None) -> float | np.ndarray:
+    if labels is None:
+        return -math.inf if node.threshold is None else node.threshold
+    left = set(node.left_values or ())
+    return np.array([*(label in left for label in labels), False])
 
 
 def _read_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -234,12 +247,13 @@ def _append_sums(
         columns, complete = _read_columns(batch)
         sums = np.zeros((len(batch), len(factors)))
         for root, factor in zip(roots.value, factors.T):
-            output = np.zeros(len(batch))
+            output = np.full(len(batch), np.nan)
             for value, rows, _ in _walk(root, columns, complete):
                 output[rows] = value
             sums += np.outer(output, factor)
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(factors)
-        lists = pa.ListArray.from_arrays(offsets, sums.ravel(), mask=pc.invert(batch["complete"]))
+        unscored = pa.array(np.isnan(sums).any(axis=1))
+        lists = pa.ListArray.from_arrays(offsets, sums.ravel(), mask=unscored)
         yield batch.drop_columns(["complete", "features"]).append_column("sums", lists)
 
 

@@ -18,13 +18,13 @@ from claimcast.functions.csv_fields import (
     unquote,
 )
 from claimcast.operators.reshape import with_costly_column
-from claimcast.operators.skew import salted_join
+from claimcast.operators.skew import lookup_join
 from claimcast.schema import CATEGORICAL, CONTINUOUS, LABELLED_CLAIMS
+from claimcast.sources.folders import materialize
 
 LABELLED_PREFIX = "train/"
 # Why a line is rejected, in the order of the checks.
 FAULTS = ("bad_count", "bad_id", "bad_number")
-MAX_BROADCAST_BYTES = 64 * 2**20
 
 _NUMBERS = (*CONTINUOUS, "loss")
 
@@ -106,24 +106,22 @@ def parse_claims(lines: DataFrame) -> DataFrame:
             .alias("slots"),
         )
     )
-    field = {
-        column: f"nullif(get(fields, slots[{place}]), '')"
-        for place, column in enumerate(LABELLED_CLAIMS.names)
-    }
-    claim_id = to_bigint(F.expr(field["id"]))
-    all_numbers = F.least(*(is_number(F.expr(field[column])) for column in _NUMBERS))
+    in_order = F.transform("slots", lambda slot: F.nullif(F.get("fields", slot), F.lit("")))
+    split = _split_lines(lines, layouts).withColumn("cells", in_order)
+    cell = {column: f"cells[{place}]" for place, column in enumerate(LABELLED_CLAIMS.names)}
+    claim_id = to_bigint(F.expr(cell["id"]))
+    numbers = F.expr(sql.array(cell[column] for column in _NUMBERS))
     fault = (
         F.when(F.size("fields") != F.col("n_fields"), "bad_count")
         .when(claim_id.isNull(), "bad_id")
-        .when(~all_numbers, "bad_number")
+        .when(~F.forall(numbers, is_number), "bad_number")
     )
-    checked = _split_lines(lines, layouts).withColumns({"fault": fault, "id": claim_id})
-    return checked.selectExpr(
+    return split.withColumns({"fault": fault, "id": claim_id}).selectExpr(
         *lines.columns,
         "fault",
         "id",
-        *(f"{field[column]} AS {column}" for column in CATEGORICAL),
-        *(f"try_cast({field[column]} AS double) AS {column}" for column in _NUMBERS),
+        *(f"{cell[column]} AS {column}" for column in CATEGORICAL),
+        *(f"try_cast({cell[column]} AS double) AS {column}" for column in _NUMBERS),
     )
 
 
@@ -132,14 +130,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The non-empty lines after the headers, with ``fields`` and their file's row of ``layouts``.
-
-    There is a layout for every file, so they are broadcast only while they are measured to fit.
-    """
+    """The non-empty lines after the headers, with ``fields`` and their file's layout."""
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    size = layouts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        joined = body.join(F.broadcast(layouts), "file_name")
-    else:
-        joined = salted_join(body, layouts, "file_name")
+    joined = lookup_join(body, materialize(layouts), "file_name")
     return with_costly_column(joined, "fields", split_fields(F.col("line_text")))

@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcast.functions.missing import is_finite
-from claimcast.operators.ordering import running_totals
-from claimcast.operators.reshape import for_every_column, melt, stack
+from claimcast.operators.ordering import ranked_values
+from claimcast.operators.reshape import finite_values, for_every_column, melt, project, stack
+
+_SIDES = ("train", "test")
 
 
 def category_drift(labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the total variation distance and the counts of values that one side lacks."""
-    counts = _counts_by_side(labelled, unlabelled, columns).where(F.col("value").isNotNull())
-    totals = counts.groupBy("slot").agg(
-        F.sum("train").alias("train_total"), F.sum("test").alias("test_total")
+    counts = (
+        melt(_both_sides(labelled, unlabelled, columns), columns, keep=_SIDES)
+        .where(F.col("value").isNotNull())
+        .groupBy("slot", "value")
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
     )
+    totals = counts.groupBy("slot").agg(*(F.sum(side).alias(f"{side}_total") for side in _SIDES))
     gap = F.try_divide("train", "train_total") - F.try_divide("test", "test_total")
     # The totals are one row per column.
     drift = (
@@ -34,29 +38,36 @@ def continuous_drift(
     labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """Per column, both sides' counts and means, and the exact Kolmogorov-Smirnov distance."""
-    counts = _counts_by_side(labelled, unlabelled, columns).where(is_finite("value"))
-    sides = ("train", "test")
-    train_share, test_share = (F.try_divide(f"{s}_through", f"{s}_total") for s in sides)
-    means = (F.try_divide(F.sum(F.col("value") * F.col(s)), F.sum(s)) for s in sides)
-    drift = (
-        running_totals(counts, ["slot"], ["value"], sides)
-        .groupBy("slot")
-        .agg(
-            *(F.sum(side).alias(f"n_{side}") for side in sides),
-            *(mean.alias(f"mean_{side}") for side, mean in zip(sides, means)),
-            F.max(F.abs(train_share - test_share)).alias("distance"),
-        )
+    values = finite_values(_both_sides(labelled, unlabelled, columns), columns, keep=_SIDES)
+    summary = values.groupBy("slot").agg(
+        *(F.sum(side).alias(f"n_{side}") for side in _SIDES),
+        *(F.avg(F.when(F.col(side) == 1, F.col("value"))).alias(f"mean_{side}") for side in _SIDES),
+    )
+    # Within a bucket the gap is widest if one side's values all come first. Only buckets where
+    # that would reach the widest gap at any bucket's end need to be looked into.
+    gap = F.abs(_share_through("train") - _share_through("test"))
+    widest_inside = F.greatest(
+        _share_through("train") - _share_before("test"),
+        _share_through("test") - _share_before("train"),
     )
+    decisive = widest_inside >= F.max(gap).over(Window.partitionBy("slot"))
+    candidates = ranked_values(values, "slot", _SIDES, decisive)
+    distances = candidates.groupBy("slot").agg(F.max(gap).alias("distance"))
+    drift = summary.join(distances, "slot", "left")
     return for_every_column(drift, columns, counts=["n_train", "n_test"])
 
 
-def _counts_by_side(
-    labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    cells = stack(
-        melt(table, columns).withColumn("is_labelled", F.lit(table_is_labelled))
-        for table, table_is_labelled in ((labelled, True), (unlabelled, False))
-    )
-    return cells.groupBy("slot", "value").agg(
-        F.count_if("is_labelled").alias("train"), F.count_if(~F.col("is_labelled")).alias("test")
+def _both_sides(labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of both tables, each counting 1 in either ``train`` or ``test``."""
+    return stack(
+        project(table, columns).withColumns({side: F.lit(int(side == own)) for side in _SIDES})
+        for own, table in zip(_SIDES, (labelled, unlabelled))
     )
+
+
+def _share_through(side: str) -> Column:
+    return F.try_divide(f"{side}_through", f"{side}_total")
+
+
+def _share_before(side: str) -> Column:
+    return F.try_divide(F.col(f"{side}_through") - F.col(side), f"{side}_total")

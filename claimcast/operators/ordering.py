@@ -1,44 +1,37 @@
-"""Running totals, ranks and exact quantiles of groups that are too large for one task.
+"""Running totals, ranks and exact quantiles of groups that may be too large for one task."""
 
-A plain window sorts each group in a single task. Here the rows are cut into ordered slices of
-similar size, each slice is accumulated by itself, and the sums of the earlier slices are added.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from fractions import Fraction
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from claimcast.functions import sql
+from claimcast.operators.skew import fits_broadcast, lookup_join
 from claimcast.sources.folders import materialize
 
+# A plain window sorts each group in one task, which is only tolerated up to this many rows.
+MAX_WINDOW_ROWS = 100_000
+# Buckets are 1/2048 wide near zero, and 1/2048 of their value far from it.
+_BUCKET_RESOLUTION = 2048
+
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_through`` (up to and including the row) and ``<amount>_total`` per group.
+    """Add ``<count>_through`` (up to and including the row) and ``<count>_total`` per group.
 
     Rows that tie in ``order`` cannot be parted, so count them into one row first.
     """
-    # Slice boundaries come from a sample, so they are fixed before anything reads them twice.
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn(
-            "_slice", F.struct(F.spark_partition_id().alias("_number"), *groups)
-        )
-    )
-    group = Window.partitionBy(*(F.col("_slice")[name] for name in groups))
-    earlier = group.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            "_slice",
-            *(F.zeroifnull(F.sum(a).over(earlier)).alias(f"{a}_through") for a in amounts),
-            *(F.sum(a).over(group).alias(f"{a}_total") for a in amounts),
-        )
-    )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    through = {f"{a}_through": F.col(f"{a}_through") + F.sum(a).over(so_far) for a in amounts}
-    return sliced.join(offsets, "_slice").withColumns(through).drop("_slice")
+    rows = materialize(rows)
+    largest_group = rows.groupBy(*groups).count().agg(F.max("count")).first()[0]
+    if (largest_group or 0) <= MAX_WINDOW_ROWS:
+        return _totals_by_window(rows, groups, order, counts)
+    return _totals_by_slice(rows, groups, order, counts)
 
 
 def with_rank(
@@ -49,10 +42,115 @@ def with_rank(
     return counted.select(*rows.columns, (F.col("_row_through") - 1).alias(name))
 
 
-def quantile(value: str, numerator: int, denominator: int) -> Column:
-    """Aggregate: the value at ascending rank ceil(n * numerator / denominator).
+def ranked_values(
+    values: DataFrame, group: str, counts: Sequence[str], decisive: Column
+) -> DataFrame:
+    """The running totals at those finite values of each group that can decide a statistic.
 
-    It reads the running totals of an amount called ``n``, and uses whole numbers throughout.
+    One pass counts ``value`` into narrow ordered buckets. ``decisive`` picks buckets by their
+    ``<count>``, ``<count>_through`` and ``<count>_total``. A second pass shuffles and sorts only
+    the values in those, usually a tiny share, and is exact however many they are.
     """
-    reached = F.col("n_through") * denominator >= F.col("n_total") * numerator
-    return F.min(F.when(reached, F.col(value)))
+    scale = F.signum("value") * F.log1p(F.abs("value")) * _BUCKET_RESOLUTION
+    bucketed = values.withColumn("_bucket", F.floor(scale))
+    sums = [F.sum(count).alias(count) for count in counts]
+    cell = F.struct(group, "_bucket").alias("_cell")
+
+    # The range of a double limits a group to under three million buckets.
+    buckets = bucketed.groupBy(group, "_bucket").agg(*sums)
+    chosen = materialize(
+        _totals_by_window(buckets, [group], ["_bucket"], counts)
+        .withColumn("_decisive", decisive)
+        .where("_decisive")
+        .select(
+            cell,
+            F.struct(*((F.col(f"{c}_through") - F.col(c)).alias(c) for c in counts)).alias("_below"),
+            F.struct(*(F.col(f"{c}_total").alias(c) for c in counts)).alias("_all"),
+        )
+    )
+    candidates = (
+        lookup_join(bucketed.select(cell, "value", *counts), chosen, "_cell")
+        .groupBy("_cell", "_below", "_all", "value")
+        .agg(*sums)
+    )
+    return running_totals(candidates, ["_cell"], ["value"], counts).select(
+        F.col("_cell")[group].alias(group),
+        "value",
+        *((F.col("_below")[c] + F.col(f"{c}_through")).alias(f"{c}_through") for c in counts),
+        *(F.col("_all")[c].alias(f"{c}_total") for c in counts),
+    )
+
+
+def exact_quantiles(values: DataFrame, group: str, shares: Sequence[Fraction]) -> DataFrame:
+    """Per group, ``quantiles``: the finite ``value`` at ascending rank ceil(share * n) for each."""
+
+    def reaches(rank: str, share: Fraction) -> str:
+        return f"{rank} * {share.denominator} >= n_total * {share.numerator}"
+
+    holds_one = [f"{reaches('n_through', s)} AND NOT {reaches('(n_through - n)', s)}" for s in shares]
+    ranked = ranked_values(
+        values.withColumn("n", F.lit(1)), group, ["n"], F.expr(sql.any_of(holds_one))
+    )
+    quantiles = (f"min(value) FILTER (WHERE {reaches('n_through', share)})" for share in shares)
+    return ranked.groupBy(group).agg(F.expr(sql.array(quantiles)).alias("quantiles"))
+
+
+def _totals_by_window(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    ordered = Window.partitionBy(*groups).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(count).over(so_far).alias(f"{count}_through") for count in counts),
+        *(F.sum(count).over(whole).alias(f"{count}_total") for count in counts),
+    )
+
+
+def _totals_by_slice(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    """Cut the rows into ordered slices of similar size, accumulate each, and shift the results."""
+    ordered = (
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    schema = StructType([*ordered.schema, *(StructField(f"{c}_local", LongType()) for c in counts)])
+    # Slice boundaries come from a sample, so they are fixed before anything reads them twice.
+    sliced = materialize(ordered.mapInArrow(partial(_accumulate, counts), schema))
+
+    # A part is what one slice holds of one group, so none is larger than a task can take.
+    part = F.struct("_slice", *groups).alias("_part")
+    parts = sliced.groupBy("_slice", *groups).agg(
+        *(F.sum(c).alias(c) for c in counts), *(F.max(f"{c}_local").alias(f"{c}_end") for c in counts)
+    )
+    shifts = materialize(
+        _totals_by_window(parts, groups, ["_slice"], counts).select(
+            part,
+            *((F.col(f"{c}_through") - F.col(f"{c}_end")).alias(f"{c}_shift") for c in counts),
+            *(f"{c}_total" for c in counts),
+        )
+    )
+    shifted = sliced.select("*", part).join(
+        F.broadcast(shifts) if fits_broadcast(shifts) else shifts, "_part"
+    )
+    return shifted.select(
+        *rows.columns,
+        *((F.col(f"{c}_local") + F.col(f"{c}_shift")).alias(f"{c}_through") for c in counts),
+        *(f"{c}_total" for c in counts),
+    )
+
+
+def _accumulate(
+    counts: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Running sums over one partition. A window would shuffle and sort the rows once more."""
+    carried = dict.fromkeys(counts, 0)
+    for batch in filter(len, batches):
+        for count in counts:
+            through = pc.cumulative_sum(batch[count].cast(pa.int64()), start=carried[count])
+            carried[count] = through[-1].as_py()
+            batch = batch.append_column(f"{count}_local", through)
+        yield batch

@@ -1,6 +1,7 @@
 """Exploring the loss and the continuous columns."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +12,8 @@ from claimcast.functions import sql
 from claimcast.functions.metrics import loss_range
 from claimcast.functions.missing import finite_or_null, float_columns, is_finite
 from claimcast.operators.moments import Moments, collect_moments
-from claimcast.operators.ordering import quantile, running_totals
-from claimcast.operators.reshape import for_every_column, melt, project, slot_name
+from claimcast.operators.ordering import exact_quantiles, running_totals
+from claimcast.operators.reshape import finite_values, for_every_column, project, slot_name
 from claimcast.sources.tables import small_table
 
 # Sketched quantiles are within 1/2000 of the rows of their true rank.
@@ -51,28 +52,16 @@ def loss_histogram(claims: DataFrame, band_width: float = 500.0) -> DataFrame:
 
 
 def continuous_profile(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, population deviation, range and exact quartiles of each column's finite values."""
-    value, n = F.col("value"), F.col("n")
-    counts = (
-        melt(claims, columns)
-        .where(is_finite("value"))
-        .groupBy("slot", "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("sum", value * n)
-    )
-    mean = F.col("sum_total") / F.col("n_total")
-    profile = (
-        running_totals(counts, ["slot"], ["value"], ["n", "sum"])
-        .groupBy("slot")
-        .agg(
-            F.sum(n).alias("n_values"),
-            F.max(mean).alias("mean"),
-            F.sqrt(F.sum(n * (value - mean) ** 2) / F.sum(n)).alias("stddev"),
-            F.min(value).alias("minimum"),
-            *(quantile("value", percent, 100).alias(f"p{percent}") for percent in (25, 50, 75)),
-            F.max(value).alias("maximum"),
-        )
+    """Count, mean, population deviation, range and exact quartiles of the finite values."""
+    values = finite_values(claims, columns)
+    summary = values.groupBy("slot").agg(
+        F.count("*").alias("n_values"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("stddev"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
     )
+    profile = _with_percentiles(summary, values, "slot", (25, 50, 75))
     return for_every_column(profile, columns, counts=["n_values"])
 
 
@@ -80,34 +69,20 @@ def segment_loss_quantiles(
     claims: DataFrame, segment: str, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Size, mean, exact percentiles and maximum of the finite losses in every segment."""
-    counts = claims.where(is_finite("loss")).groupBy(segment, "loss").agg(F.count("*").alias("n"))
-    return (
-        running_totals(counts, [segment], ["loss"], ["n"])
-        .groupBy(segment)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("avg_loss"),
-            *(quantile("loss", percent, 100).alias(f"p{percent}") for percent in percents),
-            F.max("loss").alias("max_loss"),
-        )
+    values = claims.where(is_finite("loss")).select(segment, F.col("loss").alias("value"))
+    summary = values.groupBy(segment).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("value").alias("avg_loss"),
+        F.max("value").alias("max_loss"),
     )
+    return _with_percentiles(summary, values, segment, percents)
 
 
 def exact_bin_edges(claims: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """Per column, the ``bins - 1`` finite values that cut it into equally full bins."""
-    counts = (
-        melt(claims, columns)
-        .where(is_finite("value"))
-        .groupBy("slot", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    edges = F.array(*(quantile("value", edge_no, bins) for edge_no in range(1, bins)))
-    return (
-        running_totals(counts, ["slot"], ["value"], ["n"])
-        .groupBy("slot")
-        .agg(edges.alias("edges"))
-        .select(slot_name(columns), "edges")
-    )
+    """Per column, ``edges``: the ``bins - 1`` finite values that cut it into equally full bins."""
+    shares = [Fraction(edge_no, bins) for edge_no in range(1, bins)]
+    by_slot = exact_quantiles(finite_values(claims, columns), "slot", shares)
+    return by_slot.select(slot_name(columns), F.col("quantiles").alias("edges"))
 
 
 def approx_bin_edges(
@@ -117,8 +92,7 @@ def approx_bin_edges(
     cuts = [(bins, edge_no) for bins in bin_counts for edge_no in range(1, bins)]
     shares = F.expr(sql.array(sql.number(edge_no / bins) for bins, edge_no in cuts))
     sketched = (
-        melt(claims, columns)
-        .where(is_finite("value"))
+        finite_values(claims, columns)
         .groupBy("slot")
         .agg(
             F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("edge"),
@@ -165,3 +139,13 @@ def correlations(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows.append((columns[a], columns[b], pair.n_rows, coefficient))
     schema = "column_a string, column_b string, n_rows bigint, correlation double"
     return small_table(claims.sparkSession, rows, schema)
+
+
+def _with_percentiles(
+    summary: DataFrame, values: DataFrame, group: str, percents: Sequence[int]
+) -> DataFrame:
+    """Put the groups' exact percentiles before the summary's last column, which is the maximum."""
+    found = exact_quantiles(values, group, [Fraction(percent, 100) for percent in percents])
+    joined = summary.join(found.toDF("_group", "quantiles"), F.col(group).eqNullSafe(F.col("_group")))
+    percentiles = (F.col("quantiles")[place].alias(f"p{p}") for place, p in enumerate(percents))
+    return joined.select(*summary.columns[:-1], *percentiles, summary.columns[-1])

@@ -37,6 +37,11 @@ def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> D
     return packed.select(*keep, F.posexplode_outer("cells").alias("slot", "value"))
 
 
+def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The cells of numeric columns, as from ``melt``, that are not null, NaN or infinite."""
+    return melt(rows, columns, keep).where(sql.is_finite("value"))
+
+
 def slot_name(columns: Sequence[str]) -> Column:
     """``column_name`` for the ``slot`` that ``melt`` made of the same columns."""
     return F.expr(f"{sql.array(map(sql.text, columns))}[slot]").alias("column_name")

@@ -4,21 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # Only the heaviest keys are split. Any other holds under 1/100,000 of the rows and joins plainly.
 _MAX_SPLIT_KEYS = 100_000
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Inner join to a table of any size with one row per key, splitting the keys that are hot.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether the table is small enough to send to every executor."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
-    A hot key's rows are dealt over as many tasks as they need, and its lookup row is copied to
-    each. Finding those keys reads only the key column.
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input of fewer files than cores, before work that reads it many times."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join to a table of any size with one row per key.
+
+    The table is broadcast if it is measured to fit. Otherwise each hot key's rows are dealt over
+    as many tasks as they need, and its lookup row is copied to every one of them.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key)
     hot = F.broadcast(
         rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_tasks"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_tasks"))
         .where(F.col("_tasks") > 1)
         .orderBy(F.desc("_tasks"), key)
         .limit(_MAX_SPLIT_KEYS)
@@ -44,12 +57,12 @@ def deal_copies(counted: DataFrame, partitions: int) -> DataFrame:
     """
     columns = [column for column in counted.columns if column != "copies"]
     last_copy = F.col("copies") - 1
-    shares = counted.withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), F.least(last_copy, F.lit(partitions - 1))))
-    ).withColumn("_place", F.xxhash64(*columns, "_share"))
+    share = F.explode(F.sequence(F.lit(0), F.least(last_copy, F.lit(partitions - 1))))
+    shares = counted.withColumn("_hash", F.xxhash64(*columns)).withColumn("_share", share)
+    place = F.pmod(F.col("_hash") % partitions + F.col("_share"), F.lit(partitions)).cast("int")
     copy_no = F.explode(F.sequence("_share", last_copy, F.lit(partitions))).alias("copy_no")
     return (
-        shares.repartition(partitions, "_place")
-        .sortWithinPartitions("_place", *columns)
+        shares.repartitionById(partitions, place)
+        .sortWithinPartitions("_hash", *columns)
         .select(*columns, copy_no)
     )

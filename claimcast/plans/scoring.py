@@ -92,15 +92,17 @@ def score_blend(
     marked = with_linear.withColumn("record", F.when(~scorable, as_record(claims.columns)))
     scored = materialize(trees.score_each(marked, keep=["id", "record", "prediction"]))
     opinions = ["prediction", *(sql.name(f"{name}_loss") for name in trees.names)]
-    blend = scored.where("record IS NULL").selectExpr(
+    averaged = scored.selectExpr(
         "id",
+        "record",
+        f"{sql.sum_of(opinions)} / {len(opinions)} AS loss",
         f"array_min({sql.array(opinions)}) AS lowest",
         f"array_max({sql.array(opinions)}) AS highest",
-        f"{sql.sum_of(opinions)} / {len(opinions)} AS loss",
     )
-    unscorable = scored.where("record IS NOT NULL").select("id", "record")
+    blend = averaged.where("loss IS NOT NULL").drop("record")
+    unscorable = averaged.where("loss IS NULL").select("id", "record")
     _deliver(blend, unscorable, output_dir, single_file)
-    return blend.select("id", "loss", "lowest", "highest")
+    return blend
 
 
 def set_aside(claims: DataFrame, features: Sequence[str], quarantine_dir: str) -> DataFrame:

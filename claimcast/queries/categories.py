@@ -59,7 +59,7 @@ VOCABULARY_UPSERT_SQL = f"""
                unnest(range(len(labels))) AS saved_code
         FROM saved_linear)
     SELECT column_name, category,
-           coalesce(saved_code, len(labels) - 1 + row_number() OVER (
+           coalesce(saved_code, coalesce(len(labels), 0) - 1 + row_number() OVER (
                PARTITION BY column_name, saved_code IS NULL ORDER BY counts.code))::INT AS code,
            coalesce(counts.n_rows, 0) AS n_rows, saved_code IS NULL AS is_new
     FROM saved FULL JOIN {VOCABULARY} AS counts USING (column_name, category)

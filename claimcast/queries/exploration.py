@@ -126,7 +126,7 @@ SCHEMA_PROFILE_SQL = " UNION ALL ".join(
                        'varchar', 'string') AS data_type,
                count(*) AS n_rows,
                unnest([{listed(f"count({c})" for c in columns)}]) AS n_present,
-               unnest([{listed(f"count(*) FILTER (isnan(TRY({c}::DOUBLE)))" for c in columns)}])
+               unnest([{listed(f"count(if({c}::VARCHAR LIKE '%nan', 1, NULL))" for c in columns)}])
                    AS n_nan
         FROM {table})"""
     for table, columns in zip(_INPUTS, (("id", *CLAIM_COLUMNS, "loss"), ("id", *CLAIM_COLUMNS)))

@@ -46,7 +46,9 @@ def read_claims(spark: SparkSession, source: ClaimSource) -> DataFrame:
         return with_standard_types(source)
     if _holds_parquet(spark, source):
         return with_standard_types(spark.read.parquet(source))
-    return with_standard_types(read_csv(spark, source))
+    # Categories are read as text again, because as numbers "01" and "1" would be one value.
+    inferred = read_csv(spark, source)
+    return read_csv(spark, source, with_standard_types(inferred).schema)
 
 
 def with_standard_types(claims: DataFrame) -> DataFrame:
