@@ -101,7 +101,7 @@ class Ensemble:
         )
         numbers = F.when(F.col("usable"), F.col("features")).otherwise(F.lit([0.0] * width))
         scored = self.fitted.transform(rows.withColumn("features", array_to_vector(numbers)))
-        return scored.select(*keep, F.when(F.col("usable"), F.col("prediction")).alias("prediction"))
+        return scored.select(*keep, F.expr("IF(usable, prediction, NULL) AS prediction"))
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature with its share of the squared error removed, ascending, ties by name."""

@@ -67,7 +67,7 @@ class FeatureSpace:
                 inputs.append(sql.finite_or_null(name))
             elif len(labels) <= _MAX_INLINE_LABELS:
                 pairs = ", ".join(f"{sql.text(text)}, {code}D" for code, text in enumerate(labels))
-                inputs.append(f"map({pairs})[{sql.name(name)}]" if labels else "double(NULL)")
+                inputs.append(f"map({pairs})[{sql.name(name)}]" if pairs else "double(NULL)")
             else:
                 code, label = f"_code_{slot}", f"_label_{slot}"
                 schema = f"{code} double, {label} string"

@@ -123,7 +123,7 @@ class LinearModel:
         return small_table(spark, rows, MODEL_SCHEMA)
 
     def score(self, claims: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """The ``keep`` columns (by default all) and ``prediction``, null if an input is unusable."""
+        """The ``keep`` columns, or all, and ``prediction``: null if an input is unusable."""
         source, inputs = self.space.inputs(claims)
         products = [f"{sql.number(w)} * {number}" for w, number in zip(self.weights, inputs)]
         total = F.expr(sql.in_short_methods(sql.sum_of([sql.number(self.intercept), *products])))

@@ -1,5 +1,6 @@
 """Checks of the inputs' columns, missing values and keys."""
 
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -44,20 +45,19 @@ def null_audit(claims: DataFrame, excluded: Collection[str] = EXCLUDED) -> DataF
 def id_audit(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """The ids that are missing or repeated, with the number of different rows under each.
 
-    Rows are compared by their SHA-256, so the shuffle carries 32 bytes of each and not its width.
+    Rows are compared by a 128-bit digest, so the shuffle carries 16 bytes of each, not its width.
     """
     both = labelled.withColumn("is_labelled", F.lit(True)).unionByName(
         unlabelled.withColumn("is_labelled", F.lit(False)), allowMissingColumns=True
     )
-    floats = float_columns(both)
-    # Adding zero turns -0.0 into 0.0, which would otherwise be written differently.
-    fields = [
-        f"{sql.name(column)} + 0 AS {sql.name(column)}" if column in floats else sql.name(column)
-        for column in both.columns
-        if column not in ("id", "is_labelled")
-    ]
-    digest = F.expr(f"unhex(sha2(to_json(struct({', '.join(fields)})), 256))")
-    versions = both.groupBy("id", digest.alias("digest")).agg(
+    by_type = defaultdict(list)
+    for column, data_type in both.drop("id", "is_labelled").dtypes:
+        by_type[data_type].append(sql.name(column))
+        # Hashing passes over nulls, so their places are hashed as well.
+        by_type["is null"].append(f"{sql.name(column)} IS NULL")
+    content = ", ".join(map(sql.array, by_type.values()))
+    digest = [F.expr(f"xxhash64({salt}, {content})").alias(f"digest_{salt}") for salt in (1, 2)]
+    versions = both.groupBy("id", *digest).agg(
         F.count_if("is_labelled").alias("n_train"),
         F.count_if(~F.col("is_labelled")).alias("n_test"),
     )

@@ -30,10 +30,9 @@ _NUMBERS = (*CONTINUOUS, "loss")
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file, the expected names that its header lacks, those it should not have, and a status."""
+    """Per file, the names that its header lacks, those it should not have, and a status."""
     files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("n_lines"))
-    all_names = F.expr(sql.array(map(sql.text, LABELLED_CLAIMS.names)))
-    is_labelled = F.col("file_name").startswith(LABELLED_PREFIX)
+    all_names, is_labelled = _all_names(), F.col("file_name").startswith(LABELLED_PREFIX)
     headers = _headers(lines).select(
         "file_name",
         F.transform(F.split("header", ","), unquote).alias("names"),
@@ -70,7 +69,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     headers = _headers(lines).withColumn("names", split_fields(F.col("header")))
     layouts = headers.select("file_name", "header", F.size("names").alias("n_fields"))
     evidence = (
-        _split_lines(lines, layouts)
+        with_costly_column(_body(lines, layouts), "fields", split_fields(F.col("line_text")))
         .where((F.size("fields") == F.col("n_fields")) & (F.col("line_text") != F.col("header")))
         .select("file_name", F.posexplode_outer("fields").alias("slot", "field"))
         .where(F.col("field") != "")
@@ -94,21 +93,7 @@ def parse_claims(lines: DataFrame) -> DataFrame:
     Columns go by header name; absent and empty ones are null. ``fault`` is the first of
     ``FAULTS`` that applies, and null for a good line.
     """
-    wanted = F.expr(sql.array(map(sql.text, LABELLED_CLAIMS.names)))
-    layouts = (
-        _headers(lines)
-        .withColumn("names", split_fields(F.col("header")))
-        .select(
-            "file_name",
-            F.size("names").alias("n_fields"),
-            F.transform(wanted, lambda name: F.array_position("names", name) - 1)
-            .cast("array<int>")
-            .alias("slots"),
-        )
-    )
-    in_order = F.transform("slots", lambda slot: F.nullif(F.get("fields", slot), F.lit("")))
-    split = _split_lines(lines, layouts).withColumn("cells", in_order)
-    cell = {column: f"cells[{place}]" for place, column in enumerate(LABELLED_CLAIMS.names)}
+    cell = {name: f"get(cells, {place})" for place, name in enumerate(LABELLED_CLAIMS.names)}
     claim_id = to_bigint(F.expr(cell["id"]))
     numbers = F.expr(sql.array(cell[column] for column in _NUMBERS))
     fault = (
@@ -116,7 +101,8 @@ def parse_claims(lines: DataFrame) -> DataFrame:
         .when(claim_id.isNull(), "bad_id")
         .when(~F.forall(numbers, is_number), "bad_number")
     )
-    return split.withColumns({"fault": fault, "id": claim_id}).selectExpr(
+    checked = _with_cells(lines).withColumns({"fault": fault, "id": claim_id})
+    return checked.selectExpr(
         *lines.columns,
         "fault",
         "id",
@@ -129,8 +115,33 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).selectExpr("file_name", "line_text AS header")
 
 
-def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The non-empty lines after the headers, with ``fields`` and their file's layout."""
+def _all_names() -> Column:
+    return F.expr(sql.array(map(sql.text, LABELLED_CLAIMS.names)))
+
+
+def _body(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The non-empty lines after the headers, each with its file's layout."""
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    joined = lookup_join(body, materialize(layouts), "file_name")
-    return with_costly_column(joined, "fields", split_fields(F.col("line_text")))
+    return lookup_join(body, materialize(layouts), "file_name")
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """The body with its ``fields``, and as ``cells`` the same in table order, null if empty."""
+    slots = F.transform(_all_names(), lambda name: F.array_position("names", name) - 1)
+    layouts = (
+        _headers(lines)
+        .withColumn("names", split_fields(F.col("header")))
+        .select(
+            "file_name",
+            F.size("names").alias("n_fields"),
+            slots.cast("array<int>").alias("slots"),
+            (F.col("names") == F.slice(_all_names(), 1, F.size("names"))).alias("in_order"),
+        )
+    )
+    as_they_are = F.col("in_order") & ~F.array_contains("fields", "")
+    rearranged = F.transform("slots", lambda slot: F.nullif(F.get("fields", slot), F.lit("")))
+    return (
+        _body(lines, layouts)
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumn("cells", F.when(as_they_are, F.col("fields")).otherwise(rearranged))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions.draws import SEED
 from claimcast.functions.missing import is_finite
-from claimcast.operators.ordering import running_totals
+from claimcast.operators.ordering import sliced_running_totals
 from claimcast.operators.profiling import SKETCH_ACCURACY
 from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies
 from claimcast.sources.folders import materialize
@@ -30,7 +30,7 @@ def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
     """
     counts = scored.groupBy("prediction", "loss").agg(F.count("*").alias("n"))
     shares = (
-        running_totals(counts, [], ["prediction", "loss"], ["n"])
+        sliced_running_totals(counts, [], ["prediction", "loss"], ["n"])
         .withColumn("n_before", F.col("n_through") - F.col("n"))
         .selectExpr(
             "*",

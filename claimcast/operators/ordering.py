@@ -31,7 +31,47 @@ def running_totals(
     largest_group = rows.groupBy(*groups).count().agg(F.max("count")).first()[0]
     if (largest_group or 0) <= MAX_WINDOW_ROWS:
         return _totals_by_window(rows, groups, order, counts)
-    return _totals_by_slice(rows, groups, order, counts)
+    return sliced_running_totals(rows, groups, order, counts)
+
+
+def sliced_running_totals(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` for groups of any size.
+
+    The rows are cut into ordered slices of similar size. Each is accumulated by itself, and then
+    shifted by the sums of the slices before it.
+    """
+    ordered = (
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    schema = StructType([*ordered.schema, *(StructField(f"{c}_local", LongType()) for c in counts)])
+    # Slice boundaries come from a sample, so they are fixed before anything reads them twice.
+    sliced = materialize(ordered.mapInArrow(partial(_accumulate, counts), schema))
+
+    # A part is what one slice holds of one group, so none is larger than a task can take.
+    part = F.struct("_slice", *groups).alias("_part")
+    parts = sliced.groupBy("_slice", *groups).agg(
+        *(F.sum(c).alias(c) for c in counts),
+        *(F.max(f"{c}_local").alias(f"{c}_end") for c in counts),
+    )
+    shifts = materialize(
+        _totals_by_window(parts, groups, ["_slice"], counts).select(
+            part,
+            *((F.col(f"{c}_through") - F.col(f"{c}_end")).alias(f"{c}_shift") for c in counts),
+            *(f"{c}_total" for c in counts),
+        )
+    )
+    shifted = sliced.select("*", part).join(
+        F.broadcast(shifts) if fits_broadcast(shifts) else shifts, "_part"
+    )
+    return shifted.select(
+        *rows.columns,
+        *((F.col(f"{c}_local") + F.col(f"{c}_shift")).alias(f"{c}_through") for c in counts),
+        *(f"{c}_total" for c in counts),
+    )
 
 
 def with_rank(
@@ -58,15 +98,13 @@ def ranked_values(
 
     # The range of a double limits a group to under three million buckets.
     buckets = bucketed.groupBy(group, "_bucket").agg(*sums)
+    below = F.struct(*((F.col(f"{c}_through") - F.col(c)).alias(c) for c in counts))
+    in_all = F.struct(*(F.col(f"{c}_total").alias(c) for c in counts))
     chosen = materialize(
         _totals_by_window(buckets, [group], ["_bucket"], counts)
         .withColumn("_decisive", decisive)
         .where("_decisive")
-        .select(
-            cell,
-            F.struct(*((F.col(f"{c}_through") - F.col(c)).alias(c) for c in counts)).alias("_below"),
-            F.struct(*(F.col(f"{c}_total").alias(c) for c in counts)).alias("_all"),
-        )
+        .select(cell, below.alias("_below"), in_all.alias("_all"))
     )
     candidates = (
         lookup_join(bucketed.select(cell, "value", *counts), chosen, "_cell")
@@ -87,10 +125,10 @@ def exact_quantiles(values: DataFrame, group: str, shares: Sequence[Fraction]) -
     def reaches(rank: str, share: Fraction) -> str:
         return f"{rank} * {share.denominator} >= n_total * {share.numerator}"
 
-    holds_one = [f"{reaches('n_through', s)} AND NOT {reaches('(n_through - n)', s)}" for s in shares]
-    ranked = ranked_values(
-        values.withColumn("n", F.lit(1)), group, ["n"], F.expr(sql.any_of(holds_one))
+    holds_a_rank = sql.any_of(
+        [f"{reaches('n_through', s)} AND NOT {reaches('(n_through - n)', s)}" for s in shares]
     )
+    ranked = ranked_values(values.withColumn("n", F.lit(1)), group, ["n"], F.expr(holds_a_rank))
     quantiles = (f"min(value) FILTER (WHERE {reaches('n_through', share)})" for share in shares)
     return ranked.groupBy(group).agg(F.expr(sql.array(quantiles)).alias("quantiles"))
 
@@ -108,41 +146,6 @@ def _totals_by_window(
     )
 
 
-def _totals_by_slice(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
-) -> DataFrame:
-    """Cut the rows into ordered slices of similar size, accumulate each, and shift the results."""
-    ordered = (
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    schema = StructType([*ordered.schema, *(StructField(f"{c}_local", LongType()) for c in counts)])
-    # Slice boundaries come from a sample, so they are fixed before anything reads them twice.
-    sliced = materialize(ordered.mapInArrow(partial(_accumulate, counts), schema))
-
-    # A part is what one slice holds of one group, so none is larger than a task can take.
-    part = F.struct("_slice", *groups).alias("_part")
-    parts = sliced.groupBy("_slice", *groups).agg(
-        *(F.sum(c).alias(c) for c in counts), *(F.max(f"{c}_local").alias(f"{c}_end") for c in counts)
-    )
-    shifts = materialize(
-        _totals_by_window(parts, groups, ["_slice"], counts).select(
-            part,
-            *((F.col(f"{c}_through") - F.col(f"{c}_end")).alias(f"{c}_shift") for c in counts),
-            *(f"{c}_total" for c in counts),
-        )
-    )
-    shifted = sliced.select("*", part).join(
-        F.broadcast(shifts) if fits_broadcast(shifts) else shifts, "_part"
-    )
-    return shifted.select(
-        *rows.columns,
-        *((F.col(f"{c}_local") + F.col(f"{c}_shift")).alias(f"{c}_through") for c in counts),
-        *(f"{c}_total" for c in counts),
-    )
-
-
 def _accumulate(
     counts: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

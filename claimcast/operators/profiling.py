@@ -108,17 +108,18 @@ def approx_bin_edges(
 def approx_cardinality(claims: DataFrame) -> DataFrame:
     """Per column, the count of values other than null and NaN, and about how many are distinct."""
     floats = float_columns(claims)
-    profiles = []
-    for column in claims.columns:
+    hashes, profiles = [], []
+    for slot, column in enumerate(claims.columns):
         value = f"nanvl({sql.name(column)}, NULL)" if column in floats else sql.name(column)
         # The sketch takes no doubles and passes over empty text, so it is given hashes.
-        hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_PRECISION}))"
+        hashes.append(f"IF({value} IS NULL, NULL, xxhash64({value}))")
+        estimate = f"hll_sketch_estimate(hll_sketch_agg(hashes[{slot}], {_HLL_PRECISION}))"
         profiles.append(
-            f"struct({sql.text(column)} AS column_name, count({value}) AS n_present,"
+            f"struct({sql.text(column)} AS column_name, count(hashes[{slot}]) AS n_present,"
             f" {estimate} AS approx_values)"
         )
-    return claims.selectExpr(f"{sql.array(profiles)} AS profiles").select(F.inline("profiles"))
+    hashed = claims.selectExpr(f"{sql.array(hashes)} AS hashes")
+    return hashed.selectExpr(f"{sql.array(profiles)} AS profiles").select(F.inline("profiles"))
 
 
 def correlations(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -146,6 +147,7 @@ def _with_percentiles(
 ) -> DataFrame:
     """Put the groups' exact percentiles before the summary's last column, which is the maximum."""
     found = exact_quantiles(values, group, [Fraction(percent, 100) for percent in percents])
-    joined = summary.join(found.toDF("_group", "quantiles"), F.col(group).eqNullSafe(F.col("_group")))
+    same_group = F.col(group).eqNullSafe(F.col("_group"))
+    joined = summary.join(found.withColumnRenamed(group, "_group"), same_group)
     percentiles = (F.col("quantiles")[place].alias(f"p{p}") for place, p in enumerate(percents))
     return joined.select(*summary.columns[:-1], *percentiles, summary.columns[-1])

@@ -47,8 +47,10 @@ def slot_name(columns: Sequence[str]) -> Column:
     return F.expr(f"{sql.array(map(sql.text, columns))}[slot]").alias("column_name")
 
 
-def for_every_column(by_slot: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Name the rows of a summary by ``slot``, adding one with zero ``counts`` for absent columns."""
+def for_every_column(
+    by_slot: DataFrame, columns: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Name the rows of a summary by ``slot``. An absent column gets one with zero ``counts``."""
     names = small_table(by_slot.sparkSession, enumerate(columns), "slot int, column_name string")
     return names.join(by_slot, "slot", "left").drop("slot").fillna(0, list(counts))
 

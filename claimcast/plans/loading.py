@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from claimcast.operators.csv_lines import FAULTS, parse_claims
 from claimcast.schema import LABELLED_CLAIMS
-from claimcast.sources.folders import children, materialize, published
+from claimcast.sources.folders import children, exists, materialize, published
 from claimcast.sources.tables import small_table
 
 _OUTCOMES = (*FAULTS, "loaded")
 _MANIFEST_SCHEMA = "file_name string, " + ", ".join(f"n_{name} bigint" for name in _OUTCOMES)
-_LINE_SCHEMA = "file_name string, line_no bigint, line_text string, fault string, " + ", ".join(
-    f"{field.name} {field.dataType.simpleString()}" for field in LABELLED_CLAIMS
-)
+_CLAIM_SCHEMA = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in LABELLED_CLAIMS)
+_LINE_SCHEMA = f"file_name string, line_no bigint, line_text string, fault string, {_CLAIM_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -36,10 +35,16 @@ class ClaimStore:
             return
         # A line without a header is not parsed, so the lines themselves need no anti join.
         parsed = parse_claims(lines.where(F.col("line_no") > 1).unionByName(new_headers))
-        text_if_bad = F.when(F.col("fault").isNotNull(), F.col("line_text"))
+        is_bad = F.col("fault").isNotNull()
+        sorted_out = parsed.withColumns(
+            {
+                "line_text": F.when(is_bad, F.col("line_text")),
+                "table": F.when(is_bad, "quarantine").otherwise("claims"),
+            }
+        )
         number = max(map(int, children(self.spark, self.path)), default=0) + 1
         with published(self.spark, f"{self.path}/{number:09d}") as draft:
-            parsed.withColumn("line_text", text_if_bad).write.parquet(f"{draft}/lines")
+            sorted_out.write.partitionBy("table").parquet(f"{draft}/lines")
             written = self.spark.read.schema(_LINE_SCHEMA).parquet(f"{draft}/lines")
             _count_outcomes(written, new_headers).write.parquet(f"{draft}/manifest")
 
@@ -49,16 +54,16 @@ class ClaimStore:
 
     def claims(self) -> DataFrame:
         """The good lines as typed claims, each with the file and line that it came from."""
-        good = self._read("lines", _LINE_SCHEMA).where(F.col("fault").isNull())
-        return good.drop("line_text", "fault")
+        return self._read("lines/table=claims", _LINE_SCHEMA).drop("line_text", "fault")
 
     def quarantine(self) -> DataFrame:
         """The bad lines, with their text and their ``fault``."""
-        bad = self._read("lines", _LINE_SCHEMA).where(F.col("fault").isNotNull())
+        bad = self._read("lines/table=quarantine", _LINE_SCHEMA)
         return bad.select("file_name", "line_no", "line_text", "fault")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         paths = [f"{self.path}/{load}/{table}" for load in children(self.spark, self.path)]
+        paths = [path for path in paths if exists(self.spark, path)]
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

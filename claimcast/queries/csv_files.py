@@ -50,7 +50,8 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_HEADER_CHECK_SQL = f"""
     WITH headers AS (
         SELECT file_name, [{_UNQUOTED} FOR field IN string_split(line_text, ',')] AS names,
-               {names(("id", *CLAIM_COLUMNS))} || if(file_name LIKE 'train/%', ['loss'], []) AS wanted
+               {names(("id", *CLAIM_COLUMNS))} || if(file_name LIKE 'train/%', ['loss'], [])
+                   AS wanted
         FROM csv_lines WHERE line_no = 1)
     SELECT file_name, len(names)::INT AS n_columns,
            [n FOR n IN wanted IF NOT list_contains(names, n)] AS missing,

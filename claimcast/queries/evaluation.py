@@ -121,7 +121,8 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 LARGEST_ERRORS_SQL = f"""
     SELECT {SEGMENT},
            row_number() OVER (
-               PARTITION BY {SEGMENT} ORDER BY abs(prediction - loss) DESC, id, loss)::INT AS position,
+               PARTITION BY {SEGMENT} ORDER BY abs(prediction - loss) DESC, id, loss
+           )::INT AS position,
            id, loss, prediction, abs(prediction - loss) AS abs_error
     FROM {COMPARABLE} QUALIFY position <= 5"""
 

@@ -1,5 +1,7 @@
 """Getting to know the claims: previews, audits and the distributions of their numbers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +110,7 @@ PREVIEW_ROWS_SQL = f"""
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of both inputs with its type, its role and how often it is missing."""
-    profiles = {name: audits.schema_profile(read_table(spark, data_dir, name)) for name in _INPUTS}
-    return _by_table(profiles)
+    return _for_both_inputs(spark, data_dir, audits.schema_profile)
 
 
 SCHEMA_PROFILE_SQL = " UNION ALL ".join(
@@ -135,7 +136,7 @@ SCHEMA_PROFILE_SQL = " UNION ALL ".join(
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a null check removes from each input, and those lost to unused columns."""
-    return _by_table({name: audits.null_audit(read_table(spark, data_dir, name)) for name in _INPUTS})
+    return _for_both_inputs(spark, data_dir, audits.null_audit)
 
 
 NULL_AUDIT_SQL = " UNION ALL ".join(
@@ -261,5 +262,10 @@ def approx_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_bin_edges(claims, continuous_columns(claims), BIN_COUNTS)
 
 
-def _by_table(results: dict[str, DataFrame]) -> DataFrame:
-    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+def _for_both_inputs(
+    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return stack(
+        audit(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in _INPUTS
+    )

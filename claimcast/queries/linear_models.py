@@ -51,7 +51,7 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the elastic net and predict the loss of every claim to score; null if it is incomplete."""
+    """Fit the elastic net and predict every claim to score; an incomplete one gets null."""
     prepared = _prepared(spark, data_dir)
     model = fit_linear(prepared.train(), prepared.space)
     return model.score(prepared.unlabelled, keep=["id"]).withColumnRenamed("prediction", "loss")

@@ -26,7 +26,7 @@ from claimcast.sources.tables import read_inputs, read_table
 
 
 def _with_codes(table: str) -> str:
-    """A DuckDB subquery with the table's rows and ``codes``, the list of their categories' codes."""
+    """A DuckDB subquery with the table's rows and the list of their categories' ``codes``."""
     return f"""(
         WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {table})
         SELECT * EXCLUDE (row_no) FROM numbered JOIN (

@@ -49,7 +49,8 @@ def batch_score_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINEAR_PREDICTIONS_SQL = f"""
-    SELECT id, prediction AS loss FROM {linear_scored("test_claims")} WHERE prediction IS NOT NULL"""
+    SELECT id, prediction AS loss FROM {linear_scored("test_claims")}
+    WHERE prediction IS NOT NULL"""
 
 
 def score_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def latest(feed: str, event_time: str) -> str:
     """A subquery with each claim's newest message."""
     return f"""(
         SELECT * FROM {feed} WHERE id IS NOT NULL AND {event_time} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY id ORDER BY {event_time} DESC, message_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY {event_time} DESC, message_id DESC) = 1)"""
 
 
 def linear_inputs(table: str) -> str:
@@ -63,7 +64,8 @@ def linear_inputs(table: str) -> str:
                CASE WHEN value IS NULL THEN 'null' ELSE 'not_finite' END
         FROM {cells("numbered", CONTINUOUS, "row_no")} JOIN saved_linear ON term = column_name
         UNION ALL
-        SELECT row_no, term, weight, 1, NULL FROM numbered JOIN saved_linear ON term = 'intercept')"""
+        SELECT row_no, term, weight, 1, NULL
+        FROM numbered JOIN saved_linear ON term = 'intercept')"""
 
 
 def linear_scored(table: str) -> str:
@@ -78,7 +80,7 @@ def linear_scored(table: str) -> str:
 
 
 def tree_outputs(table: str) -> str:
-    """CTEs for ``WITH RECURSIVE``: the table as ``claims``, and every tree's ``outputs`` for them."""
+    """CTEs for ``WITH RECURSIVE``: the table as ``claims``, and every tree's ``outputs``."""
     return f"""
     claims AS MATERIALIZED (
         SELECT row_number() OVER () AS claim_no, *,
@@ -90,7 +92,7 @@ def tree_outputs(table: str) -> str:
         UNION ALL
         SELECT claim_no,
                CASE WHEN numbers[list_position({names(CONTINUOUS)}, feature)] <= threshold
-                      OR list_contains(left_values, texts[list_position({names(CATEGORICAL)}, feature)])
+                      OR texts[list_position({names(CATEGORICAL)}, feature)] IN left_values
                     THEN left_id ELSE right_id END
         FROM visits JOIN saved_trees USING (node_id) JOIN claims USING (claim_no)
         WHERE feature IS NOT NULL),
@@ -120,7 +122,8 @@ COMPARABLE = f"(SELECT * FROM {linear_scored(PAID)} WHERE prediction IS NOT NULL
 
 VOCABULARY = f"""(
     SELECT column_name, value AS category, count(*) AS n_rows,
-           (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1)::INT AS code
+           (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1)::INT
+               AS code
     FROM {cells(BOTH, CATEGORICAL)} WHERE value IS NOT NULL GROUP BY column_name, value)"""
 
 LOSS_RANGE = "avg(loss) AS avg_loss, min(loss) AS min_loss, max(loss) AS max_loss"
@@ -128,7 +131,7 @@ MEANS = "avg(loss) AS avg_loss, avg(prediction) AS avg_prediction"
 MSE = "avg((prediction - loss) ** 2) AS mse"
 RMSE = "sqrt(avg((prediction - loss) ** 2)) AS rmse"
 MAE = "avg(abs(prediction - loss)) AS mae"
-R2 = "CASE WHEN min(loss) < max(loss) THEN 1 - avg((prediction - loss) ** 2) / var_pop(loss) END AS r2"
+R2 = "if(min(loss) < max(loss), 1 - avg((prediction - loss) ** 2) / var_pop(loss), NULL) AS r2"
 EXPLAINED_VARIANCE = (
     "avg(prediction ** 2) - 2 * avg(prediction) * avg(loss) + avg(loss) ** 2 AS explained_variance"
 )

@@ -80,7 +80,8 @@ INPUT_QUALITY_SQL = f"""
            count(*) FILTER (unlisted) AS n_unlisted,
            count(*) FILTER (NOT missing AND NOT unlisted) AS n_scorable
     FROM (SELECT missing, unlisted,
-                 {utc("coalesce(sent_at, received_at)")}::DATE - unnest(range(7))::INT AS window_start
+                 {utc("coalesce(sent_at, received_at)")}::DATE - unnest(range(7))::INT
+                     AS window_start
           FROM numbered JOIN flags USING (row_no))
     GROUP BY window_start"""
 
@@ -101,9 +102,10 @@ FEED_VOCABULARY_SQL = f"""
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match claims with settlements as both arrive, and keep the linear model's error per segment."""
+    """Match claims with settlements as both arrive; the linear model's error per segment."""
     model, folder = linear_in_service(spark, data_dir), scratch_path(spark, "live-metrics")
-    return live_metrics(_claims(spark, data_dir), _losses(spark, data_dir), model, folder).catch_up()
+    job = live_metrics(_claims(spark, data_dir), _losses(spark, data_dir), model, folder)
+    return job.catch_up()
 
 
 LIVE_METRICS_SQL = f"""

@@ -22,11 +22,11 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
             F.col("value").alias("line_text"),
         )
     )
-    so_far = Window.partitionBy("file_name").orderBy("block")
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = (
         blocks.groupBy("file_name", "block")
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-        .select("file_name", "block", (F.sum("n_lines").over(so_far) - F.col("last")).alias("shift"))
+        .select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))
     )
     return blocks.join(shifts, ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"

@@ -35,7 +35,8 @@ def fit_online(
         moments = Moments.from_fields(*stored) if stored else Moments.empty(len(space.names) + 1)
         if stored_moments.last_version() < batch_id:
             moments += training_moments(batch, space, F.lit(0)).total(0)
-            stored_moments.replace(small_table(spark, [moments.to_fields()], MOMENT_FIELDS), batch_id)
+            updated = small_table(spark, [moments.to_fields()], MOMENT_FIELDS)
+            stored_moments.replace(updated, batch_id)
         model = LinearModel.fit(space, moments, penalty)
         quality = {"n_rows": F.lit(moments.n_rows), "rmse": F.lit(model.rmse(moments))}
         stored_model.replace(model.to_table(spark).withColumns(quality), batch_id)

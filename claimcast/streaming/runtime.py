@@ -57,7 +57,10 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with _default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        # State is divided once, at the first start, and adaptive execution cannot resize it.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _default_settings(spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -52,6 +52,7 @@ def keep_latest_predictions(
         ignored = batch.where("record IS NOT NULL").withColumn("reason", F.lit("no_id_or_time"))
         quarantine.add(ignored.dropDuplicates(["message_id"]), batch_id)
 
-    marked = claims.withColumn("record", F.when(~is_placeable("sent_at"), as_record(claims.columns)))
+    record_if_ignored = F.when(~is_placeable("sent_at"), as_record(claims.columns))
+    marked = claims.withColumn("record", record_if_ignored)
     scored = model.score(marked, keep=["id", "message_id", "sent_at", "record"])
     return StreamJob(scored, folder, write_batch, predictions.read)

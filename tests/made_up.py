@@ -76,8 +76,9 @@ def _awkward_claims(plain: dict) -> list[dict]:
     changes += [{"id": 501, "cont3": 0.0}, {"id": 501, "cont3": -0.0}]
     changes += [{"id": 502, "cont3": number} for number in (None, math.nan, math.nan)]
     changes += [{"id": 503, "cat110": None}, {"id": 503, "cat112": None}]
-    rows = [plain | {"id": n, "loss": 100.0 + n} | change for n, change in enumerate(changes)]
-    return [row | {"loss": 77.0} if row["id"] in (500, 501, 502, 503) else row for row in rows] + [{}]
+    losses = (77.0 if "id" in change else 100.0 + n for n, change in enumerate(changes))
+    rows = [plain | {"id": n, "loss": loss} | changes[n] for n, loss in enumerate(losses)]
+    return [*rows, dict.fromkeys(plain)]
 
 
 def _awkward_messages(plain: dict) -> tuple[list[dict], list[dict]]:

@@ -60,7 +60,7 @@ def test_error_quantiles_in_segments_of_any_size(spark):
 
 def test_bootstrap_draws_copies_independently_and_repeatably(spark):
     error = F.when(F.col("id") % 3 == 0, 900).otherwise(F.pmod(F.hash("id"), F.lit(500)))
-    scored = spark.range(3000).select(error.cast("double").alias("prediction"), F.lit(0.0).alias("loss"))
+    scored = spark.range(3000).withColumns({"prediction": error * 1.0, "loss": F.lit(0.0)})
     errors = scored.toPandas().prediction.to_numpy()
     intervals = bootstrap_intervals(scored)
     for metric, n_rows, estimate, low, high in intervals.collect():

@@ -60,12 +60,14 @@ def test_training_job(spark, narrow_claims, unlabelled, tmp_path, kind):
     assert_same_rows(delivered, run.predictions.where("split = 'test'").select("id", "prediction"))
     saved = load_model(ModelRegistry(spark, models).load())
     assert_same_rows(delivered, saved.score(unlabelled, ["id"]).dropna())
-    records = spark.read.parquet(f"{out}/set_aside").select(F.from_json("record", unlabelled.schema))
-    assert_same_rows(records.toDF("claim").select("claim.*"), unlabelled.where("cont1 IS NULL"))
+    claim = F.from_json("record", unlabelled.schema).alias("claim")
+    set_aside = spark.read.parquet(f"{out}/set_aside").select(claim).select("claim.*")
+    assert_same_rows(set_aside, unlabelled.where("cont1 IS NULL"))
     with pytest.raises(FileExistsError):
         run_training(spark, labelled, unlabelled, out, SEARCHES[kind])
 
-    spoilt = labelled.withColumn("loss", F.when(split_name() == "train", F.col("loss")).otherwise(-5.0))
+    other_validation_losses = F.when(split_name() == "train", F.col("loss")).otherwise(-5.0)
+    spoilt = labelled.withColumn("loss", other_validation_losses)
     again = run_training(spark, spoilt, unlabelled, f"{tmp_path}/again", SEARCHES[kind])
     assert_same_rows(again.predictions.drop("label"), run.predictions.drop("label"))
 
@@ -108,7 +110,8 @@ def test_lines_that_are_not_scored_keep_their_text(spark, awkward_dir, tmp_path)
     lines, out = read_table(spark, awkward_dir, "csv_lines"), f"{tmp_path}/out"
     statuses = score_lines(lines, linear_in_service(spark, awkward_dir), out)
     others = lines.join(statuses.where("status != 'scored'"), ["file_name", "line_no"])
-    assert_same_rows(spark.read.parquet(f"{out}/quarantine").drop("fault"), others.drop("prediction"))
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert_same_rows(quarantine.drop("fault"), others.drop("prediction"))
     delivered = read_predictions(spark, f"{out}/predictions")
     assert_same_rows(delivered.select("loss"), statuses.select("prediction").dropna())
 
@@ -117,7 +120,8 @@ def test_files_are_loaded_once_across_runs_and_stops(spark, awkward_dir, tmp_pat
     def stop(*_):
         raise InterruptedError
 
-    lines, store = read_table(spark, awkward_dir, "csv_lines"), loading.ClaimStore(spark, str(tmp_path))
+    lines = read_table(spark, awkward_dir, "csv_lines")
+    store = loading.ClaimStore(spark, str(tmp_path))
     store.load(lines.where("file_name LIKE 'test/%'"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(loading, "_count_outcomes", stop)
@@ -153,7 +157,8 @@ def test_corrections_merge_alike_in_any_order_and_any_number_of_times(spark, awk
         store.merge_feed(feed.where(part), model)
     assert_matches_sql(store.predictions(), MERGED_PREDICTIONS_SQL, awkward_dir)
     ignored = model.score(feed).where("id IS NULL OR sent_at IS NULL OR prediction IS NULL")
-    assert_same_rows(store.quarantine().select("message_id"), ignored.select("message_id").distinct())
+    once_each = ignored.select("message_id").distinct()
+    assert_same_rows(store.quarantine().select("message_id"), once_each)
 
 
 def test_only_a_better_model_is_promoted(spark, narrow_claims, tmp_path):
@@ -161,7 +166,8 @@ def test_only_a_better_model_is_promoted(spark, narrow_claims, tmp_path):
     registry.publish(SIMPLE_MODEL.to_table(spark))
     time = F.lit(made_up.MIDNIGHT)
     messages = narrow_claims.withColumns({"message_id": F.col("id"), "received_at": time})
-    feeds = messages.drop("loss").withColumn("sent_at", time), messages.withColumn("settled_at", time)
+    claim_feed = messages.drop("loss").withColumn("sent_at", time)
+    feeds = claim_feed, messages.withColumn("settled_at", time)
     outcomes = [retrain_linear(narrow_claims, *feeds, registry).first() for _ in range(2)]
     assert [outcome.promoted for outcome in outcomes] == [True, False]
     assert outcomes[0].n_train + outcomes[0].n_validation == 1200
@@ -184,4 +190,7 @@ def test_command_line_from_csv_to_predictions(spark, tmp_path, capsys):
     main(["train", "linear", train, test, f"{tmp_path}/run", "--model-dir", models])
     assert "explained_variance" in capsys.readouterr().out
     main(["score", models, f"{tmp_path}/test.parquet", f"{tmp_path}/scored"])
-    assert_same_rows(*(read_predictions(spark, f"{tmp_path}/{d}/predictions") for d in ("run", "scored")))
+    assert_same_rows(
+        read_predictions(spark, f"{tmp_path}/scored/predictions"),
+        read_predictions(spark, f"{tmp_path}/run/predictions"),
+    )

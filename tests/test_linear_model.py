@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from claimcast.models import features
 from claimcast.models.features import FeatureSpace
-from claimcast.models.linear import LEAST_SQUARES, ElasticNet, LinearModel, fit_linear, residual_rmse
+from claimcast.models.linear import (
+    LEAST_SQUARES,
+    ElasticNet,
+    LinearModel,
+    fit_linear,
+    residual_rmse,
+)
 from claimcast.models.workflow import build_workflow, linear_estimator
 from claimcast.operators import moments
 from claimcast.operators.moments import Moments
@@ -54,8 +60,8 @@ def test_any_text_can_be_a_label(spark, n_other_labels):
 def test_fit_agrees_with_spark_ml(narrow_claims, narrow_space, strength, l1_share):
     penalty = ElasticNet(strength, l1_share, tol=1e-12)
     ours = fit_linear(narrow_claims, narrow_space, penalty)
-    regressor = linear_estimator(penalty)
-    theirs = build_workflow(narrow_claims, [narrow_claims], narrow_space.names, regressor).stages[-1]
+    tables, names = [narrow_claims], narrow_space.names
+    theirs = build_workflow(narrow_claims, tables, names, linear_estimator(penalty)).stages[-1]
     expected = [theirs.intercept, *theirs.coefficients]
     assert [ours.intercept, *ours.weights] == pytest.approx(expected, abs=0.01)
 

@@ -74,7 +74,9 @@ def test_report(spark, medium_dir, inputs, weights):
     expected = {
         "sample": {"train": 1, "test": 1},
         "count": {split: len(getattr(inputs, split)) for split in ("train", "validation", "test")},
-        "param": dict(max_iter=1000, num_folds=10, reg_param=1e-3, elastic_net_param=1e-3, tol=1e-6),
+        "param": dict(
+            max_iter=1000, num_folds=10, reg_param=0.001, elastic_net_param=0.001, tol=1e-6
+        ),
     }
     for split, claims in (("train", inputs.train), ("validation", inputs.validation)):
         predicted, loss = inputs.predict(claims, weights), claims.loss.to_numpy()
@@ -86,7 +88,7 @@ def test_report(spark, medium_dir, inputs, weights):
             "r2": 1 - mse / loss.var(),
             "explained_variance": np.mean((predicted - loss.mean()) ** 2),
         }
-    flat = {(s, name): figure for s, figures in expected.items() for name, figure in figures.items()}
+    flat = {(s, name): figure for s, named in expected.items() for name, figure in named.items()}
     assert {(row.section, row.name): row.figure for row in rows} == pytest.approx(flat, rel=1e-5)
 
 
@@ -154,8 +156,8 @@ def test_segment_models_are_least_squares(spark, awkward_dir):
     for row in rows:
         own = segments.get_group(row.cat116)
         x = by_hand.matrix(own, list(CONTINUOUS), {})
-        assert row.rmse == pytest.approx(by_hand.rmse(x @ np.linalg.lstsq(x, own.loss)[0], own.loss))
-        assert row.rmse == pytest.approx(by_hand.rmse(x @ [row.intercept, *row.weights], own.loss))
+        for weights in (np.linalg.lstsq(x, own.loss)[0], [row.intercept, *row.weights]):
+            assert row.rmse == pytest.approx(by_hand.rmse(x @ weights, own.loss))
 
 
 def in_service(data_dir, claims):

@@ -42,7 +42,8 @@ def test_sliced_running_totals_equal_a_window(spark):
     group = F.when(F.col("id") % 10 < 7, "hot").when(F.col("id") % 10 < 9, "other")
     rows = spark.range(1000).select(group.alias("group"), "id", (F.col("id") % 5).alias("n"))
     whole = Window.partitionBy("group")
-    expected = rows.select("*", F.sum("n").over(whole.orderBy(F.desc("id"))), F.sum("n").over(whole))
+    so_far = whole.orderBy(F.desc("id"))
+    expected = rows.select("*", F.sum("n").over(so_far), F.sum("n").over(whole))
     assert_same_rows(ordering.running_totals(rows, ["group"], [F.desc("id")], ["n"]), expected)
 
 
@@ -57,8 +58,8 @@ def test_quantiles_are_exact_however_the_values_crowd_or_spread(spark):
     }
     rows = [(group, value) for group, values in groups.items() for value in values.tolist()]
     shares = [Fraction(1, 23), Fraction(1, 2), Fraction(99, 100), Fraction(1)]
-    found = ordering.exact_quantiles(spark.createDataFrame(rows, "g string, value double"), "g", shares)
-    assert dict(found.collect()) == {
+    table = spark.createDataFrame(rows, "group string, value double")
+    assert dict(ordering.exact_quantiles(table, "group", shares).collect()) == {
         group: [sorted(values)[math.ceil(share * len(values)) - 1] for share in shares]
         for group, values in groups.items()
     }
@@ -66,9 +67,9 @@ def test_quantiles_are_exact_however_the_values_crowd_or_spread(spark):
 
 def test_drift_that_lies_inside_one_bucket_is_found(spark):
     labelled = spark.range(100).selectExpr("1e12 + id AS a", "double(id) AS b", "1D AS c")
-    unlabelled = spark.range(100).selectExpr("1e12 + id + 30 AS a", "double(id) b", "double(NULL) c")
-    found = continuous_drift(labelled, unlabelled, ["a", "b", "c"]).select("column_name", "distance")
-    assert_same_rows(found, [("a", 0.3), ("b", 0.0), ("c", None)])
+    unlabelled = labelled.selectExpr("a + 30 AS a", "b", "double(NULL) AS c")
+    found = continuous_drift(labelled, unlabelled, ["a", "b", "c"])
+    assert_same_rows(found.select("column_name", "distance"), [("a", 0.3), ("b", 0.0), ("c", None)])
 
 
 @pytest.mark.parametrize("n_rows", [3, 25])

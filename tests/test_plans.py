@@ -66,7 +66,8 @@ def test_drift_reads_each_table_once(spark, small_dir):
 def test_jobs_do_not_multiply_with_columns(spark, small_dir):
     claims = read_table(spark, small_dir, "train_claims")
     one = jobs_started(spark, "one column", lambda: FeatureSpace.fit([claims], ["cat1"]))
-    assert jobs_started(spark, "all columns", lambda: FeatureSpace.fit([claims], CATEGORICAL)) == one
+    every = jobs_started(spark, "all columns", lambda: FeatureSpace.fit([claims], CATEGORICAL))
+    assert 0 < every == one
 
 
 def test_jobs_do_not_multiply_with_linear_candidates(spark, narrow_claims, narrow_space):

@@ -37,7 +37,8 @@ def grow_by_hand(claims: pd.DataFrame) -> list[tuple]:
                 if min(left.sum(), right.sum()) >= 20:
                     gain = int(left.sum() * right.sum()) * (mean(left) - mean(right)) ** 2
                     if gain > best_gain:
-                        best_gain, split, sides = gain, (name, threshold, left_values), (left, right)
+                        best_gain, sides = gain, (left, right)
+                        split = name, threshold, left_values
         yield node, int(here.sum()), float(mean(here)) / 100, *split
         for child, rows in enumerate(sides, start=2 * node):
             yield from grow(child, rows)

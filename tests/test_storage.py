@@ -1,5 +1,6 @@
 """Reading inputs, and writing results that a stopped run cannot leave half done."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -42,12 +43,13 @@ def test_predictions_are_written_exactly_and_never_overwritten(spark, tmp_path):
     assert file.read_text().startswith("id,loss\n")
     with pytest.raises(FileExistsError):
         write_predictions(predictions.limit(1), path)
-    assert sorted(map(tuple, read_predictions(spark, path).collect()), key=str) == sorted(rows, key=str)
+    assert Counter(map(tuple, read_predictions(spark, path).collect())) == Counter(rows)
 
 
 def test_inferred_types_are_made_standard(spark, tmp_path):
-    (tmp_path / "claims.csv").write_text('id,cat1,cat2,cont1,loss\n1,01,"a,b",2,30\n2,1,"x""y",4,50\n')
-    claims = read_claims(spark, str(tmp_path / "claims.csv"))
+    file = tmp_path / "claims.csv"
+    file.write_text('id,cat1,cat2,cont1,loss\n1,01,"a,b",2,30\n2,1,"x""y",4,50\n')
+    claims = read_claims(spark, str(file))
     assert [kind for _, kind in claims.dtypes] == ["bigint", "string", "string", "double", "double"]
     assert_same_rows(claims, [(1, "01", "a,b", 2.0, 30.0), (2, "1", 'x"y', 4.0, 50.0)])
 
@@ -70,7 +72,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         found = read_lines(spark, str(folder))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_same_rows(found, expected)
 
 

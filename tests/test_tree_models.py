@@ -160,7 +160,8 @@ def test_boosting_stops_at_the_first_tree_that_gains_too_little(
 
     saved = TreeModels.from_table(stopped.best.to_table(spark))
     scored = saved.score(split.where("split = 'validation'"), ["loss"]).toPandas()
-    assert by_hand.rmse(scored.prediction, scored.loss) == pytest.approx(min(history.validation_rmse))
+    saved_rmse = by_hand.rmse(scored.prediction, scored.loss)
+    assert saved_rmse == pytest.approx(history.validation_rmse.min())
 
 
 def test_full_size_models_reach_their_accuracy_on_held_out_claims(spark, medium_dir):
