@@ -79,7 +79,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the delivered CSV files that a store does not hold yet."""
     store = ClaimStore(spark, args.store)
-    store.load(read_lines(spark, args.deliveries))
+    store.load(read_lines(spark, args.deliveries, skip=store.manifest()))
     store.manifest().groupBy().sum().show()
 
 

@@ -8,6 +8,7 @@ retry. Each purpose hashes its own word, which keeps sample, split and fold inde
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The standard seed, and the share of the complete claims that models learn from.
 SEED = 12345
 TRAIN_SHARE = 0.75
 

@@ -1,10 +1,12 @@
 """Boosted trees and random forests, fitted by Spark ML on claims that are encoded only once."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -26,6 +28,13 @@ from claimcast.sources.tables import small_table
 
 # Shipping one partition's histograms costs about as much as adding this many rows to them.
 _ROWS_PER_HISTOGRAM = 2_500
+_MAX_CONCURRENT_FITS = 15
+# A running fit keeps its growing trees in the application's own JVM. These are in bytes.
+_HEAP_RESERVE = 2**29
+_HEAP_PER_FIT = 2**26
+_HEAP_PER_NODE = 1500
+
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -49,9 +58,9 @@ class Boosting:
             seed=self.seed,
         )
 
-    def tree_weights(self) -> list[float]:
-        """What each tree counts for in the prediction."""
-        return [1.0] + [self.step_size] * (self.num_trees - 1)
+    def tree_weights(self, size: int) -> list[float]:
+        """What each tree counts for in a model of the first ``size`` trees."""
+        return [1.0] + [self.step_size] * (size - 1)
 
 
 @dataclass(frozen=True)
@@ -75,9 +84,9 @@ class Forest:
             seed=self.seed,
         )
 
-    def tree_weights(self) -> list[float]:
-        """What each tree counts for in the prediction."""
-        return [1 / self.num_trees] * self.num_trees
+    def tree_weights(self, size: int) -> list[float]:
+        """What each tree counts for in a model of the first ``size`` trees."""
+        return [1 / size] * size
 
 
 TreeSettings = Boosting | Forest
@@ -115,11 +124,11 @@ class Ensemble:
         rows = [(*pair, position) for position, pair in enumerate(self.importances(), start=1)]
         return small_table(spark, rows, "feature string, importance double, position int")
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as a table of nodes, which ``TreeModels`` can score."""
+    def to_table(self, spark: SparkSession, num_trees: int | None = None) -> DataFrame:
+        """The model, or its first ``num_trees``, as a table of nodes that ``TreeModels`` scores."""
         if self.fitted is None:
             return small_table(spark, [], EXPORT_SCHEMA)
-        weights = self.settings.tree_weights()
+        weights = self.settings.tree_weights(num_trees or self.fitted.getNumTrees)
         return node_table(spark, self.fitted, self.space, self.settings.name, weights)
 
 
@@ -143,6 +152,26 @@ class TrainingSet:
         fitted = settings.estimator().fit(self.described(settings.max_bins))
         return Ensemble(self.space, settings, fitted)
 
+    def side_by_side(
+        self, fits: Sequence[Callable[[], Result]], settings: Sequence[TreeSettings]
+    ) -> list[Result]:
+        """Run functions that each fit one of ``settings`` to these rows, and return their results.
+
+        A fit is hundreds of short stages, so as many run at once as will fill the cores and fit
+        in memory. On a large input that is one.
+        """
+        spark = self.vectors.sparkSession
+        wanted = math.ceil(2 * spark.sparkContext.defaultParallelism / self.partitions)
+        nodes = max(2 * s.num_trees * min(2**s.max_depth, self.n_rows) for s in settings)
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        affordable = (heap - _HEAP_RESERVE) // (_HEAP_PER_FIT + nodes * _HEAP_PER_NODE)
+        pool = ThreadPoolExecutor(max(1, min(wanted, affordable, _MAX_CONCURRENT_FITS)))
+        try:
+            running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
+            return [fit.result() for fit in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
     def described(self, max_bins: int) -> DataFrame:
         """The vectors with the metadata that makes Spark ML split categories as unordered sets."""
         attributes = {"nominal": [], "numeric": []}
@@ -171,7 +200,7 @@ class TrainingSet:
             outputs = tree.transform(outputs).withColumnRenamed("prediction", f"tree_{number}")
         errors = []
         for size in sizes:
-            weights = replace(ensemble.settings, num_trees=size).tree_weights()
+            weights = ensemble.settings.tree_weights(size)
             total = sql.sum_of([f"{sql.number(w)} * tree_{n}" for n, w in enumerate(weights)])
             errors.append(f"sqrt(avg(pow({total} - label, 2)))")
         return list(outputs.selectExpr(*errors).first())
@@ -191,14 +220,15 @@ class EncodedClaims:
         counted = materialize(count_copies(space.assemble(claims, keep=["id", "loss"])))
         return cls(space, counted, counted.agg(F.zeroifnull(F.sum("copies"))).first()[0])
 
-    def training_set(self, concurrent_fits: int = 1) -> TrainingSet:
-        """Lay the rows out for Spark ML.
+    def training_set(self, n_fits: int = 1) -> TrainingSet:
+        """Lay the rows out for ``n_fits`` fits by Spark ML.
 
         Bootstraps and bin boundaries are drawn by position, so the layout follows from the rows
         alone and a fit is the same for any input order and on any cluster. More partitions share
         the rows but multiply the histograms; the square root balances the two. The checkpoint
         keeps the query plan out of the thousands of tasks that a fit launches.
         """
+        concurrent_fits = min(n_fits, _MAX_CONCURRENT_FITS)
         balanced = math.isqrt(self.n_rows // (_ROWS_PER_HISTOGRAM * concurrent_fits))
         partitions = max(balanced, self.n_rows // ROWS_PER_TASK + 1)
         vectors = deal_copies(self.counted, partitions).select(

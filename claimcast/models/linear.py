@@ -122,30 +122,41 @@ class LinearModel:
         ]
         return small_table(spark, rows, MODEL_SCHEMA)
 
-    def score(self, claims: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """The ``keep`` columns, or all, and ``prediction``: null if an input is unusable."""
-        source, inputs = self.space.inputs(claims)
-        products = [f"{sql.number(w)} * {number}" for w, number in zip(self.weights, inputs)]
-        total = F.expr(sql.in_short_methods(sql.sum_of([sql.number(self.intercept), *products])))
-        scored = with_costly_column(source, "prediction", total)
-        return project(scored, [*(claims.columns if keep is None else keep), "prediction"])
+    def with_prediction(self, claims: DataFrame) -> DataFrame:
+        """Add ``prediction``, which is null if any input is unusable."""
+        source, total = self._prediction(claims)
+        return project(source.withColumn("prediction", total), [*claims.columns, "prediction"])
+
+    def score(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``prediction``, which can be filtered on at no extra cost."""
+        source, total = self._prediction(claims)
+        return project(with_costly_column(source, "prediction", total), [*keep, "prediction"])
 
     def score_or_record(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like ``score``, with the whole row as JSON in ``record`` where it has no prediction."""
         record = F.when(F.col("prediction").isNull(), as_record(claims.columns))
-        return self.score(claims).select(*keep, record.alias("record"), "prediction")
+        return self.with_prediction(claims).select(*keep, record.alias("record"), "prediction")
 
     def rmse(self, moments: Moments) -> float | None:
         """The error on the rows that the moments describe; none if there are no rows."""
         return residual_rmse(moments, self.intercept, np.array(self.weights))
 
+    def _prediction(self, claims: DataFrame) -> tuple[DataFrame, Column]:
+        source, inputs = self.space.inputs(claims)
+        products = [f"{sql.number(w)} * {number}" for w, number in zip(self.weights, inputs)]
+        total = sql.sum_of([sql.number(self.intercept), *products])
+        return source, F.expr(sql.in_short_methods(total))
+
 
 def residual_rmse(moments: Moments, intercept: float, weights: np.ndarray) -> float | None:
     """The root mean squared error of a linear function, from moments alone."""
     if not moments.n_rows:
         return None
     error = np.append(weights, -1.0)
-    variance = max(error @ moments.scatter @ error / moments.n_rows, 0.0)
+    squares = error @ moments.scatter @ error
+    # For a perfect fit the terms cancel, and all that remains of them is floating-point noise.
+    noise = 1e-14 * (np.abs(error) @ np.abs(moments.scatter) @ np.abs(error))
+    variance = squares / moments.n_rows if squares > noise else 0.0
     return float(np.sqrt(variance + (intercept + moments.mean @ error) ** 2))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from claimcast.functions import sql
-from claimcast.operators.skew import fits_broadcast, lookup_join
+from claimcast.operators.skew import broadcast_if_small, lookup_join
 from claimcast.sources.folders import materialize
 
 # A plain window sorts each group in one task, which is only tolerated up to this many rows.
@@ -64,9 +64,7 @@ def sliced_running_totals(
             *(f"{c}_total" for c in counts),
         )
     )
-    shifted = sliced.select("*", part).join(
-        F.broadcast(shifts) if fits_broadcast(shifts) else shifts, "_part"
-    )
+    shifted = sliced.select("*", part).join(broadcast_if_small(shifts), "_part")
     return shifted.select(
         *rows.columns,
         *((F.col(f"{c}_local") + F.col(f"{c}_shift")).alias(f"{c}_through") for c in counts),

@@ -15,6 +15,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is measured to fit. For joins without hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of fewer files than cores, before work that reads it many times."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -67,7 +67,7 @@ class PredictionStore:
             F.col("prediction").isNull(), "unscorable"
         )
         messages = materialize(
-            model.score(claim_feed).select(
+            model.with_prediction(claim_feed).select(
                 "id",
                 F.col("prediction").alias("loss"),
                 "message_id",

@@ -87,7 +87,7 @@ def score_blend(
 ) -> DataFrame:
     """Deliver the mean of all the models. Returns it with their ``lowest`` and ``highest``."""
     refuse_existing(claims.sparkSession, output_dir)
-    with_linear = linear.score(claims)
+    with_linear = linear.with_prediction(claims)
     scorable = F.col("prediction").isNotNull() & trees.can_score(claims)
     marked = with_linear.withColumn("record", F.when(~scorable, as_record(claims.columns)))
     scored = materialize(trees.score_each(marked, keep=["id", "record", "prediction"]))

@@ -64,7 +64,7 @@ def save_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ModelRegistry(spark, f"{folder}/model").publish(fitted.to_table(spark))
     reloaded = LinearModel.from_table(ModelRegistry(spark, f"{folder}/model").load())
     scorable = set_aside(prepared.unlabelled, prepared.space.names, f"{folder}/set_aside")
-    before = fitted.score(scorable).withColumnRenamed("prediction", "fitted_loss")
+    before = fitted.with_prediction(scorable).withColumnRenamed("prediction", "fitted_loss")
     return reloaded.score(before, ["id", "fitted_loss"]).withColumnRenamed("prediction", "loss")
 
 

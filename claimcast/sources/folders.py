@@ -58,7 +58,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # A stream leaves thousands of commits, so the listing crosses from the JVM as one text.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -3,20 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimcast.functions import sql
+from claimcast.operators.skew import broadcast_if_small
 from claimcast.sources.folders import materialize, qualified_path
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", skip: DataFrame | None = None
+) -> DataFrame:
     """``file_name`` (relative to the folder), ``line_no`` (from 1) and ``line_text`` of all files.
 
-    Large files are read in blocks by many tasks. Each block numbers its own lines, and the line
-    counts of the file's earlier blocks are added.
+    Files whose ``file_name`` is in ``skip`` are not opened. Large ones are read in blocks by many
+    tasks: each block numbers its own lines, and the counts of the file's earlier blocks are added.
     """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     prefix = qualified_path(spark, folder).rstrip("/") + "/"
+    file_name = F.substr(path, F.lit(len(prefix) + 1)).alias("file_name")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    lines = spark.read.load(folder, "text", **options).withColumn("file_name", file_name)
+    if skip is not None:
+        # These names are part of the listing that Spark holds to plan the read.
+        offered = spark.read.load(folder, "binaryFile", **options).select(file_name)
+        wanted = [sql.text(name) for (name,) in offered.join(skip, "file_name", "anti").collect()]
+        lines = lines.where(f"file_name IN ({', '.join(wanted) or 'NULL'})")
     blocks = materialize(
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
-            F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"),
+        lines.select(
+            "file_name",
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -28,6 +40,6 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
         .select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))
     )
-    return blocks.join(shifts, ["file_name", "block"]).select(
+    return blocks.join(broadcast_if_small(materialize(shifts)), ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -156,7 +156,8 @@ def test_corrections_merge_alike_in_any_order_and_any_number_of_times(spark, awk
         store.store_batch(claims, model)
         store.merge_feed(feed.where(part), model)
     assert_matches_sql(store.predictions(), MERGED_PREDICTIONS_SQL, awkward_dir)
-    ignored = model.score(feed).where("id IS NULL OR sent_at IS NULL OR prediction IS NULL")
+    scored = model.with_prediction(feed)
+    ignored = scored.where("id IS NULL OR sent_at IS NULL OR prediction IS NULL")
     once_each = ignored.select("message_id").distinct()
     assert_same_rows(store.quarantine().select("message_id"), once_each)
 

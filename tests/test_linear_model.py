@@ -52,7 +52,7 @@ def test_any_text_can_be_a_label(spark, n_other_labels):
     cases += [(None, 1.0, None), ("unlisted", 1.0, None)]
     cases += [("a", number, None) for number in AWKWARD_NUMBERS]
     claims = spark.createDataFrame([case[:2] for case in cases], "cat1 string, cont1 double")
-    assert_same_rows(model.score(claims), cases)
+    assert_same_rows(model.with_prediction(claims), cases)
     assert LinearModel.from_table(model.to_table(spark).repartition(3)) == model
 
 

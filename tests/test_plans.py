@@ -74,3 +74,9 @@ def test_jobs_do_not_multiply_with_linear_candidates(spark, narrow_claims, narro
     one = jobs_started(spark, "one", lambda: tune(narrow_claims, narrow_space, LINEAR_SEARCH))
     six = jobs_started(spark, "six", lambda: tune(narrow_claims, narrow_space, PENALTY_SEARCH))
     assert 0 < six == one
+
+
+def test_long_expressions_stay_out_of_whole_stage_code(spark, small_dir):
+    claims = read_table(spark, small_dir, "train_claims")
+    space = scoring.linear_in_service(spark, small_dir).space.select(CATEGORICAL[:60])
+    assert re.search(r"^Project", plan_of(space.assemble(claims)), re.MULTILINE)

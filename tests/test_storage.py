@@ -107,3 +107,12 @@ def test_saving_a_model_does_not_put_it_in_service(spark, tmp_path):
         assert registry.load().count() == version
     with pytest.raises(LookupError):
         registry.promote(3)
+
+
+def test_files_that_are_known_already_are_not_read(spark, tmp_path):
+    for name in ("old.csv", "new.csv"):
+        (tmp_path / name).write_text("header\n")
+    known = spark.createDataFrame([["old.csv"]], "file_name string")
+    new = read_lines(spark, str(tmp_path), skip=known)
+    assert_same_rows(new, [("new.csv", 1, "header")])
+    assert read_lines(spark, str(tmp_path), skip=known.union(new.select("file_name"))).isEmpty()

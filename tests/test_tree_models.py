@@ -1,6 +1,5 @@
 """Fitting, tuning, exporting and scoring tree models."""
 
-from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -113,7 +112,7 @@ def test_shared_fits_score_as_separate_ones_would(narrow_claims, narrow_space):
 def test_a_smaller_forest_is_the_mean_of_the_first_trees(spark, narrow_claims, narrow_space):
     rows = EncodedClaims.of(narrow_claims, narrow_space).training_set()
     forest = rows.fit(SMALL_FOREST)
-    first_two = replace(forest, settings=replace(SMALL_FOREST, num_trees=2)).to_table(spark)
+    first_two = forest.to_table(spark, num_trees=2)
     scored = TreeModels.from_table(first_two).score(narrow_claims, ["loss"]).toPandas()
     expected = by_hand.rmse(scored.prediction, scored.loss)
     assert rows.errors_by_size(forest, [2, 4])[0] == pytest.approx(expected)
@@ -158,7 +157,7 @@ def test_boosting_stops_at_the_first_tree_that_gains_too_little(
     assert history.train_rmse.is_monotonic_decreasing
     assert list(history.is_best) == list(history.validation_rmse == history.validation_rmse.min())
 
-    saved = TreeModels.from_table(stopped.best.to_table(spark))
+    saved = TreeModels.from_table(stopped.best_model(spark))
     scored = saved.score(split.where("split = 'validation'"), ["loss"]).toPandas()
     saved_rmse = by_hand.rmse(scored.prediction, scored.loss)
     assert saved_rmse == pytest.approx(history.validation_rmse.min())
