@@ -4,8 +4,10 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar, TypeVar
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
@@ -19,7 +21,6 @@ from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.functions.draws import SEED
-from claimcast.functions.metrics import metrics
 from claimcast.models.export import EXPORT_SCHEMA, node_table
 from claimcast.models.features import FeatureSpace
 from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies
@@ -48,15 +49,17 @@ class Boosting:
     step_size: float = 0.1
     seed: int = SEED
 
-    def estimator(self) -> GBTRegressor:
-        """The Spark ML estimator with these settings."""
-        return GBTRegressor(
-            maxIter=self.num_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            stepSize=self.step_size,
-            seed=self.seed,
-        )
+    def estimators(self) -> list[GBTRegressor]:
+        """A single Spark ML estimator, because every tree depends on those before it."""
+        return [
+            GBTRegressor(
+                maxIter=self.num_trees,
+                maxDepth=self.max_depth,
+                maxBins=self.max_bins,
+                stepSize=self.step_size,
+                seed=self.seed,
+            )
+        ]
 
     def tree_weights(self, size: int) -> list[float]:
         """What each tree counts for in a model of the first ``size`` trees."""
@@ -71,18 +74,27 @@ class Forest:
     num_trees: int = 15
     max_depth: int = 20
     max_bins: int = 30
+    trees_per_part: int = 2
     seed: int = SEED
 
-    def estimator(self) -> RandomForestRegressor:
-        """The Spark ML estimator. Rows remember their node, so deep trees are not sent to tasks."""
-        return RandomForestRegressor(
-            numTrees=self.num_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            featureSubsetStrategy="onethird",
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
+    def estimators(self) -> list[RandomForestRegressor]:
+        """Spark ML estimators for ``trees_per_part`` trees each.
+
+        One thread keeps the books for all of an estimator's nodes, which for deep trees takes
+        longer than the tasks do. The trees are independent, so the parts can grow side by side.
+        """
+        return [
+            RandomForestRegressor(
+                numTrees=min(self.trees_per_part, self.num_trees - first_tree),
+                maxDepth=self.max_depth,
+                maxBins=self.max_bins,
+                featureSubsetStrategy="onethird",
+                cacheNodeIds=True,
+                # Spark ML adds the partition's number to the seed, so the seeds lie far apart.
+                seed=self.seed + (first_tree << 32),
+            )
+            for first_tree in range(0, self.num_trees, self.trees_per_part)
+        ]
 
     def tree_weights(self, size: int) -> list[float]:
         """What each tree counts for in a model of the first ``size`` trees."""
@@ -94,30 +106,67 @@ TreeSettings = Boosting | Forest
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A fitted tree model. ``fitted`` is ``None`` if there were no rows to learn from."""
+    """A fitted tree model, in ``parts``. There are none if there were no rows to learn from."""
 
     space: FeatureSpace
     settings: TreeSettings
-    fitted: GBTRegressionModel | RandomForestRegressionModel | None
+    parts: Sequence[GBTRegressionModel | RandomForestRegressionModel]
+
+    @property
+    def num_trees(self) -> int:
+        """The number of trees that were fitted."""
+        return sum(part.getNumTrees for part in self.parts)
 
     def score(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``prediction``, which is null if an input is unusable."""
-        if self.fitted is None:
+        if not self.parts:
             return claims.select(*keep, F.lit(None).cast("double").alias("prediction"))
         width = len(self.space.names)
         rows = self.space.assemble(claims, keep).withColumn(
             "usable", F.size(F.array_compact("features")) == width
         )
         numbers = F.when(F.col("usable"), F.col("features")).otherwise(F.lit([0.0] * width))
-        scored = self.fitted.transform(rows.withColumn("features", array_to_vector(numbers)))
-        return scored.select(*keep, F.expr("IF(usable, prediction, NULL) AS prediction"))
+        vectors = rows.withColumn("features", array_to_vector(numbers))
+        scored, (prediction,) = self.predict_by_size(vectors, [self.num_trees])
+        return scored.select(*keep, F.when(F.col("usable"), prediction).alias("prediction"))
+
+    def predict_by_size(
+        self, vectors: DataFrame, sizes: Sequence[int]
+    ) -> tuple[DataFrame, list[Column]]:
+        """The prediction of the first few trees for each of ``sizes``, and a table to take it of.
+
+        A part predicts as a whole, unless a size ends inside it; then its trees do one by one.
+        """
+        own_weights, start = {}, 0
+        for part in self.parts:
+            end = start + part.getNumTrees
+            if any(start < size < end for size in sizes):
+                models = [(tree, 1.0) for tree in part.trees]
+            else:
+                models = [(part, self.settings.tree_weights(end - start)[0])]
+            for first, (model, own_weight) in enumerate(models, start):
+                vectors = model.transform(vectors).withColumnRenamed("prediction", f"from_{first}")
+                own_weights[first] = own_weight
+            start = end
+        predictions = []
+        for size in sizes:
+            weights = self.settings.tree_weights(size)
+            terms = [
+                f"{sql.number(weights[first] / own_weight)} * from_{first}"
+                for first, own_weight in own_weights.items()
+                if first < size
+            ]
+            predictions.append(F.expr(sql.sum_of(terms)))
+        return vectors, predictions
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature with its share of the squared error removed, ascending, ties by name."""
-        shares = [0.0] * len(self.space.names)
-        if self.fitted is not None:
-            shares = self.fitted.featureImportances.toArray().tolist()
-        return [(name, share) for share, name in sorted(zip(shares, self.space.names))]
+        shares = np.zeros(len(self.space.names))
+        for part in self.parts:
+            trees_that_split = sum(tree.numNodes > 1 for tree in part.trees)
+            shares += trees_that_split * part.featureImportances.toArray()
+        shares /= shares.sum() or 1
+        return [(name, share) for share, name in sorted(zip(shares.tolist(), self.space.names))]
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
         """``importances`` as a table, numbered from 1 in ``position``."""
@@ -126,10 +175,10 @@ class Ensemble:
 
     def to_table(self, spark: SparkSession, num_trees: int | None = None) -> DataFrame:
         """The model, or its first ``num_trees``, as a table of nodes that ``TreeModels`` scores."""
-        if self.fitted is None:
+        if not self.parts:
             return small_table(spark, [], EXPORT_SCHEMA)
-        weights = self.settings.tree_weights(num_trees or self.fitted.getNumTrees)
-        return node_table(spark, self.fitted, self.space, self.settings.name, weights)
+        weights = self.settings.tree_weights(num_trees or self.num_trees)
+        return node_table(spark, self.parts, self.space, self.settings.name, weights)
 
 
 @dataclass(frozen=True)
@@ -148,9 +197,10 @@ class TrainingSet:
     def fit(self, settings: TreeSettings) -> Ensemble:
         """Fit a model to all the rows."""
         if not self.n_rows:
-            return Ensemble(self.space, settings, None)
-        fitted = settings.estimator().fit(self.described(settings.max_bins))
-        return Ensemble(self.space, settings, fitted)
+            return Ensemble(self.space, settings, [])
+        rows = self.described(settings.max_bins)
+        fits = [partial(estimator.fit, rows) for estimator in settings.estimators()]
+        return Ensemble(self.space, settings, self._run(fits, self._room_for_fits()))
 
     def side_by_side(
         self, fits: Sequence[Callable[[], Result]], settings: Sequence[TreeSettings]
@@ -160,17 +210,11 @@ class TrainingSet:
         A fit is hundreds of short stages, so as many run at once as will fill the cores and fit
         in memory. On a large input that is one.
         """
-        spark = self.vectors.sparkSession
-        wanted = math.ceil(2 * spark.sparkContext.defaultParallelism / self.partitions)
+        wanted = self._room_for_fits() // min(len(s.estimators()) for s in settings)
         nodes = max(2 * s.num_trees * min(2**s.max_depth, self.n_rows) for s in settings)
-        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        heap = self.vectors.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
         affordable = (heap - _HEAP_RESERVE) // (_HEAP_PER_FIT + nodes * _HEAP_PER_NODE)
-        pool = ThreadPoolExecutor(max(1, min(wanted, affordable, _MAX_CONCURRENT_FITS)))
-        try:
-            running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-            return [fit.result() for fit in running]
-        finally:
-            pool.shutdown(cancel_futures=True)
+        return self._run(fits, min(wanted, affordable))
 
     def described(self, max_bins: int) -> DataFrame:
         """The vectors with the metadata that makes Spark ML split categories as unordered sets."""
@@ -190,20 +234,24 @@ class TrainingSet:
 
     def errors_by_size(self, ensemble: Ensemble, sizes: Sequence[int]) -> list[float | None]:
         """The RMSE on these rows of the model's first few trees, for each of ``sizes``."""
-        if ensemble.fitted is None or not self.n_rows:
+        if not ensemble.parts:
             return [None] * len(sizes)
-        if list(sizes) == [ensemble.fitted.getNumTrees]:
-            scored = ensemble.fitted.transform(self.vectors)
-            return list(scored.agg(*metrics("rmse", label="label")).first())
-        outputs = self.vectors
-        for number, tree in enumerate(ensemble.fitted.trees[: max(sizes)]):
-            outputs = tree.transform(outputs).withColumnRenamed("prediction", f"tree_{number}")
-        errors = []
-        for size in sizes:
-            weights = ensemble.settings.tree_weights(size)
-            total = sql.sum_of([f"{sql.number(w)} * tree_{n}" for n, w in enumerate(weights)])
-            errors.append(f"sqrt(avg(pow({total} - label, 2)))")
-        return list(outputs.selectExpr(*errors).first())
+        scored, predictions = ensemble.predict_by_size(self.vectors, sizes)
+        errors = (F.sqrt(F.avg((prediction - F.col("label")) ** 2)) for prediction in predictions)
+        return list(scored.agg(*errors).first())
+
+    def _room_for_fits(self) -> int:
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        return min(math.ceil(2 * cores / self.partitions), _MAX_CONCURRENT_FITS)
+
+    def _run(self, fits: Sequence[Callable[[], Result]], at_once: int) -> list[Result]:
+        in_this_job_group = inheritable_thread_target(self.vectors.sparkSession)
+        pool = ThreadPoolExecutor(max(at_once, 1))
+        try:
+            running = [pool.submit(in_this_job_group(fit)) for fit in fits]
+            return [fit.result() for fit in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 @dataclass(frozen=True)
@@ -236,7 +284,11 @@ class EncodedClaims:
         )
         return TrainingSet(self.space, materialize(vectors), self.n_rows, partitions)
 
+    def fit(self, settings: TreeSettings) -> Ensemble:
+        """Fit one model to all the claims."""
+        return self.training_set(n_fits=len(settings.estimators())).fit(settings)
+
 
 def fit_ensemble(claims: DataFrame, space: FeatureSpace, settings: TreeSettings) -> Ensemble:
     """Fit one tree model to complete labelled claims."""
-    return EncodedClaims.of(claims, space).training_set().fit(settings)
+    return EncodedClaims.of(claims, space).fit(settings)

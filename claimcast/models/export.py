@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.ml.util import MLWritable
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from claimcast.models.features import FeatureSpace
 from claimcast.models.trees import NODE_SCHEMA
+from claimcast.operators.reshape import stack
 from claimcast.sources.folders import scratch_path
 
 # node_no is 1 for a root; the children of node n are 2n on the left and 2n + 1 on the right.
@@ -21,23 +22,17 @@ _IDS_PER_TREE = 2**31
 
 def node_table(
     spark: SparkSession,
-    fitted: MLWritable,
+    parts: Sequence[GBTRegressionModel | RandomForestRegressionModel],
     space: FeatureSpace,
     model_name: str,
     tree_weights: Sequence[float],
 ) -> DataFrame:
-    """The nodes of the model's first ``len(tree_weights)`` trees, in ``EXPORT_SCHEMA``.
-
-    Python cannot see a fitted model's nodes, but the saved model holds them as a Parquet table.
-    """
-    path = scratch_path(spark, "tree-model")
-    fitted.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    """The nodes of the parts' first ``len(tree_weights)`` trees, in ``EXPORT_SCHEMA``."""
     features = [(name, space.labels.get(name)) for name in space.names]
     layout = to_arrow_schema(StructType.fromDDL(EXPORT_SCHEMA))
 
     def export_tree(tree: pa.Table) -> pa.Table:
-        tree_no = tree["treeID"][0].as_py() + 1
+        tree_no = tree["tree_no"][0].as_py()
         shared = dict(model_name=model_name, tree_no=tree_no, tree_weight=tree_weights[tree_no - 1])
         rows, numbers = [], {0: 1}
         # Saved ids run depth first, so a parent always precedes its children.
@@ -50,8 +45,22 @@ def node_table(
             rows.append(row)
         return pa.Table.from_pylist(rows, layout)
 
-    trees = nodes.where(F.col("treeID") < len(tree_weights)).groupBy("treeID")
-    return trees.applyInArrow(export_tree, EXPORT_SCHEMA)
+    nodes = _saved_nodes(spark, parts).where(F.col("tree_no") <= len(tree_weights))
+    return nodes.groupBy("tree_no").applyInArrow(export_tree, EXPORT_SCHEMA)
+
+
+def _saved_nodes(
+    spark: SparkSession, parts: Sequence[GBTRegressionModel | RandomForestRegressionModel]
+) -> DataFrame:
+    """Python cannot see a fitted model's nodes, but the saved model holds them as a table."""
+    tables, first_tree = [], 1
+    for part in parts:
+        path = scratch_path(spark, "tree-model")
+        part.save(path)
+        saved = spark.read.parquet(f"{path}/data")
+        tables.append(saved.select((F.col("treeID") + first_tree).alias("tree_no"), "nodeData.*"))
+        first_tree += part.getNumTrees
+    return stack(tables)
 
 
 def _describe_node(node: dict, node_no: int, first_id: int) -> dict:

@@ -19,7 +19,7 @@ from tests import by_hand
 from tests.compare import assert_same_rows
 
 SMALL_BOOSTING = Boosting(num_trees=3, max_depth=3)
-SMALL_FOREST = Forest(num_trees=4, max_depth=4)
+SMALL_FOREST = Forest(num_trees=8, max_depth=4)
 SMALL_SEARCH = Search(grid(Boosting(max_depth=2), num_trees=(1, 2), max_bins=(5, 30)), num_folds=2)
 
 
@@ -112,10 +112,11 @@ def test_shared_fits_score_as_separate_ones_would(narrow_claims, narrow_space):
 def test_a_smaller_forest_is_the_mean_of_the_first_trees(spark, narrow_claims, narrow_space):
     rows = EncodedClaims.of(narrow_claims, narrow_space).training_set()
     forest = rows.fit(SMALL_FOREST)
-    first_two = forest.to_table(spark, num_trees=2)
-    scored = TreeModels.from_table(first_two).score(narrow_claims, ["loss"]).toPandas()
-    expected = by_hand.rmse(scored.prediction, scored.loss)
-    assert rows.errors_by_size(forest, [2, 4])[0] == pytest.approx(expected)
+    for size, error in zip((5, 6, 8), rows.errors_by_size(forest, (5, 6, 8))):
+        first_trees = TreeModels.from_table(forest.to_table(spark, size))
+        scored = first_trees.score(narrow_claims, ["loss"]).toPandas()
+        assert len({str(tree.root) for tree in first_trees.trees}) == size
+        assert error == pytest.approx(by_hand.rmse(scored.prediction, scored.loss))
 
 
 def test_a_stopped_search_fits_only_what_is_missing(
