@@ -57,6 +57,8 @@ class Boosting:
                 maxDepth=self.max_depth,
                 maxBins=self.max_bins,
                 stepSize=self.step_size,
+                # Every task carries the trees that were grown since the last checkpoint.
+                checkpointInterval=3,
                 seed=self.seed,
             )
         ]
@@ -218,19 +220,17 @@ class TrainingSet:
 
     def described(self, max_bins: int) -> DataFrame:
         """The vectors with the metadata that makes Spark ML split categories as unordered sets."""
-        attributes = {"nominal": [], "numeric": []}
+        nominal = []
         for slot, name in enumerate(self.space.names):
             n_values = len(self.space.labels.get(name, ()))
             if n_values > max_bins:
                 raise ValueError(f"{name} has {n_values} categories, too many for {max_bins} bins")
             # Spark ML refuses a set of more categories than there are rows; codes stand in then.
             if 1 < n_values <= self.n_rows:
-                attributes["nominal"].append({"idx": slot, "name": name, "num_vals": n_values})
-            else:
-                attributes["numeric"].append({"idx": slot, "name": name})
-        present = {kind: found for kind, found in attributes.items() if found}
-        metadata = {"ml_attr": {"attrs": present, "num_attrs": len(self.space.names)}}
-        return self.vectors.withMetadata("features", metadata)
+                nominal.append({"idx": slot, "num_vals": n_values})
+        description = {"attrs": {"nominal": nominal}} if nominal else {}
+        description["num_attrs"] = len(self.space.names)
+        return self.vectors.withMetadata("features", {"ml_attr": description})
 
     def errors_by_size(self, ensemble: Ensemble, sizes: Sequence[int]) -> list[float | None]:
         """The RMSE on these rows of the model's first few trees, for each of ``sizes``."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.operators.categories import category_counts
-from claimcast.operators.reshape import project, slot_name, stack
+from claimcast.operators.reshape import project, stack, with_column_names
 from claimcast.schema import is_categorical
 from claimcast.sources.tables import collect_bounded, small_table
 
@@ -102,10 +102,12 @@ class FeatureSpace:
             f" THEN '{'unlisted' if name in self.labels else 'not_finite'}' END"
             for name, number in zip(self.names, inputs)
         ]
-        return (
+        counts = (
             source.selectExpr("id", f"{sql.in_short_methods(sql.array(findings))} AS findings")
             .select("id", F.posexplode_outer("findings").alias("slot", "problem"))
             .where(F.col("problem").isNotNull())
-            .groupBy("id", slot_name(self.names), "problem")
+            .groupBy("id", "slot", "problem")
             .agg(F.count("*").alias("n_rows"))
         )
+        named = with_column_names(counts, self.names)
+        return named.select("id", "column_name", "problem", "n_rows")

@@ -1,0 +1,84 @@
+"""Scoring with a tree model that has too many nodes to broadcast."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimcast.functions import sql
+from claimcast.functions.records import as_record
+from claimcast.models.trees import TreeModels
+from claimcast.operators.reshape import stack
+from claimcast.operators.skew import lookup_join
+from claimcast.schema import feature_columns, is_categorical
+from claimcast.sources.folders import materialize
+
+
+@dataclass(frozen=True)
+class LargeTreeModel:
+    """One model's nodes, left in their table. It predicts exactly what ``TreeModels`` would.
+
+    Every claim descends all trees a level at a time, by a join to that level's nodes. The upper
+    levels are small enough to broadcast, and only the lower ones cost a shuffle.
+    """
+
+    nodes: DataFrame
+
+    def score(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``prediction``. The claims cannot be a stream."""
+        texts = [name for name in feature_columns(claims) if is_categorical(name)]
+        numbers = [name for name in feature_columns(claims) if not is_categorical(name)]
+        numbered = materialize(
+            claims.select(
+                *keep,
+                F.monotonically_increasing_id().alias("_claim"),
+                TreeModels.can_score(claims).alias("_complete"),
+                F.expr(sql.array(map(sql.name, texts))).cast("array<string>").alias("_texts"),
+                F.expr(sql.array(map(sql.name, numbers))).cast("array<double>").alias("_numbers"),
+            )
+        )
+        nodes = self.nodes.withColumns(
+            {
+                slot: F.expr(f"int(array_position({sql.array(map(sql.text, names))}, feature)) - 1")
+                for slot, names in (("_text_slot", texts), ("_number_slot", numbers))
+            }
+        )
+        roots = [row.node_id for row in nodes.where("node_depth = 0").select("node_id").collect()]
+        visits = numbered.where("_complete").select(
+            "_claim", "_texts", "_numbers", F.explode(F.lit(roots)).alias("node_id")
+        )
+        totals = (
+            _leaves_reached(visits, nodes)
+            .groupBy("_claim")
+            .agg(F.when(F.count("*") == len(roots), F.sum("output")).alias("prediction"))
+        )
+        return numbered.join(totals, "_claim", "left").select(*keep, "prediction")
+
+    def score_or_record(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Like ``score``, with the whole row as JSON in ``record`` where it is incomplete."""
+        record = F.when(~TreeModels.can_score(claims), as_record(claims.columns))
+        return self.score(claims.withColumn("record", record), [*keep, "record"])
+
+
+def _leaves_reached(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The weighted ``output`` of every leaf that a visit to a root ends at."""
+    goes_left = (
+        "get(_numbers, _number_slot) <= threshold"
+        " OR array_contains(left_values, get(_texts, _text_slot))"
+    )
+    leaves = []
+    for depth in range(nodes.agg(F.max("node_depth")).first()[0] + 1):
+        level = nodes.where(F.col("node_depth") == depth)
+        stepped = materialize(
+            lookup_join(visits, level, "node_id").selectExpr(
+                "_claim",
+                "_texts",
+                "_numbers",
+                f"IF({goes_left}, left_id, right_id) AS node_id",
+                "IF(feature IS NULL, tree_weight * node_value, NULL) AS output",
+            )
+        )
+        leaves.append(stepped.where("output IS NOT NULL").select("_claim", "output"))
+        visits = stepped.where("output IS NULL").drop("output")
+    return stack(leaves)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.functions.missing import float_columns, has_missing
+from claimcast.operators.reshape import column_groups, stack
 from claimcast.schema import EXCLUDED, feature_columns, is_categorical, role_of
 
 
@@ -23,7 +24,8 @@ def schema_profile(claims: DataFrame, excluded: Collection[str] = EXCLUDED) -> D
             f" count(*) AS n_rows, count(*) - count({sql.name(column)}) AS n_null,"
             f" {n_nan} AS n_nan)"
         )
-    return claims.selectExpr(f"{sql.array(profiles)} AS profiles").select(F.inline("profiles"))
+    parts = (claims.selectExpr(f"{sql.array(group)} AS part") for group in column_groups(profiles))
+    return stack(parts).select(F.inline("part"))
 
 
 def null_audit(claims: DataFrame, excluded: Collection[str] = EXCLUDED) -> DataFrame:

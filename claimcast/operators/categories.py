@@ -1,18 +1,25 @@
 """Dictionaries and statistics of categorical columns.
 
-All columns are counted in a single pass, and each task counts its own rows before the shuffle.
+Every column is read once, and each task counts its own rows before the shuffle.
 No column is assumed to have few values: one that holds free text is ranked in parallel too.
 """
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.metrics import loss_range
 from claimcast.functions.missing import is_finite
 from claimcast.operators.ordering import with_rank
-from claimcast.operators.reshape import for_every_column, melt, project, slot_name, stack
+from claimcast.operators.reshape import (
+    column_groups,
+    for_every_column,
+    melt,
+    project,
+    stack,
+    with_column_names,
+)
 from claimcast.operators.sampling import split_or_dropped
 from claimcast.schema import EXCLUDED, MAX_TREE_CATEGORIES, categorical_columns, feature_columns
 from claimcast.sources.tables import small_table
@@ -26,16 +33,26 @@ def stack_categories(*tables: DataFrame) -> DataFrame:
     return stack(project(table, columns) for table in tables)
 
 
-def category_counts(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_rows`` for every ``column_name`` and non-null ``category``."""
-    counts = melt(claims, columns).groupBy("slot", "value").agg(F.count("*").alias("n_rows"))
-    return name_cells(counts, columns).where(F.col("category").isNotNull())
+def summarise_categories(
+    claims: DataFrame, columns: Sequence[str], *aggregates: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregates of the ``keep`` columns for every ``column_name`` and ``category``, null too."""
+    summary = melt(claims, columns, keep).groupBy("slot", F.col("value").alias("category"))
+    return with_column_names(summary.agg(*aggregates), columns)
+
+
+def summarise_in_groups(
+    claims: DataFrame, columns: Sequence[str], *aggregates: Column, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``summarise_categories`` for claims whose columns can be read separately at no cost."""
+    groups = column_groups(columns)
+    return stack(summarise_categories(claims, group, *aggregates, keep=keep) for group in groups)
 
 
-def name_cells(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the ``slot`` and ``value`` of melted columns by ``column_name`` and ``category``."""
-    others = [column for column in cells.columns if column not in ("slot", "value")]
-    return cells.select(slot_name(columns), F.col("value").alias("category"), *others)
+def category_counts(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``n_rows`` for every ``column_name`` and non-null ``category``."""
+    counts = summarise_in_groups(claims, columns, F.count("*").alias("n_rows"))
+    return counts.where(F.col("category").isNotNull())
 
 
 def with_codes(counts: DataFrame, count: str = "n_rows") -> DataFrame:
@@ -105,25 +122,21 @@ def untrained_categories(
         project(table.withColumn("split", split), ["split", *columns])
         for table, split in ((labelled, split_or_dropped(labelled)), (unlabelled, F.lit("test")))
     ).withColumns({"in_train": F.col("split") == "train", "in_test": F.col("split") == "test"})
-    counts = (
-        melt(rows, columns, keep=["in_train", "in_test"])
-        .groupBy("slot", "value")
-        .agg(
-            F.bool_or("in_train").alias("trained"),
-            F.count_if("in_test").alias("n_test"),
-            F.count_if(~F.col("in_test")).alias("n_held_back"),
-        )
-        .where(F.col("value").isNotNull() & ~F.col("trained") & (F.col("n_test") > 0))
+    counts = summarise_categories(
+        rows,
+        columns,
+        F.bool_or("in_train").alias("trained"),
+        F.count_if("in_test").alias("n_test"),
+        F.count_if(~F.col("in_test")).alias("n_held_back"),
+        keep=["in_train", "in_test"],
     )
-    return name_cells(counts.drop("trained"), columns)
+    return counts.where("category IS NOT NULL AND NOT trained AND n_test > 0").drop("trained")
 
 
 def loss_by_category(claims: DataFrame) -> DataFrame:
     """Count, mean and range of the finite losses for every category, null among them."""
-    columns = categorical_columns(claims)
-    cells = melt(claims.where(is_finite("loss")), columns, keep=["loss"])
-    summary = cells.groupBy("slot", "value").agg(F.count("*").alias("n_rows"), *loss_range())
-    return name_cells(summary, columns)
+    paid, figures = claims.where(is_finite("loss")), (F.count("*").alias("n_rows"), *loss_range())
+    return summarise_in_groups(paid, categorical_columns(claims), *figures, keep=["loss"])
 
 
 def variance_explained(claims: DataFrame) -> DataFrame:
@@ -133,23 +146,21 @@ def variance_explained(claims: DataFrame) -> DataFrame:
     # Sums of squares lose their digits unless they are taken about a point near the mean.
     centre = paid.agg(F.zeroifnull(F.avg("loss"))).first()[0]
     excess = F.col("loss") - centre
-    categories = (
-        melt(paid, columns, keep=["loss"])
-        .where(F.col("value").isNotNull())
-        .groupBy("slot", "value")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(excess).alias("sum"),
-            F.sum(excess * excess).alias("squares"),
-            F.min("loss").alias("lowest"),
-            F.max("loss").alias("highest"),
-        )
-    )
+    categories = summarise_in_groups(
+        paid,
+        columns,
+        F.count("*").alias("n"),
+        F.sum(excess).alias("sum"),
+        F.sum(excess * excess).alias("squares"),
+        F.min("loss").alias("lowest"),
+        F.max("loss").alias("highest"),
+        keep=["loss"],
+    ).where(F.col("category").isNotNull())
     due_to_mean = F.sum("sum") ** 2 / F.sum("n")
     between = F.sum(F.col("sum") ** 2 / F.col("n")) - due_to_mean
     share = F.try_divide(between, F.sum("squares") - due_to_mean)
     varies = F.max("highest") > F.min("lowest")
-    shares = categories.groupBy("slot").agg(
+    shares = categories.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.count("*").alias("n_values"),
         F.when(varies, F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))).alias("variance_share"),

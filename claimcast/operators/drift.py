@@ -5,26 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.operators.categories import summarise_in_groups
 from claimcast.operators.ordering import ranked_values
-from claimcast.operators.reshape import finite_values, for_every_column, melt, project, stack
+from claimcast.operators.reshape import (
+    finite_values,
+    for_every_column,
+    project,
+    stack,
+    with_column_names,
+)
 
 _SIDES = ("train", "test")
 
 
 def category_drift(labelled: DataFrame, unlabelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the total variation distance and the counts of values that one side lacks."""
-    counts = (
-        melt(_both_sides(labelled, unlabelled, columns), columns, keep=_SIDES)
-        .where(F.col("value").isNotNull())
-        .groupBy("slot", "value")
-        .agg(*(F.sum(side).alias(side) for side in _SIDES))
-    )
-    totals = counts.groupBy("slot").agg(*(F.sum(side).alias(f"{side}_total") for side in _SIDES))
+    both = _both_sides(labelled, unlabelled, columns)
+    sums = [F.sum(side).alias(side) for side in _SIDES]
+    counts = summarise_in_groups(both, columns, *sums, keep=_SIDES).where("category IS NOT NULL")
+    totals = counts.groupBy("column_name").agg(*(F.sum(s).alias(f"{s}_total") for s in _SIDES))
     gap = F.try_divide("train", "train_total") - F.try_divide("test", "test_total")
     # The totals are one row per column.
     drift = (
-        counts.join(F.broadcast(totals), "slot")
-        .groupBy("slot")
+        counts.join(F.broadcast(totals), "column_name")
+        .groupBy("column_name")
         .agg(
             (F.sum(F.abs(gap)) / 2).alias("distance"),
             F.count_if(F.col("test") == 0).alias("n_only_train"),
@@ -53,7 +57,7 @@ def continuous_drift(
     decisive = widest_inside >= F.max(gap).over(Window.partitionBy("slot"))
     candidates = ranked_values(values, "slot", _SIDES, decisive)
     distances = candidates.groupBy("slot").agg(F.max(gap).alias("distance"))
-    drift = summary.join(distances, "slot", "left")
+    drift = with_column_names(summary.join(distances, "slot", "left"), columns)
     return for_every_column(drift, columns, counts=["n_train", "n_test"])
 
 

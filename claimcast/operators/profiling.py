@@ -13,7 +13,14 @@ from claimcast.functions.metrics import loss_range
 from claimcast.functions.missing import finite_or_null, float_columns, is_finite
 from claimcast.operators.moments import Moments, collect_moments
 from claimcast.operators.ordering import exact_quantiles, running_totals
-from claimcast.operators.reshape import finite_values, for_every_column, project, slot_name
+from claimcast.operators.reshape import (
+    column_groups,
+    finite_values,
+    for_every_column,
+    project,
+    stack,
+    with_column_names,
+)
 from claimcast.sources.tables import small_table
 
 # Sketched quantiles are within 1/2000 of the rows of their true rank.
@@ -62,7 +69,7 @@ def continuous_profile(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("maximum"),
     )
     profile = _with_percentiles(summary, values, "slot", (25, 50, 75))
-    return for_every_column(profile, columns, counts=["n_values"])
+    return for_every_column(with_column_names(profile, columns), columns, counts=["n_values"])
 
 
 def segment_loss_quantiles(
@@ -82,7 +89,7 @@ def exact_bin_edges(claims: DataFrame, columns: Sequence[str], bins: int) -> Dat
     """Per column, ``edges``: the ``bins - 1`` finite values that cut it into equally full bins."""
     shares = [Fraction(edge_no, bins) for edge_no in range(1, bins)]
     by_slot = exact_quantiles(finite_values(claims, columns), "slot", shares)
-    return by_slot.select(slot_name(columns), F.col("quantiles").alias("edges"))
+    return with_column_names(by_slot, columns).withColumnRenamed("quantiles", "edges")
 
 
 def approx_bin_edges(
@@ -102,24 +109,12 @@ def approx_bin_edges(
         .withColumn("edge_no", F.expr(sql.array(str(edge_no) for _, edge_no in cuts)))
     )
     edges = F.inline(F.arrays_zip("max_bins", "edge_no", "edge"))
-    return sketched.select(slot_name(columns), edges, "n_values")
+    return with_column_names(sketched.select("slot", edges, "n_values"), columns)
 
 
 def approx_cardinality(claims: DataFrame) -> DataFrame:
     """Per column, the count of values other than null and NaN, and about how many are distinct."""
-    floats = float_columns(claims)
-    hashes, profiles = [], []
-    for slot, column in enumerate(claims.columns):
-        value = f"nanvl({sql.name(column)}, NULL)" if column in floats else sql.name(column)
-        # The sketch takes no doubles and passes over empty text, so it is given hashes.
-        hashes.append(f"IF({value} IS NULL, NULL, xxhash64({value}))")
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(hashes[{slot}], {_HLL_PRECISION}))"
-        profiles.append(
-            f"struct({sql.text(column)} AS column_name, count(hashes[{slot}]) AS n_present,"
-            f" {estimate} AS approx_values)"
-        )
-    hashed = claims.selectExpr(f"{sql.array(hashes)} AS hashes")
-    return hashed.selectExpr(f"{sql.array(profiles)} AS profiles").select(F.inline("profiles"))
+    return stack(_sketch_columns(project(claims, group)) for group in column_groups(claims.columns))
 
 
 def correlations(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -151,3 +146,19 @@ def _with_percentiles(
     joined = summary.join(found.withColumnRenamed(group, "_group"), same_group)
     percentiles = (F.col("quantiles")[place].alias(f"p{p}") for place, p in enumerate(percents))
     return joined.select(*summary.columns[:-1], *percentiles, summary.columns[-1])
+
+
+def _sketch_columns(claims: DataFrame) -> DataFrame:
+    floats = float_columns(claims)
+    hashes, profiles = [], []
+    for slot, column in enumerate(claims.columns):
+        value = f"nanvl({sql.name(column)}, NULL)" if column in floats else sql.name(column)
+        # The sketch takes no doubles and passes over empty text, so it is given hashes.
+        hashes.append(f"IF({value} IS NULL, NULL, xxhash64({value}))")
+        estimate = f"hll_sketch_estimate(hll_sketch_agg(hashes[{slot}], {_HLL_PRECISION}))"
+        profiles.append(
+            f"struct({sql.text(column)} AS column_name, count(hashes[{slot}]) AS n_present,"
+            f" {estimate} AS approx_values)"
+        )
+    hashed = claims.selectExpr(f"{sql.array(hashes)} AS hashes")
+    return hashed.selectExpr(f"{sql.array(profiles)} AS profiles").select(F.inline("profiles"))

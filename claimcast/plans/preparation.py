@@ -15,7 +15,7 @@ from claimcast.operators.reshape import project, stack
 from claimcast.operators.sampling import sample, split_claims, split_or_dropped, training_claims
 from claimcast.schema import EXCLUDED, feature_columns
 from claimcast.sources.folders import published
-from claimcast.sources.tables import ClaimSource, read_claims, small_table
+from claimcast.sources.tables import ClaimSource, read_for_many_passes, small_table
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def prepare(
 
     The dictionaries cover all rows of both, so no claim to score meets an unknown category.
     """
-    train, test = read_claims(spark, labelled), read_claims(spark, unlabelled)
+    train, test = read_for_many_passes(spark, labelled), read_for_many_passes(spark, unlabelled)
     require_same_features(train, test, settings.excluded)
     names = feature_columns(train, settings.excluded)
     return PreparedClaims(

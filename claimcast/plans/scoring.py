@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from claimcast.functions import sql
 from claimcast.functions.missing import is_complete
 from claimcast.functions.records import as_record
+from claimcast.models.large_trees import LargeTreeModel
 from claimcast.models.linear import LinearModel
-from claimcast.models.trees import TreeModels
+from claimcast.models.trees import MAX_NODES, TreeModels
 from claimcast.operators.csv_lines import parse_claims
 from claimcast.sources.folders import materialize, published, refuse_existing
 from claimcast.sources.tables import read_predictions, write_predictions
@@ -26,14 +27,16 @@ class UnscorableClaimsError(ValueError):
     """Some claims could not be scored, and the job was asked not to set them aside."""
 
 
-def load_model(table: DataFrame) -> LinearModel | TreeModels:
+def load_model(table: DataFrame) -> LinearModel | TreeModels | LargeTreeModel:
     """The model that a table of terms or of nodes describes."""
-    return (LinearModel if "term" in table.columns else TreeModels).from_table(table)
+    if "term" in table.columns:
+        return LinearModel.from_table(table)
+    return TreeModels.from_table(table) if table.count() <= MAX_NODES else LargeTreeModel(table)
 
 
 def score_claims(
     claims: DataFrame,
-    model: LinearModel | TreeModels,
+    model: LinearModel | TreeModels | LargeTreeModel,
     output_dir: str,
     *,
     single_file: bool = False,

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimcast.functions import sql
 from claimcast.schema import is_categorical, role_of
-from claimcast.sources.folders import children, published
+from claimcast.sources.folders import children, published, scratch_path
 
 ClaimSource = DataFrame | str
 
@@ -51,6 +51,16 @@ def read_claims(spark: SparkSession, source: ClaimSource) -> DataFrame:
     return read_csv(spark, source, with_standard_types(inferred).schema)
 
 
+def read_for_many_passes(spark: SparkSession, source: ClaimSource) -> DataFrame:
+    """Like ``read_claims``, but CSV is parsed just once, into Parquet in the shared folder."""
+    claims = read_claims(spark, source)
+    if isinstance(source, DataFrame) or _holds_parquet(spark, source):
+        return claims
+    path = scratch_path(spark, "parsed-claims")
+    claims.write.parquet(path)
+    return spark.read.schema(claims.schema).parquet(path)
+
+
 def with_standard_types(claims: DataFrame) -> DataFrame:
     """Undo the accidents of type inference: ids are bigint, categories text, numbers double."""
     found = dict(claims.dtypes)

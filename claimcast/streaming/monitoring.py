@@ -11,8 +11,8 @@ from claimcast.functions.dates import MICROS_PER_DAY, utc_day
 from claimcast.functions.metrics import loss_range
 from claimcast.functions.missing import is_complete, is_finite
 from claimcast.models.features import FeatureSpace
-from claimcast.operators.categories import name_cells, with_codes
-from claimcast.operators.reshape import melt, project
+from claimcast.operators.categories import summarise_categories, with_codes
+from claimcast.operators.reshape import project
 from claimcast.schema import categorical_columns
 from claimcast.sources.incremental import IncrementalTable
 from claimcast.streaming.runtime import StreamJob, drop_redeliveries
@@ -69,13 +69,9 @@ def category_vocabulary(claims: DataFrame, folder: str) -> StreamJob:
     """
     columns = categorical_columns(claims)
     messages = drop_redeliveries(project(claims, ["message_id", "received_at", *columns]))
-    counts = (
-        melt(messages, columns, keep=["received_at"])
-        .where(F.col("value").isNotNull())
-        .groupBy("slot", "value")
-        .agg(F.count("*").alias("n_messages"), F.min("received_at").alias("first_received"))
-    )
-    job = _store_summary(name_cells(counts, columns), ["column_name", "category"], folder)
+    figures = F.count("*").alias("n_messages"), F.min("received_at").alias("first_received")
+    counts = summarise_categories(messages, columns, *figures, keep=["received_at"])
+    job = _store_summary(counts.where("category IS NOT NULL"), ["column_name", "category"], folder)
     return replace(job, result=lambda: with_codes(job.result(), "n_messages"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from claimcast.models.features import FeatureSpace
 from claimcast.models.tuning import LINEAR_SEARCH, PENALTY_SEARCH, tune
+from claimcast.operators.reshape import column_groups
 from claimcast.queries import categories, evaluation, exploration, preparation, scoring
 from claimcast.schema import CATEGORICAL
 from claimcast.sources.tables import read_table
@@ -57,17 +58,19 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir):
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
-def test_drift_reads_each_table_once(spark, small_dir):
+def test_drift_reads_each_column_of_both_tables_once(spark, small_dir):
     drift = categories.category_drift(spark, small_dir)
     drift.collect()
-    assert plan_of(drift).count("FileScan") == 2
+    first_columns = re.findall(r"FileScan parquet \[(\w+)#", plan_of(drift))
+    assert sorted(first_columns) == sorted(2 * [group[0] for group in column_groups(CATEGORICAL)])
+    assert "Batched: false" not in plan_of(drift)
 
 
 def test_jobs_do_not_multiply_with_columns(spark, small_dir):
     claims = read_table(spark, small_dir, "train_claims")
     one = jobs_started(spark, "one column", lambda: FeatureSpace.fit([claims], ["cat1"]))
     every = jobs_started(spark, "all columns", lambda: FeatureSpace.fit([claims], CATEGORICAL))
-    assert 0 < every == one
+    assert 0 < every <= one * len(column_groups(CATEGORICAL))
 
 
 def test_jobs_do_not_multiply_with_linear_candidates(spark, narrow_claims, narrow_space):

@@ -11,10 +11,13 @@ from claimcast.functions.draws import fold_number
 from claimcast.models.early_stopping import boost_until_stalled
 from claimcast.models.ensembles import Boosting, EncodedClaims, Forest, TrainingSet, fit_ensemble
 from claimcast.models.features import FeatureSpace
+from claimcast.models.large_trees import LargeTreeModel
 from claimcast.models.trees import NODE_SCHEMA, TreeModels
 from claimcast.models.tuning import BOOSTING_SEARCH, FOREST_SEARCH, Search, grid, tune
 from claimcast.operators.sampling import split_claims
+from claimcast.plans import scoring
 from claimcast.queries import tree_models
+from claimcast.sources.tables import read_table
 from tests import by_hand
 from tests.compare import assert_same_rows
 
@@ -91,13 +94,24 @@ def test_unknown_categories_go_right_and_lost_nodes_give_no_prediction(spark, ca
         (3, "m", 1, 2.0, 1, None, None, None, None, None, 30.0, 4, None),
         (4, "m", 1, 2.0, 2, None, None, None, None, None, 40.0, 2, None),
     ]
-    model = TreeModels.from_table(spark.createDataFrame(nodes, NODE_SCHEMA))
+    table = spark.createDataFrame(nodes, NODE_SCHEMA)
     rows = [(1, "A", 0.5), (2, "new", 0.5), (3, "A", 0.6)]
     claims = spark.createDataFrame(rows, "id bigint, cat1 string, cont1 double")
-    assert_same_rows(model.score(claims, ["id"]), [(1, 80.0), (2, 60.0), (3, None)])
+    for model in (TreeModels.from_table(table), LargeTreeModel(table)):
+        assert_same_rows(model.score(claims, ["id"]), [(1, 80.0), (2, 60.0), (3, None)])
     assert "damaged" in caplog.text
 
 
+def test_a_model_too_large_to_broadcast_predicts_the_same(spark, awkward_dir, monkeypatch):
+    nodes = read_table(spark, awkward_dir, "saved_trees").where("model_name = 'gbt'")
+    claims = read_table(spark, awkward_dir, "test_claims")
+    expected = scoring.load_model(nodes).score_or_record(claims, ["id"])
+    monkeypatch.setattr(scoring, "MAX_NODES", 10)
+    large = scoring.load_model(nodes)
+    assert isinstance(large, LargeTreeModel)
+    assert_same_rows(large.score_or_record(claims, ["id"]), expected)
+
+
 def test_shared_fits_score_as_separate_ones_would(narrow_claims, narrow_space):
     tuned = tune(narrow_claims, narrow_space, SMALL_SEARCH)
     assert len(tuned.board.scores) == 8
