@@ -23,10 +23,12 @@ from claimcast.functions import sql
 from claimcast.functions.draws import SEED
 from claimcast.models.export import EXPORT_SCHEMA, node_table
 from claimcast.models.features import FeatureSpace
-from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies
+from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies, total_copies
 from claimcast.sources.folders import materialize
 from claimcast.sources.tables import small_table
 
+# With fewer rows a bootstrap may draw none at all, and such a tree predicts zero.
+_MIN_BOOTSTRAP_ROWS = 20
 # Shipping one partition's histograms costs about as much as adding this many rows to them.
 _ROWS_PER_HISTOGRAM = 2_500
 _MAX_CONCURRENT_FITS = 15
@@ -200,8 +202,10 @@ class TrainingSet:
         """Fit a model to all the rows."""
         if not self.n_rows:
             return Ensemble(self.space, settings, [])
-        rows = self.described(settings.max_bins)
-        fits = [partial(estimator.fit, rows) for estimator in settings.estimators()]
+        rows, estimators = self.described(settings.max_bins), settings.estimators()
+        if isinstance(settings, Forest) and self.n_rows < _MIN_BOOTSTRAP_ROWS:
+            estimators = [estimator.setBootstrap(False) for estimator in estimators]
+        fits = [partial(estimator.fit, rows) for estimator in estimators]
         return Ensemble(self.space, settings, self._run(fits, self._room_for_fits()))
 
     def side_by_side(
@@ -263,10 +267,17 @@ class EncodedClaims:
     n_rows: int
 
     @classmethod
-    def of(cls, claims: DataFrame, space: FeatureSpace) -> "EncodedClaims":
-        """Encode complete labelled claims."""
-        counted = materialize(count_copies(space.assemble(claims, keep=["id", "loss"])))
-        return cls(space, counted, counted.agg(F.zeroifnull(F.sum("copies"))).first()[0])
+    def of(
+        cls, claims: DataFrame, space: FeatureSpace, keep: Sequence[str] = ()
+    ) -> "EncodedClaims":
+        """Encode complete labelled claims. ``where`` can go by the ``keep`` columns."""
+        counted = materialize(count_copies(space.assemble(claims, keep=["id", "loss", *keep])))
+        return cls(space, counted, total_copies(counted))
+
+    def where(self, condition: Column) -> "EncodedClaims":
+        """The claims that meet the condition."""
+        counted = self.counted.where(condition)
+        return EncodedClaims(self.space, counted, total_copies(counted))
 
     def training_set(self, n_fits: int = 1) -> TrainingSet:
         """Lay the rows out for ``n_fits`` fits by Spark ML.

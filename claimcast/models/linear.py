@@ -4,6 +4,7 @@ The objective is that of Spark ML's ``LinearRegression`` with standardisation. S
 data again for every fit; moments are gathered once and shared by all the fits of a job.
 """
 
+import logging
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from claimcast.operators.reshape import project, with_costly_column
 from claimcast.schema import is_categorical
 from claimcast.sources.tables import collect_bounded, small_table
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 MODEL_SCHEMA = "position int, term string, weight double, labels array<string>"
 # Moments grow with the square of the number of terms.
@@ -57,21 +60,37 @@ class ElasticNet:
         return float(moments.mean[-1] - moments.mean[:-1] @ weights), weights
 
     def _minimise(self, between: np.ndarray, with_loss: np.ndarray, strength: float) -> np.ndarray:
-        """Solve the ridge part directly, then add the L1 part by restarted FISTA steps."""
+        """The standardised weights, by the feature-sign search of Lee, Battle, Raina and Ng.
+
+        Once the weights' signs are fixed the problem is a linear system. Each step either lets go
+        of a weight that would change its sign, or takes in the feature that is missed most.
+        """
         l1, l2 = strength * self.elastic_net_param, strength * (1 - self.elastic_net_param)
-        hessian = between + l2 * np.eye(len(between))
-        curvature, axes = np.linalg.eigh(hessian)
-        # Collinear features leave flat directions, along which the weights stay at zero.
-        curved = curvature > curvature[-1] * 1e-13
-        best = axes[:, curved] @ (axes[:, curved].T @ with_loss / curvature[curved])
-        step, ahead, run = 1 / curvature[-1], best, 0
-        for _ in range(self.max_iter if l1 else 0):
-            moved = ahead - step * (hessian @ ahead - with_loss)
-            previous, best = best, moved - np.clip(moved, -step * l1, step * l1)
-            if np.abs(best - ahead).max() <= step * self.tol:
-                break
-            run = 0 if (ahead - best) @ (best - previous) > 0 else run + 1
-            ahead = best + run / (run + 3) * (best - previous)
+        # The floor keeps the system solvable when features are collinear.
+        hessian = between + max(l2, 1e-12) * np.eye(len(between))
+        ridge = np.linalg.solve(hessian, with_loss)
+        if not l1:
+            return ridge
+        best = ridge - np.clip(ridge, -l1, l1)
+        signs = np.sign(best)
+        for _ in range(self.max_iter):
+            used, target = np.flatnonzero(signs), np.zeros_like(best)
+            shrunk = with_loss[used] - l1 * signs[used]
+            target[used] = np.linalg.solve(hessian[np.ix_(used, used)], shrunk)
+            turning = np.flatnonzero(target * signs < 0)
+            if len(turning):
+                reach = best[turning] / (best - target)[turning]
+                best += reach.min() * (target - best)
+                first = turning[reach.argmin()]
+                best[first] = signs[first] = 0
+                continue
+            best = target
+            pull = np.where(signs == 0, with_loss - hessian @ best, 0)
+            missed = np.abs(pull).argmax()
+            if abs(pull[missed]) <= l1 * (1 + self.tol) + 1e-14:
+                return best
+            signs[missed] = np.sign(pull[missed])
+        log.warning("%s did not converge", self)
         return best
 
 

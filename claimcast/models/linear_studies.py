@@ -40,7 +40,7 @@ def lasso_path(
     moments = training_moments(train, space, F.lit("train")).total("train")
     rows = []
     for strength in strengths:
-        penalty = ElasticNet(strength, elastic_net_param=1.0, max_iter=100_000, tol=1e-9)
+        penalty = ElasticNet(strength, elastic_net_param=1.0)
         rows += [(strength, *term) for term in LinearModel.fit(space, moments, penalty).terms()]
     return small_table(train.sparkSession, rows, "strength int, term string, weight double")
 

@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,16 +73,31 @@ def _bin_features(
 
     A continuous value's code is the number of its feature's edges that it exceeds.
     """
-    categorical = space.select(list(space.labels))
+    categorical = space.select([name for name in space.names if name in space.labels])
     continuous = [name for name in space.names if name not in space.labels]
-    coded = materialize(on_all_cores(categorical.assemble(claims, keep=["loss", *continuous])))
+    assembled = categorical.assemble(claims, keep=["loss", *continuous])
+    compact = assembled.withColumn("features", F.col("features").cast("array<int>"))
+    coded = materialize(on_all_cores(compact))
     edges = dict(exact_bin_edges(coded, continuous, bins).collect()) if continuous else {}
-    codes = {name: f"int(features[{slot}])" for slot, name in enumerate(categorical.names)}
-    for name in continuous:
-        exceeded = [f"int({sql.name(name)} > {sql.number(edge)})" for edge in edges.get(name, [])]
-        codes[name] = sql.sum_of(exceeded)
-    in_order = sql.in_short_methods(sql.array(codes[name] for name in space.names))
-    return materialize(coded.selectExpr("loss", f"{in_order} AS codes")), edges
+    runs = []
+    for is_categorical, run in groupby(space.names, lambda name: name in space.labels):
+        names = list(run)
+        if is_categorical:
+            runs.append(f"slice(features, {categorical.names.index(names[0]) + 1}, {len(names)})")
+        else:
+            runs.append(sql.array(_bin_number(name, edges.get(name, [])) for name in names))
+    codes = sql.in_short_methods(f"concat({', '.join(runs)})")
+    return materialize(coded.selectExpr("loss", f"{codes} AS codes")), edges
+
+
+def _bin_number(column: str, edges: Sequence[float], first: int = 0) -> str:
+    """SQL for a binary search of the sorted edges."""
+    if not edges:
+        return str(first)
+    middle = len(edges) // 2
+    below = _bin_number(column, edges[:middle], first)
+    above = _bin_number(column, edges[middle + 1 :], first + middle + 1)
+    return f"IF({sql.name(column)} <= {sql.number(edges[middle])}, {below}, {above})"
 
 
 def _node_of_row(splits: Mapping[int, _Split], node: int = 1) -> Column:

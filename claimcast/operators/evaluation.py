@@ -11,7 +11,7 @@ from claimcast.functions.draws import SEED
 from claimcast.functions.missing import is_finite
 from claimcast.operators.ordering import sliced_running_totals
 from claimcast.operators.profiling import SKETCH_ACCURACY
-from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies
+from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies, total_copies
 from claimcast.sources.folders import materialize
 
 # The chance of at most 0, 1, 2, ... under a Poisson law with mean 1, up to double precision.
@@ -97,7 +97,7 @@ def bootstrap_intervals(
     independent between copies and the same under any partitioning.
     """
     counted = materialize(count_copies(scored.select(_abs_error().alias("error"))))
-    n_rows = counted.agg(F.zeroifnull(F.sum("copies"))).first()[0]
+    n_rows = total_copies(counted)
     cores = scored.sparkSession.sparkContext.defaultParallelism
     errors = deal_copies(counted, max(cores, math.ceil(n_rows / ROWS_PER_TASK)))
 

@@ -11,17 +11,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from claimcast.operators.skew import merge_lane
 from claimcast.sources.tables import collect_bounded
 
 MOMENT_FIELDS = "n_rows bigint, mean array<double>, scatter array<double>"
 
 # A task passes its partial results on whenever it holds this many numbers.
 _NUMBERS_HELD = 4_000_000
-# A group's partial results are first merged in this many lanes, so no task receives them all.
-_LANES = 512
 _MAX_COLLECTED_GROUPS = 2**16
 
 
@@ -85,7 +83,7 @@ def grouped_moments(rows: DataFrame, group: Column, values: Column) -> DataFrame
     merge = partial(_add_up, read_moments, to_arrow_type(group_type))
     return (
         narrow.mapInArrow(summarise, schema)
-        .withColumn("lane", F.spark_partition_id() % _LANES)
+        .withColumn("lane", merge_lane())
         .repartition("group", "lane")
         .mapInArrow(merge, schema)
         .repartition("group")

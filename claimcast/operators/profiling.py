@@ -21,6 +21,7 @@ from claimcast.operators.reshape import (
     stack,
     with_column_names,
 )
+from claimcast.operators.skew import merge_lane
 from claimcast.sources.tables import small_table
 
 # Sketched quantiles are within 1/2000 of the rows of their true rank.
@@ -150,15 +151,24 @@ def _with_percentiles(
 
 def _sketch_columns(claims: DataFrame) -> DataFrame:
     floats = float_columns(claims)
-    hashes, profiles = [], []
+    hashes, sketches, profiles = [], [], []
     for slot, column in enumerate(claims.columns):
         value = f"nanvl({sql.name(column)}, NULL)" if column in floats else sql.name(column)
         # The sketch takes no doubles and passes over empty text, so it is given hashes.
         hashes.append(f"IF({value} IS NULL, NULL, xxhash64({value}))")
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(hashes[{slot}], {_HLL_PRECISION}))"
+        sketches.append(
+            f"struct(count(hashes[{slot}]) AS n,"
+            f" hll_sketch_agg(hashes[{slot}], {_HLL_PRECISION}) AS sketch)"
+        )
         profiles.append(
-            f"struct({sql.text(column)} AS column_name, count(hashes[{slot}]) AS n_present,"
-            f" {estimate} AS approx_values)"
+            f"struct({sql.text(column)} AS column_name,"
+            f" coalesce(sum(parts[{slot}].n), 0) AS n_present,"
+            f" hll_sketch_estimate(hll_union_agg(parts[{slot}].sketch)) AS approx_values)"
         )
-    hashed = claims.selectExpr(f"{sql.array(hashes)} AS hashes")
-    return hashed.selectExpr(f"{sql.array(profiles)} AS profiles").select(F.inline("profiles"))
+    return (
+        claims.selectExpr(f"{sql.array(hashes)} AS hashes")
+        .groupBy(merge_lane())
+        .agg(F.expr(sql.array(sketches)).alias("parts"))
+        .selectExpr(f"{sql.array(profiles)} AS profiles")
+        .select(F.inline("profiles"))
+    )

@@ -1,12 +1,13 @@
 """Joins and layouts that stay even when one key, or one row's copies, fill much of a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Only the heaviest keys are split. Any other holds under 1/100,000 of the rows and joins plainly.
 _MAX_SPLIT_KEYS = 100_000
+_MERGE_LANES = 512
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -20,6 +21,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def merge_lane() -> Column:
+    """A key to merge bulky partial results by first, so that no task receives them all."""
+    return F.spark_partition_id() % _MERGE_LANES
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input of fewer files than cores, before work that reads it many times."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -54,6 +60,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def total_copies(counted: DataFrame) -> int:
+    """The number of rows that ``count_copies`` was given."""
+    return counted.agg(F.zeroifnull(F.sum("copies"))).first()[0]
+
+
 def deal_copies(counted: DataFrame, partitions: int) -> DataFrame:
     """Undo ``count_copies`` into even partitions, numbering each row's copies in ``copy_no``.
 

@@ -86,6 +86,22 @@ def test_constant_and_collinear_features():
     assert residual_rmse(summary, intercept, weights) == pytest.approx(0, abs=1e-6)
 
 
+@pytest.mark.parametrize("n_rows", [5, 30, 200])
+@pytest.mark.parametrize("strength, l1_share", [(0.001, 0.001), (0.001, 1), (30, 0.5), (1e6, 1)])
+def test_solution_is_optimal_even_with_more_features_than_rows(n_rows, strength, l1_share):
+    random = np.random.default_rng(n_rows)
+    x = random.normal(size=(n_rows, 40))
+    x[:, 1], x[:, 2] = x[:, 0], x[:, 3] + x[:, 4]
+    y = 1000 * (x[:, 0] - x[:, 2] + random.normal(size=n_rows))
+    intercept, weights = ElasticNet(strength, l1_share).solve(Moments.of(np.column_stack([x, y])))
+
+    b, l1 = weights * x.std(axis=0), strength * l1_share
+    gain = ((x - x.mean(axis=0)) / x.std(axis=0)).T @ (y - intercept - x @ weights) / n_rows
+    gain -= strength * (1 - l1_share) * b / y.std()
+    assert gain[b != 0] == pytest.approx(l1 * np.sign(b[b != 0]), rel=1e-4)
+    assert np.abs(gain).max() <= l1 * (1 + 1e-4)
+
+
 def test_a_constant_loss_needs_no_weights():
     intercept, weights = ElasticNet().solve(Moments.of(np.array([[1, 0.1], [2, 0.1], [4, 0.1]])))
     assert (intercept, list(weights)) == (0.1, [0])

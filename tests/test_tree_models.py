@@ -45,6 +45,20 @@ def test_importances_stay_with_their_names(spark):
     assert_same_rows(model.importance_table(spark), [("b", 0.2, 1), ("a", 0.8, 2)])
 
 
+def test_a_forest_of_one_claim_predicts_its_loss(narrow_claims, narrow_space):
+    claim = narrow_claims.where("id = 5000000000")
+    scored = fit_ensemble(claim, narrow_space, SMALL_FOREST).score(claim, ["loss"]).first()
+    assert scored.prediction == pytest.approx(scored.loss)
+
+
+def test_without_claims_there_is_no_prediction(spark, narrow_claims, narrow_space):
+    tuned = tune(narrow_claims.limit(0), narrow_space, SMALL_SEARCH)
+    assert (tuned.n_rows, tuned.board.scores, tuned.board.best_rmse) == (0, (), None)
+    assert tuned.model.score(narrow_claims, []).dropna().isEmpty()
+    assert tuned.model.to_table(spark).isEmpty()
+    assert {share for _, share in tuned.model.importances()} == {0}
+
+
 def test_more_categories_than_bins_are_refused_by_name(narrow_claims, narrow_space):
     with pytest.raises(ValueError, match="cat2 has 5 categories"):
         fit_ensemble(narrow_claims, narrow_space, Boosting(max_bins=4))
