@@ -88,4 +88,4 @@ def require_same_features(
     if ours.get("loss") != "double":
         faults.append(f"loss must be double, but is {ours.get('loss', 'absent')}")
     if faults:
-        raise ValueError("The labelled claims and the claims to score differ: " + "; ".join(faults))
+        raise ValueError("No model can serve both of these inputs: " + "; ".join(faults))

@@ -63,7 +63,8 @@ def elastic_net(x: np.ndarray, y: np.ndarray, strength=0.001, l1_share=0.001) ->
     varies = np.ptp(x, axis=0) > 0
     scale = np.where(varies, x.std(axis=0), 1)
     z = np.asfortranarray((x - x.mean(axis=0)) / scale)
-    b, residual = np.zeros(z.shape[1]), y - y.mean()
+    b = np.linalg.lstsq(z, y - y.mean())[0] * varies
+    residual = y - y.mean() - z @ b
     for _ in range(5000):
         before = b.copy()
         for j in np.flatnonzero(varies):
