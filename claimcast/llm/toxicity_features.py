@@ -76,10 +76,14 @@ class Lexicon:
 
 
 def plain_words(strings: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words in lower case with look-alikes undone, and how many there were in each text."""
+    """The words in lower case with look-alikes undone, and how many there were in each text.
+
+    One or two look-alikes count if a letter follows them, which leaves numbers and prices alone.
+    """
     texts = Ragged.from_strings(pc.utf8_lower(strings))
-    before_letter = texts.holding(belongs(texts.values, LETTERS)).shifted(-1)
-    disguised = belongs(texts.values, _IS_LOOK_ALIKE) & before_letter
+    look_alike = belongs(texts.values, _IS_LOOK_ALIKE)
+    disguised = look_alike & texts.holding(belongs(texts.values, LETTERS)).shifted(-1)
+    disguised |= look_alike & texts.holding(disguised).shifted(-1)
     plain = texts.values.copy()
     plain[disguised] = translate(plain[disguised], _UNMASK)
     return Words.split(texts.holding(plain), LETTERS), texts.count(disguised)
