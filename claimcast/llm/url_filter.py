@@ -76,13 +76,14 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, the first. Without one, a URL is
     blocked if its ``block_score`` is above 0.5. That is its probability under multinomial naive
     Bayes, fitted to all distinct addresses, of which those with one of the ``blocked_words`` in the
-    host count as blocked. ``word_counts`` is the unigram model that splits the names.
+    host count as blocked. A word counts once per host or path, so that no endless URL can sway the
+    fit. ``word_counts`` is the unigram model that splits the names.
 
     A null URL, or one without ``://``, has an empty host and path. An address without words scores
     0. Every row is returned, and repeated ones count once in the fit. An empty table gives no rows.
     """
     addresses = pages.select(address().alias("address")).distinct()
-    tokens = materialize(_tokens(addresses, word_counts, blocked_words))
+    tokens = _tokens(addresses, word_counts, blocked_words)
     found = unused_name()
     scores = _score(tokens, blocked_words, smoothing).select(F.struct("*").alias(found))
     joined = pages.join(
@@ -121,10 +122,17 @@ def _tokens(addresses: DataFrame, word_counts: DataFrame, listed: Sequence[str])
 def _score(tokens: DataFrame, blocked_words: Sequence[str], smoothing: float) -> DataFrame:
     """Each ``address`` with its ``host_words`` and ``block_score``."""
     in_host = F.col("part") == "host"
-    is_listed = in_host & F.col("word").isin(*blocked_words)
+    host_words = F.sort_array(F.collect_list(F.when(in_host, F.struct("place", "word"))))["word"]
     labels = materialize(
-        tokens.groupBy("address").agg(F.max(is_listed).alias("blocked"), F.count("*").alias("size"))
+        tokens.groupBy("address")
+        .agg(
+            host_words.alias("host_words"),
+            F.max(in_host & F.col("word").isin(*blocked_words)).alias("blocked"),
+            F.collect_set(F.concat_ws(" ", "part", "word")).alias("terms"),
+        )
+        .withColumn("size", F.size("terms"))
     )
+    terms = labels.select("address", "host_words", "blocked", F.explode("terms").alias("term"))
     blocked = F.col("blocked")
     prior_odds, blocked_share = labels.agg(
         (F.count_if(blocked) + 1) / (F.count_if(~blocked) + 1),
@@ -135,13 +143,7 @@ def _score(tokens: DataFrame, blocked_words: Sequence[str], smoothing: float) ->
     odds = (F.count_if(blocked) / blocked_share + smoothing) / (
         F.count_if(~blocked) / (1 - blocked_share) + smoothing
     )
-    evidence = materialize(
-        tokens.join(labels, "address").groupBy("part", "word").agg(F.log(odds).alias("evidence"))
-    )
-    host_words = F.sort_array(F.collect_list(F.when(in_host, F.struct("place", "word"))))["word"]
+    evidence = materialize(terms.groupBy("term").agg(F.log(odds).alias("evidence")))
     score = 1 / (1 + F.exp(-F.sum("evidence")) / prior_odds)
-    return (
-        tokens.join(broadcast_if_small(evidence), ["part", "word"])
-        .groupBy("address")
-        .agg(host_words.alias("host_words"), score.alias("block_score"))
-    )
+    weighed = terms.join(broadcast_if_small(evidence), "term")
+    return weighed.groupBy("address", "host_words").agg(score.alias("block_score"))
