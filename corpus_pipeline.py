@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is kept as Parquet in the shared folder."""
+    """Apply the stages to ``documents``. Each result is kept as Parquet in the shared folder."""
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
