@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Only the heaviest keys are split. Any other holds under 1/100,000 of the rows and joins plainly.
 _MAX_SPLIT_KEYS = 100_000
@@ -11,7 +12,12 @@ _MERGE_LANES = 512
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the table is small enough to send to every executor."""
+    """Measure whether the table is small enough to send to every executor.
+
+    Reading stops at the first row beyond ``MAX_BROADCAST_ROWS``; only a shorter table is weighed.
+    """
+    if not table.select().offset(MAX_BROADCAST_ROWS).isEmpty():
+        return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
