@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview labelled claims and summarise their loss."""
-    explore(spark, args.labelled).show()
+    explore(spark, args.labelled, multi_line=args.multi_line).show()
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,10 +57,11 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
         args.labelled,
         args.unlabelled,
         args.output,
-        _SEARCHES[args.model],
+        replace(_SEARCHES[args.model], partitions=args.partitions),
         _preparation(args),
         single_file=not args.many_files,
         model_dir=args.model_dir,
+        workflow_dir=args.workflow_dir,
         journal_dir=args.journal_dir,
     ).report
     report.show(report.count(), truncate=False)
@@ -68,7 +70,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score claims with the model in service."""
     score_claims(
-        read_claims(spark, args.claims),
+        read_claims(spark, args.claims, args.multi_line),
         load_model(ModelRegistry(spark, args.model_dir).load()),
         args.output,
         single_file=args.single_file,
@@ -79,7 +81,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the delivered CSV files that a store does not hold yet."""
     store = ClaimStore(spark, args.store)
-    store.load(read_lines(spark, args.deliveries, skip=store.manifest()))
+    while store.load(read_lines(spark, args.deliveries, skip=store.manifest())):
+        pass
     store.manifest().groupBy().sum().show()
 
 
@@ -91,11 +94,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _preparation(args: argparse.Namespace) -> Preparation:
-    return Preparation(args.train_fraction, args.test_fraction, seed=args.seed)
+    fractions = args.train_fraction, args.test_fraction
+    return Preparation(*fractions, seed=args.seed, multi_line=args.multi_line)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("claimcast", description="Predict the cost of claims.")
+    parser.add_argument(
+        "--multi-line", action="store_true", help="allow line breaks in quoted CSV fields"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run) -> argparse.ArgumentParser:
@@ -111,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("model", choices=_SEARCHES)
     _add_inputs(train)
     train.add_argument("--model-dir", help="put the winner in service in this folder")
+    train.add_argument("--workflow-dir", help="also save it there as a stock Spark ML workflow")
+    train.add_argument("--partitions", type=int, help="that trees learn from; by default, by size")
     train.add_argument("--journal-dir", help="keep finished fits here, to resume after a stop")
     train.add_argument("--many-files", action="store_true", help="write predictions in parallel")
 

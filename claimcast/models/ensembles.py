@@ -1,41 +1,45 @@
-"""Boosted trees and random forests, fitted by Spark ML on claims that are encoded only once."""
+"""Boosted trees and random forests, fitted by Spark ML on claims that are encoded only once.
+
+Spark ML grows trees in the application's own memory. Models are therefore fitted in parts, of which
+only as many run at once as that memory holds. A finished part is written out and let go, and
+predictions and importances come from the stored nodes.
+"""
 
 import math
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from typing import ClassVar, TypeVar
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.functions.draws import SEED
-from claimcast.models.export import EXPORT_SCHEMA, node_table
+from claimcast.models.export import EXPORT_SCHEMA, node_table, saved_nodes, tree_weight
 from claimcast.models.features import FeatureSpace
-from claimcast.operators.skew import ROWS_PER_TASK, count_copies, deal_copies, total_copies
+from claimcast.models.heap import HeapBudget
+from claimcast.models.trees import TreeModels, split_gains
+from claimcast.operators.reshape import stack
+from claimcast.operators.skew import count_copies, deal_copies
 from claimcast.sources.folders import materialize
 from claimcast.sources.tables import small_table
 
-# With fewer rows a bootstrap may draw none at all, and such a tree predicts zero.
-_MIN_BOOTSTRAP_ROWS = 20
-# Shipping one partition's histograms costs about as much as adding this many rows to them.
-_ROWS_PER_HISTOGRAM = 2_500
+# Unless a number of partitions is given, each holds about this many bytes of features.
+PARTITION_BYTES = 32 * 2**20
+
 _MAX_CONCURRENT_FITS = 15
-# A running fit keeps its growing trees in the application's own JVM. These are in bytes.
-_HEAP_RESERVE = 2**29
-_HEAP_PER_FIT = 2**26
-_HEAP_PER_NODE = 1500
+_REPORTED_PARAMS = (
+    "maxIter stepSize lossType maxDepth maxBins bootstrap subsamplingRate featureSubsetStrategy"
+    " impurity minInstancesPerNode minInfoGain seed"
+).split()
 
 Result = TypeVar("Result")
 
@@ -51,19 +55,21 @@ class Boosting:
     step_size: float = 0.1
     seed: int = SEED
 
-    def estimators(self) -> list[GBTRegressor]:
-        """A single Spark ML estimator, because every tree depends on those before it."""
-        return [
-            GBTRegressor(
-                maxIter=self.num_trees,
-                maxDepth=self.max_depth,
-                maxBins=self.max_bins,
-                stepSize=self.step_size,
-                # Every task carries the trees that were grown since the last checkpoint.
-                checkpointInterval=3,
-                seed=self.seed,
-            )
-        ]
+    def parts(self) -> list["Boosting"]:
+        """A single part, because every tree depends on those before it."""
+        return [self]
+
+    def estimator(self) -> GBTRegressor:
+        """Spark ML's estimator with these settings."""
+        return GBTRegressor(
+            maxIter=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            stepSize=self.step_size,
+            # Every task carries the trees that were grown since the last checkpoint.
+            checkpointInterval=3,
+            seed=self.seed,
+        )
 
     def tree_weights(self, size: int) -> list[float]:
         """What each tree counts for in a model of the first ``size`` trees."""
@@ -81,25 +87,31 @@ class Forest:
     trees_per_part: int = 2
     seed: int = SEED
 
-    def estimators(self) -> list[RandomForestRegressor]:
-        """Spark ML estimators for ``trees_per_part`` trees each.
+    def parts(self) -> list["Forest"]:
+        """Independent forests of ``trees_per_part`` trees each, which can grow side by side.
 
-        One thread keeps the books for all of an estimator's nodes, which for deep trees takes
-        longer than the tasks do. The trees are independent, so the parts can grow side by side.
+        Spark ML adds the partition's number to the seed, so their seeds lie far apart.
         """
         return [
-            RandomForestRegressor(
-                numTrees=min(self.trees_per_part, self.num_trees - first_tree),
-                maxDepth=self.max_depth,
-                maxBins=self.max_bins,
-                featureSubsetStrategy="onethird",
-                cacheNodeIds=True,
-                # Spark ML adds the partition's number to the seed, so the seeds lie far apart.
+            replace(
+                self,
+                num_trees=min(self.trees_per_part, self.num_trees - first_tree),
                 seed=self.seed + (first_tree << 32),
             )
             for first_tree in range(0, self.num_trees, self.trees_per_part)
         ]
 
+    def estimator(self) -> RandomForestRegressor:
+        """Spark ML's estimator with these settings."""
+        return RandomForestRegressor(
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            featureSubsetStrategy="onethird",
+            cacheNodeIds=True,
+            seed=self.seed,
+        )
+
     def tree_weights(self, size: int) -> list[float]:
         """What each tree counts for in a model of the first ``size`` trees."""
         return [1 / size] * size
@@ -108,68 +120,79 @@ class Forest:
 TreeSettings = Boosting | Forest
 
 
+@dataclass(frozen=True)
+class FittedPart:
+    """The saved ``nodes`` of a Spark ML model, which of its trees to use, and its ``params``."""
+
+    nodes: DataFrame
+    tree_ids: Sequence[int]
+    params: Mapping[str, object]
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: Model) -> "FittedPart":
+        """Save the model. A tree whose bootstrap drew no row at all is not used."""
+        nodes, tree_ids = saved_nodes(spark, model), range(model.getNumTrees)
+        if any(tree.numNodes == 1 for tree in model.trees):
+            roots = nodes.where("id = 0 AND rawCount > 0").collect()
+            tree_ids = sorted(root.treeID for root in roots)
+        params = {
+            re.sub("(?=[A-Z])", "_", name).lower(): model.getOrDefault(name)
+            for name in _REPORTED_PARAMS
+            if model.hasParam(name)
+        }
+        # Boosting has no such parameter: it never draws with replacement.
+        return cls(nodes, tree_ids, {"bootstrap": False} | params)
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """A fitted tree model, in ``parts``. There are none if there were no rows to learn from."""
+    """A fitted model as stored ``nodes``, and the ``params`` that Spark ML really used for it.
+
+    It has no trees if there were no rows to learn from.
+    """
 
     space: FeatureSpace
     settings: TreeSettings
-    parts: Sequence[GBTRegressionModel | RandomForestRegressionModel]
+    nodes: DataFrame
+    num_trees: int = 0
+    params: Mapping[str, object] = field(default_factory=dict)
 
-    @property
-    def num_trees(self) -> int:
-        """The number of trees that were fitted."""
-        return sum(part.getNumTrees for part in self.parts)
+    @classmethod
+    def of(
+        cls, space: FeatureSpace, settings: TreeSettings, parts: Sequence[FittedPart]
+    ) -> "Ensemble":
+        """The model of the parts' trees, which were fitted on the codes of ``space``."""
+        tables, num_trees = [], 0
+        for part in parts:
+            place = F.array_position(F.lit(list(part.tree_ids)), F.col("treeID")).cast("int")
+            tables.append(part.nodes.where(place > 0).withColumn("tree_no", place + num_trees))
+            num_trees += len(part.tree_ids)
+        nodes = node_table(stack(tables), space, settings.name, settings.tree_weights(num_trees))
+        return cls(space, settings, materialize(nodes), num_trees, parts[0].params)
 
     def score(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and ``prediction``, which is null if an input is unusable."""
-        if not self.parts:
+        """The ``keep`` columns and ``prediction``, which is null if a feature is incomplete."""
+        if not self.num_trees:
             return claims.select(*keep, F.lit(None).cast("double").alias("prediction"))
-        width = len(self.space.names)
-        rows = self.space.assemble(claims, keep).withColumn(
-            "usable", F.size(F.array_compact("features")) == width
-        )
-        numbers = F.when(F.col("usable"), F.col("features")).otherwise(F.lit([0.0] * width))
-        vectors = rows.withColumn("features", array_to_vector(numbers))
-        scored, (prediction,) = self.predict_by_size(vectors, [self.num_trees])
-        return scored.select(*keep, F.when(F.col("usable"), prediction).alias("prediction"))
+        return self._scorer.score(claims, keep)
 
-    def predict_by_size(
-        self, vectors: DataFrame, sizes: Sequence[int]
-    ) -> tuple[DataFrame, list[Column]]:
-        """The prediction of the first few trees for each of ``sizes``, and a table to take it of.
-
-        A part predicts as a whole, unless a size ends inside it; then its trees do one by one.
-        """
-        own_weights, start = {}, 0
-        for part in self.parts:
-            end = start + part.getNumTrees
-            if any(start < size < end for size in sizes):
-                models = [(tree, 1.0) for tree in part.trees]
-            else:
-                models = [(part, self.settings.tree_weights(end - start)[0])]
-            for first, (model, own_weight) in enumerate(models, start):
-                vectors = model.transform(vectors).withColumnRenamed("prediction", f"from_{first}")
-                own_weights[first] = own_weight
-            start = end
-        predictions = []
-        for size in sizes:
-            weights = self.settings.tree_weights(size)
-            terms = [
-                f"{sql.number(weights[first] / own_weight)} * from_{first}"
-                for first, own_weight in own_weights.items()
-                if first < size
-            ]
-            predictions.append(F.expr(sql.sum_of(terms)))
-        return vectors, predictions
+    def description(self) -> dict[str, object]:
+        """What the fitted model is: its parameters, including the defaults, and its size."""
+        depth, n_nodes = self.nodes.agg(F.max("node_depth"), F.count("*")).first()
+        size = {"num_trees": self.num_trees, "depth_reached": depth, "n_nodes": n_nodes}
+        return {**self.params, **size}
 
     def importances(self) -> list[tuple[str, float]]:
-        """Each feature with its share of the squared error removed, ascending, ties by name."""
-        shares = np.zeros(len(self.space.names))
-        for part in self.parts:
-            trees_that_split = sum(tree.numNodes > 1 for tree in part.trees)
-            shares += trees_that_split * part.featureImportances.toArray()
-        shares /= shares.sum() or 1
+        """Each feature with its share of the squared error removed, ascending, ties by name.
+
+        In a forest, every tree that splits has the same say.
+        """
+        removed = np.zeros((self.num_trees, len(self.space.names)))
+        for tree_no, feature, amount in split_gains(self.nodes, by="tree_no").collect():
+            removed[tree_no - 1, self.space.names.index(feature)] = amount
+        if isinstance(self.settings, Forest):
+            removed /= np.maximum(removed.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        shares = removed.sum(axis=0) / (removed.sum() or 1)
         return [(name, share) for share, name in sorted(zip(shares.tolist(), self.space.names))]
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
@@ -179,10 +202,14 @@ class Ensemble:
 
     def to_table(self, spark: SparkSession, num_trees: int | None = None) -> DataFrame:
         """The model, or its first ``num_trees``, as a table of nodes that ``TreeModels`` scores."""
-        if not self.parts:
-            return small_table(spark, [], EXPORT_SCHEMA)
-        weights = self.settings.tree_weights(num_trees or self.num_trees)
-        return node_table(spark, self.parts, self.space, self.settings.name, weights)
+        if not num_trees:
+            return self.nodes
+        weight = F.expr(tree_weight(self.settings.tree_weights(num_trees)))
+        return self.nodes.where(F.col("tree_no") <= num_trees).withColumn("tree_weight", weight)
+
+    @cached_property
+    def _scorer(self) -> TreeModels:
+        return TreeModels.from_table(self.nodes, self.space)
 
 
 @dataclass(frozen=True)
@@ -193,113 +220,143 @@ class TrainingSet:
     vectors: DataFrame
     n_rows: int
     partitions: int
+    heap: HeapBudget
 
-    def subset(self, condition: Column, n_rows: int) -> "TrainingSet":
-        """The ``n_rows`` rows that meet the condition."""
-        return replace(self, vectors=self.vectors.where(condition), n_rows=n_rows)
-
-    def fit(self, settings: TreeSettings) -> Ensemble:
-        """Fit a model to all the rows."""
-        if not self.n_rows:
-            return Ensemble(self.space, settings, [])
-        rows, estimators = self.described(settings.max_bins), settings.estimators()
-        if isinstance(settings, Forest) and self.n_rows < _MIN_BOOTSTRAP_ROWS:
-            estimators = [estimator.setBootstrap(False) for estimator in estimators]
-        fits = [partial(estimator.fit, rows) for estimator in estimators]
-        return Ensemble(self.space, settings, self._run(fits, self._room_for_fits()))
-
-    def side_by_side(
-        self, fits: Sequence[Callable[[], Result]], settings: Sequence[TreeSettings]
-    ) -> list[Result]:
-        """Run functions that each fit one of ``settings`` to these rows, and return their results.
-
-        A fit is hundreds of short stages, so as many run at once as will fill the cores and fit
-        in memory. On a large input that is one.
+    @classmethod
+    def of(
+        cls,
+        claims: DataFrame,
+        space: FeatureSpace,
+        keep: Sequence[str] = (),
+        partitions: int | None = None,
+    ) -> "TrainingSet":
+        """Encode complete labelled claims, and shuffle and store them once.
+
+        Bootstraps and bin boundaries are drawn by position, so each row's place follows from its
+        hash, and a fit is the same for any input order and on any cluster. Only an id with more
+        than half a partition's rows has its copies counted and dealt out.
         """
-        wanted = self._room_for_fits() // min(len(s.estimators()) for s in settings)
-        nodes = max(2 * s.num_trees * min(2**s.max_depth, self.n_rows) for s in settings)
-        heap = self.vectors.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        affordable = (heap - _HEAP_RESERVE) // (_HEAP_PER_FIT + nodes * _HEAP_PER_NODE)
-        return self._run(fits, min(wanted, affordable))
-
-    def described(self, max_bins: int) -> DataFrame:
-        """The vectors with the metadata that makes Spark ML split categories as unordered sets."""
-        nominal = []
-        for slot, name in enumerate(self.space.names):
-            n_values = len(self.space.labels.get(name, ()))
-            if n_values > max_bins:
-                raise ValueError(f"{name} has {n_values} categories, too many for {max_bins} bins")
-            # Spark ML refuses a set of more categories than there are rows; codes stand in then.
-            if 1 < n_values <= self.n_rows:
-                nominal.append({"idx": slot, "num_vals": n_values})
-        description = {"attrs": {"nominal": nominal}} if nominal else {}
-        description["num_attrs"] = len(self.space.names)
-        return self.vectors.withMetadata("features", {"ml_attr": description})
+        n_rows, most = claims.groupBy("id").count().agg(F.sum("count"), F.max("count")).first()
+        n_rows = n_rows or 0
+        partitions = partitions or n_rows * 8 * len(space.names) // PARTITION_BYTES + 1
+        rows = space.assemble(claims, keep=["id", "loss", *keep])
+        counted, limit = rows.withColumn("copies", F.lit(1)), max(n_rows / partitions / 2, 1)
+        if (most or 0) > limit:
+            # There are fewer than two such ids per partition.
+            heavy = F.broadcast(claims.groupBy("id").count().where(F.col("count") > limit))
+            copies = count_copies(rows.join(heavy, "id", "left_semi"))
+            counted = counted.join(heavy, "id", "left_anti").unionByName(copies)
+        vectors = deal_copies(counted, partitions).select(
+            "id", *keep, F.col("loss").alias("label"), array_to_vector("features").alias("features")
+        )
+        heap = HeapBudget.of(claims.sparkSession)
+        return cls(space, materialize(vectors), n_rows, partitions, heap)
 
-    def errors_by_size(self, ensemble: Ensemble, sizes: Sequence[int]) -> list[float | None]:
-        """The RMSE on these rows of the model's first few trees, for each of ``sizes``."""
-        if not ensemble.parts:
-            return [None] * len(sizes)
-        scored, predictions = ensemble.predict_by_size(self.vectors, sizes)
-        errors = (F.sqrt(F.avg((prediction - F.col("label")) ** 2)) for prediction in predictions)
-        return list(scored.agg(*errors).first())
+    def subset(self, condition: Column, n_rows: int | None = None) -> "TrainingSet":
+        """The rows that meet the condition. Telling their number saves counting them."""
+        vectors = self.vectors.where(condition)
+        return replace(self, vectors=vectors, n_rows=vectors.count() if n_rows is None else n_rows)
 
-    def _room_for_fits(self) -> int:
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        return min(math.ceil(2 * cores / self.partitions), _MAX_CONCURRENT_FITS)
+    def fit(
+        self, settings: TreeSettings, validation: "TrainingSet | None" = None, **params
+    ) -> Ensemble:
+        """Fit a model to the rows. Boosting stops by itself if it has ``validation`` rows to watch.
 
-    def _run(self, fits: Sequence[Callable[[], Result]], at_once: int) -> list[Result]:
-        in_this_job_group = inheritable_thread_target(self.vectors.sparkSession)
-        pool = ThreadPoolExecutor(max(at_once, 1))
+        ``params`` are passed on to Spark ML's estimator.
+        """
+        if not self.n_rows:
+            no_nodes = small_table(self.vectors.sparkSession, [], EXPORT_SCHEMA)
+            return Ensemble(self.space, settings, no_nodes)
+        space, vectors = self.space, self.vectors
+        if validation is not None:
+            params["validationIndicatorCol"] = "held_out"
+            held_out = validation.vectors.withColumn("held_out", F.lit(True))
+            vectors = vectors.withColumn("held_out", F.lit(False)).union(held_out)
+        for name, labels in space.labels.items():
+            if len(labels) > settings.max_bins:
+                limit = f"too many for {settings.max_bins} bins"
+                raise ValueError(f"{name} has {len(labels)} categories, {limit}")
+        if any(len(labels) > self.n_rows for labels in space.labels.values()):
+            space, vectors = self._with_present_codes(vectors)
+        grow = partial(self._grow, with_category_metadata(vectors, space), params)
+        grown = self.side_by_side([partial(grow, part) for part in settings.parts()])
+        model = Ensemble.of(space, settings, [part for parts in grown for part in parts])
+        return replace(model, space=self.space)
+
+    def side_by_side(self, fits: Sequence[Callable[[], Result]], parts: int = 1) -> list[Result]:
+        """Run functions that each fit so many ``parts`` to these rows, and return their results.
+
+        A fit is hundreds of short stages, so as many run at once as will fill the cores.
+        """
+        spark = self.vectors.sparkSession
+        room = math.ceil(2 * spark.sparkContext.defaultParallelism / self.partitions)
+        pool = ThreadPoolExecutor(math.ceil(min(room, _MAX_CONCURRENT_FITS) / parts))
         try:
-            running = [pool.submit(in_this_job_group(fit)) for fit in fits]
+            running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
             return [fit.result() for fit in running]
         finally:
             pool.shutdown(cancel_futures=True)
 
-
-@dataclass(frozen=True)
-class EncodedClaims:
-    """``n_rows`` labelled claims, stored as distinct rows of numbers with their ``copies``."""
-
-    space: FeatureSpace
-    counted: DataFrame
-    n_rows: int
-
-    @classmethod
-    def of(
-        cls, claims: DataFrame, space: FeatureSpace, keep: Sequence[str] = ()
-    ) -> "EncodedClaims":
-        """Encode complete labelled claims. ``where`` can go by the ``keep`` columns."""
-        counted = materialize(count_copies(space.assemble(claims, keep=["id", "loss", *keep])))
-        return cls(space, counted, total_copies(counted))
-
-    def where(self, condition: Column) -> "EncodedClaims":
-        """The claims that meet the condition."""
-        counted = self.counted.where(condition)
-        return EncodedClaims(self.space, counted, total_copies(counted))
-
-    def training_set(self, n_fits: int = 1) -> TrainingSet:
-        """Lay the rows out for ``n_fits`` fits by Spark ML.
-
-        Bootstraps and bin boundaries are drawn by position, so the layout follows from the rows
-        alone and a fit is the same for any input order and on any cluster. More partitions share
-        the rows but multiply the histograms; the square root balances the two. The checkpoint
-        keeps the query plan out of the thousands of tasks that a fit launches.
-        """
-        concurrent_fits = min(n_fits, _MAX_CONCURRENT_FITS)
-        balanced = math.isqrt(self.n_rows // (_ROWS_PER_HISTOGRAM * concurrent_fits))
-        partitions = max(balanced, self.n_rows // ROWS_PER_TASK + 1)
-        vectors = deal_copies(self.counted, partitions).select(
-            "id", F.col("loss").alias("label"), array_to_vector("features").alias("features")
+    def errors_by_size(self, ensemble: Ensemble, sizes: Sequence[int]) -> list[float | None]:
+        """The RMSE on these rows of the model's first few trees, for each of ``sizes``."""
+        if not ensemble.num_trees:
+            return [None] * len(sizes)
+        weights = ensemble.settings.tree_weights
+        factors = np.zeros((len(sizes), ensemble.num_trees))
+        for row, size in zip(factors, sizes):
+            row[:size] = np.divide(weights(size), weights(ensemble.num_trees)[:size])
+        inputs = self.vectors.select(
+            "label", F.lit(True).alias("complete"), vector_to_array("features").alias("features")
         )
-        return TrainingSet(self.space, materialize(vectors), self.n_rows, partitions)
-
-    def fit(self, settings: TreeSettings) -> Ensemble:
-        """Fit one model to all the claims."""
-        return self.training_set(n_fits=len(settings.estimators())).fit(settings)
+        errors = (F.expr(f"sqrt(avg(pow(sums[{i}] - label, 2)))") for i in range(len(sizes)))
+        scorer = TreeModels.from_table(ensemble.nodes, self.space)
+        try:
+            return list(scorer.weighted_sums(inputs, factors).agg(*errors).first())
+        finally:
+            scorer.release()
+
+    def _grow(self, rows: DataFrame, params: Mapping, part: TreeSettings) -> list[FittedPart]:
+        """Fit and save a part. A forest's trees that drew no row are drawn with the next seed."""
+        fitted, missing = [], part.num_trees
+        with self.heap.for_trees(part.num_trees, min(2**part.max_depth, self.n_rows)):
+            while missing:
+                seed = part.seed + len(fitted) * self.partitions
+                estimator = replace(part, num_trees=missing, seed=seed).estimator()
+                model = estimator.setParams(**params).fit(rows)
+                fitted.append(FittedPart.of(rows.sparkSession, model))
+                missing = model.getNumTrees - len(fitted[-1].tree_ids)
+        return [saved for saved in fitted if saved.tree_ids]
+
+    def _with_present_codes(self, vectors: DataFrame) -> tuple[FeatureSpace, DataFrame]:
+        """Code only the categories of these few rows, as Spark ML takes no more than it has rows.
+
+        That changes no model, because a category without rows goes right at every split.
+        """
+        columns = np.array([row.features.toArray() for row in self.vectors.collect()]).T
+        labels, numbers = {}, []
+        for slot, name in enumerate(self.space.names):
+            numbers.append(f"features[{slot}]")
+            if name in self.space.labels:
+                codes = np.unique(columns[slot])
+                labels[name] = tuple(self.space.labels[name][int(code)] for code in codes)
+                place = f"array_position({sql.array(map(sql.number, codes))}, features[{slot}])"
+                numbers[-1] = f"double(greatest({place} - 1, 0))"
+        arrays = vectors.withColumn("features", vector_to_array("features"))
+        recoded = arrays.withColumn("features", array_to_vector(F.expr(sql.array(numbers))))
+        return FeatureSpace(self.space.names, labels), recoded
+
+
+def fit_ensemble(
+    claims: DataFrame, space: FeatureSpace, settings: TreeSettings, partitions: int | None = None
+) -> Ensemble:
+    """Fit one tree model to complete labelled claims."""
+    return TrainingSet.of(claims, space, partitions=partitions).fit(settings)
 
 
-def fit_ensemble(claims: DataFrame, space: FeatureSpace, settings: TreeSettings) -> Ensemble:
-    """Fit one tree model to complete labelled claims."""
-    return EncodedClaims.of(claims, space).fit(settings)
+def with_category_metadata(vectors: DataFrame, space: FeatureSpace) -> DataFrame:
+    """The vectors with the metadata that makes Spark ML split categories as unordered sets."""
+    sizes = (len(space.labels.get(name, ())) for name in space.names)
+    nominal = [{"idx": slot, "num_vals": size} for slot, size in enumerate(sizes) if size > 1]
+    description = {"attrs": {"nominal": nominal}} if nominal else {}
+    description["num_attrs"] = len(space.names)
+    return vectors.withMetadata("features", {"ml_attr": description})

@@ -1,85 +1,83 @@
-"""Turning a Spark ML tree model into a table of nodes that names features and categories."""
+"""Turning Spark ML tree models into a table of nodes that names features and categories."""
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from claimcast.functions import sql
 from claimcast.models.features import FeatureSpace
 from claimcast.models.trees import NODE_SCHEMA
-from claimcast.operators.reshape import stack
 from claimcast.sources.folders import scratch_path
 
 # node_no is 1 for a root; the children of node n are 2n on the left and 2n + 1 on the right.
 EXPORT_SCHEMA = f"{NODE_SCHEMA}, node_no bigint"
 # Spark ML grows at most 30 levels, so a tree's node numbers stay below this.
 _IDS_PER_TREE = 2**31
+_SAVED_SCHEMA = (
+    "treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, gain: double,"
+    " leftChild: int, rightChild: int,"
+    " split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
-def node_table(
-    spark: SparkSession,
-    parts: Sequence[GBTRegressionModel | RandomForestRegressionModel],
-    space: FeatureSpace,
-    model_name: str,
-    tree_weights: Sequence[float],
+def saved_nodes(
+    spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel
 ) -> DataFrame:
-    """The nodes of the parts' first ``len(tree_weights)`` trees, in ``EXPORT_SCHEMA``."""
-    features = [(name, space.labels.get(name)) for name in space.names]
-    layout = to_arrow_schema(StructType.fromDDL(EXPORT_SCHEMA))
-
-    def export_tree(tree: pa.Table) -> pa.Table:
-        tree_no = tree["tree_no"][0].as_py()
-        shared = dict(model_name=model_name, tree_no=tree_no, tree_weight=tree_weights[tree_no - 1])
-        rows, numbers = [], {0: 1}
-        # Saved ids run depth first, so a parent always precedes its children.
-        for node in tree.sort_by("id").to_pylist():
-            node_no = numbers.pop(node["id"])
-            row = shared | _describe_node(node, node_no, tree_no * _IDS_PER_TREE)
-            if node["leftChild"] >= 0:
-                numbers |= {node["leftChild"]: 2 * node_no, node["rightChild"]: 2 * node_no + 1}
-                row |= _describe_split(node["split"], *features[node["split"]["featureIndex"]])
-            rows.append(row)
-        return pa.Table.from_pylist(rows, layout)
+    """Save a fitted model, which can then be let go, and return its nodes by ``treeID``."""
+    path = scratch_path(spark, "tree-model")
+    model.save(path)
+    return spark.read.schema(_SAVED_SCHEMA).parquet(f"{path}/data").select("treeID", "nodeData.*")
 
-    nodes = _saved_nodes(spark, parts).where(F.col("tree_no") <= len(tree_weights))
-    return nodes.groupBy("tree_no").applyInArrow(export_tree, EXPORT_SCHEMA)
 
-
-def _saved_nodes(
-    spark: SparkSession, parts: Sequence[GBTRegressionModel | RandomForestRegressionModel]
+def node_table(
+    saved: DataFrame, space: FeatureSpace, model_name: str, tree_weights: Sequence[float]
 ) -> DataFrame:
-    """Python cannot see a fitted model's nodes, but the saved model holds them as a table."""
-    tables, first_tree = [], 1
-    for part in parts:
-        path = scratch_path(spark, "tree-model")
-        part.save(path)
-        saved = spark.read.parquet(f"{path}/data")
-        tables.append(saved.select((F.col("treeID") + first_tree).alias("tree_no"), "nodeData.*"))
-        first_tree += part.getNumTrees
-    return stack(tables)
+    """``saved_nodes`` that have been given their ``tree_no``, in ``EXPORT_SCHEMA``."""
+    names = sql.array(map(sql.text, space.names))
+    labels = sql.array(
+        sql.array(map(sql.text, space.labels[name])) if name in space.labels else "NULL"
+        for name in space.names
+    )
+    numbered = saved.groupBy("tree_no").applyInArrow(
+        _number_nodes, saved.schema.toNullable().add("node_no", "long")
+    )
+    return numbered.selectExpr(
+        "*",
+        f"tree_no * {_IDS_PER_TREE} AS first_id",
+        "split.leftCategoriesOrThreshold AS cut",
+        f"get(CAST({labels} AS array<array<string>>), split.featureIndex) AS labels",
+    ).selectExpr(
+        "first_id + node_no AS node_id",
+        f"{sql.text(model_name)} AS model_name",
+        "tree_no",
+        f"{tree_weight(tree_weights)} AS tree_weight",
+        "length(bin(node_no)) - 1 AS node_depth",
+        f"get({names}, split.featureIndex) AS feature",
+        "IF(labels IS NULL, get(cut, 0), NULL) AS threshold",
+        "IF(labels IS NULL, NULL, sort_array(transform(cut, c -> labels[int(c)]))) AS left_values",
+        "IF(leftChild < 0, NULL, first_id + 2 * node_no) AS left_id",
+        "IF(leftChild < 0, NULL, first_id + 2 * node_no + 1) AS right_id",
+        "prediction AS node_value",
+        "rawCount AS n_rows",
+        "IF(leftChild < 0, NULL, gain) AS gain",
+        "node_no",
+    )
 
 
-def _describe_node(node: dict, node_no: int, first_id: int) -> dict:
-    described = {
-        "node_id": first_id + node_no,
-        "node_no": node_no,
-        "node_depth": node_no.bit_length() - 1,
-        "node_value": node["prediction"],
-        "n_rows": node["rawCount"],
-    }
-    if node["leftChild"] < 0:
-        return described
-    left_id = first_id + 2 * node_no
-    return described | {"left_id": left_id, "right_id": left_id + 1, "gain": node["gain"]}
+def tree_weight(tree_weights: Sequence[float]) -> str:
+    """SQL for the weight of the tree ``tree_no``."""
+    return f"{sql.array(map(sql.number, tree_weights))}[tree_no - 1]"
 
 
-def _describe_split(split: dict, feature: str, labels: Sequence[str] | None) -> dict:
-    values = split["leftCategoriesOrThreshold"]
-    if labels is None:
-        return {"feature": feature, "threshold": values[0]}
-    codes = values if split["numCategories"] > 0 else range(int(values[0]) + 1)
-    return {"feature": feature, "left_values": sorted(labels[int(code)] for code in codes)}
+def _number_nodes(tree: pa.Table) -> pa.Table:
+    """Add ``node_no`` to one tree, a level at a time. Saved ids count its nodes from the root."""
+    tree = tree.sort_by("id")
+    left, right = tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy()
+    numbers, level = np.ones(len(tree), np.int64), np.zeros(1, np.int32)
+    while len(level := level[left[level] >= 0]):
+        numbers[left[level]], numbers[right[level]] = 2 * numbers[level], 2 * numbers[level] + 1
+        level = np.append(left[level], right[level])
+    return tree.append_column("node_no", pa.array(numbers))

@@ -27,11 +27,16 @@ class FeatureSpace:
 
     @classmethod
     def fit(
-        cls, tables: Sequence[DataFrame], names: Sequence[str], max_categories: int | None = None
+        cls,
+        tables: Sequence[DataFrame],
+        names: Sequence[str],
+        max_categories: int | None = None,
+        max_entries: int = MAX_DICTIONARY_ENTRIES,
     ) -> "FeatureSpace":
         """Code every column's values by falling count over the tables, ties by code point.
 
-        Columns with more than ``max_categories`` values are left out.
+        Columns with more than ``max_categories`` values are left out. The dictionaries are
+        collected, so more than ``max_entries`` values in all are an error.
         """
         categorical = [name for name in names if is_categorical(name)]
         labels: dict[str, list[str]] = {name: [] for name in categorical}
@@ -41,7 +46,7 @@ class FeatureSpace:
                 # One value beyond the limit is enough to rule a column out.
                 place = F.row_number().over(Window.partitionBy("column_name").orderBy("category"))
                 counts = counts.withColumn("place", place).where(f"place <= {max_categories + 1}")
-            entries = collect_bounded(counts, MAX_DICTIONARY_ENTRIES, "The features' dictionary")
+            entries = collect_bounded(counts, max_entries, "The features' dictionary")
             for entry in sorted(entries, key=lambda entry: (-entry.n_rows, entry.category)):
                 labels[entry.column_name].append(entry.category)
         space = cls(tuple(names), {name: tuple(values) for name, values in labels.items()})

@@ -114,13 +114,14 @@ class LinearModel:
         return cls(space, intercept, tuple(weights.tolist()))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "LinearModel":
+    def from_table(cls, table: DataFrame, max_terms: int = MAX_TERMS) -> "LinearModel":
         """Read a table of ``term``, ``weight``, ``labels`` and, optionally, ``position``.
 
-        A categorical term without labels knows no value, so that no claim can be scored.
+        A categorical term without labels knows no value, so that no claim can be scored. The table
+        is collected, so more than ``max_terms`` rows are an error.
         """
         order = "position" if "position" in table.columns else "term"
-        rows = sorted(collect_bounded(table, MAX_TERMS, "The model"), key=lambda row: row[order])
+        rows = sorted(collect_bounded(table, max_terms, "The model"), key=lambda row: row[order])
         terms = [row for row in rows if row.term != INTERCEPT]
         space = FeatureSpace(
             tuple(row.term for row in terms),

@@ -1,21 +1,21 @@
-"""Scoring with tree models that are stored as tables of nodes.
+"""Scoring batches and streams with tree models of any size, stored as tables of nodes.
 
-Thousands of nested conditions are more than the JVM will compile into a method, so the trees are
-walked in Arrow batches instead: each node divides the batch's row numbers between its children.
-Only the features that some node tests are sent to Python, already coded as numbers.
+The trees are compiled and broadcast a page at a time, so the application never holds more than one
+page. Scoring is a map without a shuffle, and only the features that some node tests are sent to it.
 """
 
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -23,9 +23,10 @@ from claimcast.functions.metrics import metrics
 from claimcast.functions.missing import is_complete, is_finite
 from claimcast.functions.records import as_record
 from claimcast.models.features import FeatureSpace
+from claimcast.models.tree_pages import TreePage
 from claimcast.operators.moments import as_matrix
 from claimcast.schema import feature_columns, is_categorical
-from claimcast.sources.tables import collect_bounded, small_table
+from claimcast.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +35,14 @@ NODE_SCHEMA = (
     " feature string, threshold double, left_values array<string>, left_id bigint,"
     " right_id bigint, node_value double, n_rows bigint, gain double"
 )
-# The nodes are broadcast.
-MAX_NODES = 2_000_000
 
-# A leaf is its weighted value. A split is (feature slot, test, left, right), and its test is a
-# threshold or a table that tells for each category code whether it goes left.
-_Node = float | tuple
 
-
-@dataclass(frozen=True)
-class Tree:
+class Tree(NamedTuple):
     """One tree of a model."""
 
     model_name: str
     tree_no: int
     weight: float
-    root: _Node
 
 
 @dataclass(frozen=True)
@@ -57,35 +50,40 @@ class TreeModels:
     """The models of one node table. Each predicts the weighted sum of its trees.
 
     A value goes left if it is at most the threshold or among ``left_values``, so an unknown
-    category goes right. A claim with any feature null, NaN or infinite is not scored, whether or
-    not a tree tests that feature.
+    category goes right. A claim with any ``required`` feature null, NaN or infinite is not scored,
+    whether or not a tree tests it. By default all of a claim's features are required.
     """
 
     space: FeatureSpace
     trees: tuple[Tree, ...]
+    pages: tuple[Broadcast, ...]
+    required: tuple[str, ...] | None = None
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "TreeModels":
-        """Read a table in ``NODE_SCHEMA``. A claim that runs into a lost node is not scored."""
-        nodes = {node.node_id: node for node in collect_bounded(table, MAX_NODES, "The node table")}
-        space = _tested_features(nodes.values())
-        slots = {name: slot for slot, name in enumerate(space.names)}
-        reached = set()
-
-        def build(node_id: int | None) -> _Node:
-            reached.add(node_id)
-            if (node := nodes.get(node_id)) is None:
-                return math.nan
-            if node.feature is None:
-                return node.tree_weight * node.node_value
-            test = _split_test(node, space.labels.get(node.feature))
-            return slots[node.feature], test, build(node.left_id), build(node.right_id)
-
-        roots = [node for node in nodes.values() if node.node_depth == 0]
-        trees = [Tree(r.model_name, r.tree_no, r.tree_weight, build(r.node_id)) for r in roots]
-        if reached != nodes.keys():
-            log.warning("The node table is damaged: its nodes do not form whole trees")
-        return cls(space, tuple(sorted(trees, key=lambda tree: (tree.model_name, tree.tree_no))))
+    def from_table(
+        cls, table: DataFrame, space: FeatureSpace | None = None, page_nodes: int = 500_000
+    ) -> "TreeModels":
+        """Read a table in ``NODE_SCHEMA``. A claim that runs into a lost node is not scored.
+
+        Given the ``space`` of the fit, its codes are used and just its features are required. A
+        page takes whole trees until it has ``page_nodes``.
+        """
+        required, space = space and space.names, space or _tested_features(table)
+        features = {name: space.labels.get(name) for name in space.names}
+        tree = F.concat_ws(" ", "model_name", F.format_string("%010d", "tree_no"))
+        sizes = dict(sorted(table.groupBy(tree).count().collect()))
+        nodes_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+        trees, pages = [], []
+        for _, members in groupby(sizes, lambda name: nodes_before[name] // page_nodes):
+            nodes = table.where(tree.isin(*members)).drop("n_rows", "gain", "node_no").toArrow()
+            nodes = nodes.sort_by([("model_name", "ascending"), ("tree_no", "ascending")])
+            page = TreePage.of(nodes, features)
+            if not page.is_whole:
+                log.warning("The node table is damaged: its nodes do not form whole trees")
+            roots = nodes.select(["model_name", "tree_no", "tree_weight"]).take(page.roots)
+            trees += (Tree(*root.values()) for root in roots.to_pylist())
+            pages.append(table.sparkSession.sparkContext.broadcast(vars(page)))
+        return cls(space, tuple(trees), tuple(pages), required)
 
     @property
     def names(self) -> list[str]:
@@ -96,7 +94,7 @@ class TreeModels:
         """The ``keep`` columns and every model's prediction as ``<model_name>_loss``."""
         members = [[tree.model_name == name for tree in self.trees] for name in self.names]
         losses = (F.col("sums")[i].alias(f"{name}_loss") for i, name in enumerate(self.names))
-        return self._weighted_sums(claims, keep, members).select(*keep, *losses)
+        return self.weighted_sums(self._inputs(claims, keep), members).select(*keep, *losses)
 
     def score(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``prediction``, for a table that holds a single model."""
@@ -109,10 +107,9 @@ class TreeModels:
         record = F.when(~self.can_score(claims), as_record(claims.columns))
         return self.score(claims.withColumn("record", record), [*keep, "record"])
 
-    @staticmethod
-    def can_score(claims: DataFrame) -> Column:
+    def can_score(self, claims: DataFrame) -> Column:
         """Whether a claim gets a prediction."""
-        return is_complete(claims, feature_columns(claims))
+        return is_complete(claims, self.required or feature_columns(claims))
 
     def staged_errors(self, claims: DataFrame, averaged: Sequence[str] = ("rf",)) -> DataFrame:
         """Each model's error with its first 1, 2, ... trees, all from one walk.
@@ -127,7 +124,7 @@ class TreeModels:
             weight = so_far @ [tree.weight for tree in self.trees]
             stages.append(so_far / (weight if last.model_name in averaged else 1))
         errors = (
-            self._weighted_sums(claims.where(is_finite("loss")), ["loss"], stages)
+            self.weighted_sums(self._inputs(claims.where(is_finite("loss")), ["loss"]), stages)
             .select("loss", F.posexplode("sums").alias("stage", "prediction"))
             .groupBy("stage")
             .agg(*metrics("n_rows", "rmse", "mae"))
@@ -141,16 +138,13 @@ class TreeModels:
     ) -> DataFrame:
         """Each model's mean prediction when a continuous feature is set to each of ``values``.
 
-        A node that tests the feature divides the values instead of the rows, so the claims are
-        not copied and the rest of every tree is walked once for many values.
+        The claims are not copied per value, and most of every tree is walked once for all values.
         """
         if feature in self.space.labels:
             raise ValueError(f"{feature} is not continuous")
-        slot = self.space.names.index(feature) if feature in self.space.names else None
-        shared = claims.sparkSession.sparkContext.broadcast(
-            [(tree.model_name, tree.root) for tree in self.trees]
-        )
-        add_up = partial(_dependence_sums, shared, slot, np.array(values, float))
+        slot = (*self.space.names, feature).index(feature)
+        owners = [tree.model_name for tree in self.trees]
+        add_up = partial(_dependence_sums, self.pages, owners, slot, np.array(values, float))
         schema = "model_name string, step int, n_rows bigint, total double"
         sums = self._inputs(claims, []).mapInArrow(add_up, schema)
         nothing = [(name, step, 0, 0.0) for name in self.names for step in range(len(values))]
@@ -163,94 +157,63 @@ class TreeModels:
             )
         )
 
+    def weighted_sums(self, inputs: DataFrame, factors: Sequence[Sequence[float]]) -> DataFrame:
+        """Replace ``features`` in the codes of ``space``, and ``complete``, by the array ``sums``.
+
+        It has the sum over the trees for each row of ``factors``, and is null unless ``complete``.
+        """
+        schema = inputs.drop("complete", "features").schema.add("sums", ArrayType(DoubleType()))
+        add_up = partial(_append_sums, self.pages, np.array(factors, float))
+        return inputs.mapInArrow(add_up, schema)
+
+    def release(self) -> None:
+        """Free the broadcast pages. Nothing can be scored afterwards."""
+        for page in self.pages:
+            page.destroy()
+
     def _inputs(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         flagged = claims.withColumn("complete", self.can_score(claims))
         return self.space.assemble(flagged, [*keep, "complete"])
 
-    def _weighted_sums(
-        self, claims: DataFrame, keep: Sequence[str], factors: Sequence[Sequence[float]]
-    ) -> DataFrame:
-        """The ``keep`` columns and ``sums``: per row of ``factors``, its sum over the trees."""
-        inputs = self._inputs(claims, keep)
-        shared = claims.sparkSession.sparkContext.broadcast([tree.root for tree in self.trees])
-        schema = inputs.select(*keep).schema.add("sums", ArrayType(DoubleType()))
-        return inputs.mapInArrow(partial(_append_sums, shared, np.array(factors, float)), schema)
-
 
-def split_gains(table: DataFrame) -> DataFrame:
-    """Per model and tested feature, the squared error that its splits ``removed`` in fitting."""
+def split_gains(table: DataFrame, by: str = "model_name") -> DataFrame:
+    """Per model or tree and tested feature, the squared error that its splits ``removed``."""
     return (
         table.where(F.col("feature").isNotNull())
-        .groupBy("model_name", "feature")
+        .groupBy(by, "feature")
         .agg(F.sum(F.col("gain") * F.col("n_rows")).alias("removed"))
     )
 
 
-def _tested_features(nodes: Iterable[Row]) -> FeatureSpace:
+def _tested_features(table: DataFrame) -> FeatureSpace:
+    tests = table.where("feature IS NOT NULL").select("feature", F.explode_outer("left_values"))
     values = defaultdict(set)
-    for node in nodes:
-        if node.feature is not None:
-            values[node.feature].update(node.left_values or ())
-    labels = {name: tuple(sorted(values[name])) for name in values if is_categorical(name)}
+    for feature, value in tests.distinct().collect():
+        values[feature].add(value)
+    labels = {name: tuple(sorted(values[name] - {None})) for name in values if is_categorical(name)}
     return FeatureSpace(tuple(sorted(values)), labels)
 
 
-def _split_test(node: Row, labels: Sequence[str] | None) -> float | np.ndarray:
-    if labels is None:
-        return -math.inf if node.threshold is None else node.threshold
-    left = set(node.left_values or ())
-    return np.array([*(label in left for label in labels), False])
+def _all_trees(pages: Sequence[Broadcast]) -> Iterator[tuple[TreePage, int]]:
+    for shared in pages:
+        page = TreePage(**shared.value)
+        yield from ((page, root) for root in page.roots)
 
 
-def _read_columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The batch's features, one row per feature, and the row numbers of its complete claims."""
+def _complete_claims(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the batch's claims are complete, and their features."""
     complete = batch["complete"].to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(as_matrix(batch["features"]).T), np.flatnonzero(complete)
-
-
-def _goes_left(test: float | np.ndarray, values: np.ndarray) -> np.ndarray:
-    if isinstance(test, float):
-        return values <= test
-    # An unknown category has no code; fmin turns its NaN into the table's last entry.
-    return test[np.fmin(values, len(test) - 1).astype(np.intp)]
-
-
-def _walk(
-    root: _Node,
-    columns: np.ndarray,
-    rows: np.ndarray,
-    varied: int | None = None,
-    values: Sequence[float] = (0.0,),
-) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-    """Each leaf reached, with its rows and the steps of the ``varied`` feature that lead to it."""
-    pending = [(root, rows, np.arange(len(values)))]
-    while pending:
-        node, rows, steps = pending.pop()
-        if not len(rows) or not len(steps):
-            continue
-        if not isinstance(node, tuple):
-            yield node, rows, steps
-            continue
-        slot, test, left, right = node
-        if slot == varied:
-            turn = _goes_left(test, values[steps])
-            pending += [(left, rows, steps[turn]), (right, rows, steps[~turn])]
-        else:
-            turn = _goes_left(test, columns[slot].take(rows))
-            pending += [(left, rows.compress(turn), steps), (right, rows.compress(~turn), steps)]
+    return complete, as_matrix(batch["features"])[complete]
 
 
 def _append_sums(
-    roots: Broadcast, factors: np.ndarray, batches: Iterable[pa.RecordBatch]
+    pages: Sequence[Broadcast], factors: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        columns, complete = _read_columns(batch)
-        sums = np.zeros((len(batch), len(factors)))
-        for root, factor in zip(roots.value, factors.T):
-            output = np.full(len(batch), np.nan)
-            for value, rows, _ in _walk(root, columns, complete):
-                output[rows] = value
-            sums += np.outer(output, factor)
+        complete, claims = _complete_claims(batch)
+        outputs = (page.outputs(root, claims) for page, root in _all_trees(pages))
+        sums = np.full((len(batch), len(factors)), np.nan)
+        sums[complete] = sum(map(np.outer, outputs, factors.T))
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(factors)
         unscored = pa.array(np.isnan(sums).any(axis=1))
         lists = pa.ListArray.from_arrays(offsets, sums.ravel(), mask=unscored)
@@ -258,21 +221,24 @@ def _append_sums(
 
 
 def _dependence_sums(
-    trees: Broadcast, varied: int | None, values: np.ndarray, batches: Iterable[pa.RecordBatch]
+    pages: Sequence[Broadcast],
+    owners: Sequence[str],
+    varied: int,
+    values: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    totals = {name: np.zeros(len(values)) for name, _ in trees.value}
-    n_rows = 0
+    totals = {name: np.zeros(len(values)) for name in owners}
+    n_rows, steps = 0, np.argsort(values).astype(np.int32)
     for batch in filter(len, batches):
-        columns, complete = _read_columns(batch)
-        n_rows += len(complete)
-        for name, root in trees.value:
-            for value, rows, steps in _walk(root, columns, complete, varied, values):
-                totals[name][steps] += value * len(rows)
+        _, claims = _complete_claims(batch)
+        n_rows += len(claims)
+        for name, (page, root) in zip(owners, _all_trees(pages)):
+            totals[name] += page.totals(root, claims, varied, values[steps])
     for name, total in totals.items():
         yield pa.record_batch(
             {
                 "model_name": [name] * len(values),
-                "step": np.arange(len(values), dtype=np.int32),
+                "step": steps,
                 "n_rows": [n_rows] * len(values),
                 "total": total,
             }

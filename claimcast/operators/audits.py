@@ -83,8 +83,8 @@ def require_same_features(
         found = ours.get(column, "absent"), theirs.get(column, "absent")
         if found != (needed, needed):
             faults.append(f"{column} must be {needed} in both, but is {found[0]} and {found[1]}")
-    if "id" not in ours or "id" not in theirs:
-        faults.append("id must be in both")
+    if (ids := (ours.get("id", "absent"), theirs.get("id", "absent"))) != ("bigint", "bigint"):
+        faults.append(f"id must be a whole number in both, but is {ids[0]} and {ids[1]}")
     if ours.get("loss") != "double":
         faults.append(f"loss must be double, but is {ours.get('loss', 'absent')}")
     if faults:

@@ -17,9 +17,13 @@ def register_claims(claims: DataFrame, view_name: str = VIEW_NAME) -> DataFrame:
 
 
 def explore(
-    spark: SparkSession, source: ClaimSource, view_name: str = VIEW_NAME, preview_rows: int = 20
+    spark: SparkSession,
+    source: ClaimSource,
+    view_name: str = VIEW_NAME,
+    preview_rows: int = 20,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Print a preview of the uncleaned claims, register them for SQL and summarise their loss."""
-    claims = read_claims(spark, source)
+    claims = read_claims(spark, source, multi_line)
     claims.show(preview_rows)
     return loss_summary(register_claims(claims, view_name), "label")

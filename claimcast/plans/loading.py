@@ -27,12 +27,12 @@ class ClaimStore:
     spark: SparkSession
     path: str
 
-    def load(self, lines: DataFrame) -> None:
-        """Load the files among ``lines`` whose names are not in the manifest yet."""
+    def load(self, lines: DataFrame) -> bool:
+        """Load the files among ``lines`` that are not in the manifest yet; false if none is new."""
         headers = lines.where(F.col("line_no") == 1)
         new_headers = materialize(headers.join(self.manifest(), "file_name", "left_anti"))
         if new_headers.isEmpty():
-            return
+            return False
         # A line without a header is not parsed, so the lines themselves need no anti join.
         parsed = parse_claims(lines.where(F.col("line_no") > 1).unionByName(new_headers))
         is_bad = F.col("fault").isNotNull()
@@ -47,6 +47,7 @@ class ClaimStore:
             sorted_out.write.partitionBy("table").parquet(f"{draft}/lines")
             written = self.spark.read.schema(_LINE_SCHEMA).parquet(f"{draft}/lines")
             _count_outcomes(written, new_headers).write.parquet(f"{draft}/manifest")
+        return True
 
     def manifest(self) -> DataFrame:
         """Per loaded file, the number of lines that had each fault and the number loaded."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimcast.functions.draws import SEED, TRAIN_SHARE
 from claimcast.functions.missing import is_complete
 from claimcast.functions.records import as_record
-from claimcast.models.features import FeatureSpace
+from claimcast.models.features import MAX_DICTIONARY_ENTRIES, FeatureSpace
 from claimcast.operators.audits import require_same_features
 from claimcast.operators.reshape import project, stack
 from claimcast.operators.sampling import sample, split_claims, split_or_dropped, training_claims
@@ -26,13 +26,19 @@ REMOVED_SPLITS = ("dropped", "set_aside")
 
 @dataclass(frozen=True)
 class Preparation:
-    """How much of each input to use, how to split it, and which columns to leave out."""
+    """How much of each input to use, how to split it, and which columns to leave out.
+
+    ``multi_line`` allows line breaks inside quoted CSV fields. ``max_dictionary_entries`` is the
+    most categories that the features may have together, since they travel with the model.
+    """
 
     train_fraction: float = 1.0
     test_fraction: float = 1.0
     train_share: float = TRAIN_SHARE
     seed: int = SEED
     excluded: tuple[str, ...] = EXCLUDED
+    multi_line: bool = False
+    max_dictionary_entries: int = MAX_DICTIONARY_ENTRIES
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,7 @@ class PreparedClaims:
     unlabelled: DataFrame
     space: FeatureSpace
     settings: Preparation
+    unsampled: tuple[DataFrame, DataFrame]
 
     def train(self) -> DataFrame:
         """The complete labelled claims that models learn from."""
@@ -88,14 +95,16 @@ def prepare(
 
     The dictionaries cover all rows of both, so no claim to score meets an unknown category.
     """
-    train, test = read_for_many_passes(spark, labelled), read_for_many_passes(spark, unlabelled)
+    train = read_for_many_passes(spark, labelled, settings.multi_line)
+    test = read_for_many_passes(spark, unlabelled, settings.multi_line)
     require_same_features(train, test, settings.excluded)
     names = feature_columns(train, settings.excluded)
     return PreparedClaims(
         sample(train, settings.train_fraction, settings.seed),
         sample(test, settings.test_fraction, settings.seed),
-        FeatureSpace.fit([train, test], names, max_categories),
+        FeatureSpace.fit([train, test], names, max_categories, settings.max_dictionary_entries),
         settings,
+        (train, test),
     )
 
 

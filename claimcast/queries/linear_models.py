@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from claimcast.functions.metrics import REPORTED_METRICS, metrics
 from claimcast.models import linear_studies
 from claimcast.models.features import FeatureSpace
-from claimcast.models.linear import LinearModel, fit_linear, training_moments
+from claimcast.models.linear import ElasticNet, LinearModel, fit_linear, training_moments
 from claimcast.models.segments import segment_models
 from claimcast.models.trees import split_gains
 from claimcast.models.tuning import LINEAR_SEARCH, PENALTY_SEARCH, Search, Tuned, tune
-from claimcast.models.workflow import build_workflow, linear_estimator, load_workflow, save_workflow
+from claimcast.models.workflow import load_workflow, save_workflow
 from claimcast.operators.sampling import split_claims
 from claimcast.plans.preparation import PreparedClaims, prepare
 from claimcast.plans.scoring import set_aside
-from claimcast.plans.training import evaluate, run_training
+from claimcast.plans.training import evaluate, fit_stock_workflow, run_training
 from claimcast.schema import SEGMENT, continuous_columns
 from claimcast.sources.folders import scratch_path
 from claimcast.sources.registry import ModelRegistry
@@ -30,7 +30,7 @@ def linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear run's sample fractions, row counts, settings and metrics."""
-    report = evaluate(_prepared(spark, data_dir), LINEAR_SEARCH).report
+    report = evaluate(_prepared(spark, data_dir), LINEAR_SEARCH).report.drop("text")
     return report.where(F.col("section").isin("sample", "count", "param", "train", "validation"))
 
 
@@ -168,10 +168,7 @@ def _tuned(spark: SparkSession, data_dir: str, search: Search) -> Tuned:
 
 
 def _workflow(prepared: PreparedClaims) -> PipelineModel | None:
-    if prepared.train().isEmpty():
-        return None
-    tables = prepared.labelled, prepared.unlabelled
-    return build_workflow(prepared.train(), tables, prepared.space.names, linear_estimator())
+    return None if prepared.train().isEmpty() else fit_stock_workflow(prepared, ElasticNet())
 
 
 def _transform(workflow: PipelineModel | None, claims: DataFrame) -> DataFrame:

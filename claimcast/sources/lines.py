@@ -9,12 +9,19 @@ from claimcast.sources.folders import materialize, qualified_path
 
 
 def read_lines(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", skip: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.csv",
+    skip: DataFrame | None = None,
+    max_new_files: int = 10_000,
 ) -> DataFrame:
     """``file_name`` (relative to the folder), ``line_no`` (from 1) and ``line_text`` of all files.
 
-    Files whose ``file_name`` is in ``skip`` are not opened. Large ones are read in blocks by many
-    tasks: each block numbers its own lines, and the counts of the file's earlier blocks are added.
+    Large files are read in blocks by many tasks: each block numbers its own lines, and the counts
+    of the file's earlier blocks are added.
+
+    With ``skip``, only the first ``max_new_files`` whose ``file_name`` is not in it are opened, so
+    a backlog is worked off by calling again until nothing is left.
     """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     prefix = qualified_path(spark, folder).rstrip("/") + "/"
@@ -22,9 +29,9 @@ def read_lines(
     options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
     lines = spark.read.load(folder, "text", **options).withColumn("file_name", file_name)
     if skip is not None:
-        # These names are part of the listing that Spark holds to plan the read.
-        offered = spark.read.load(folder, "binaryFile", **options).select(file_name)
-        wanted = [sql.text(name) for (name,) in offered.join(skip, "file_name", "anti").collect()]
+        offered = spark.read.load(folder, "binaryFile", **options).where("length > 0")
+        new = offered.select(file_name).join(skip, "file_name", "anti").orderBy("file_name")
+        wanted = [sql.text(name) for (name,) in new.take(max_new_files)]
         lines = lines.where(f"file_name IN ({', '.join(wanted) or 'NULL'})")
     blocks = materialize(
         lines.select(

@@ -31,29 +31,42 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Headed CSV files. Without a schema the types are inferred, which costs an extra pass.
 
-    A file whose header disagrees is an error; its values are never read under the wrong names.
+    A value is never read under the wrong name: a file whose header disagrees is an error, and so is
+    a line with too many or too few fields, whichever columns are asked for. Line breaks inside
+    quotes need ``multi_line``, with which a file can no longer be divided between tasks.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(
+        header=True, enforceSchema=False, escape='"', mode="FAILFAST", columnPruning=False
+    )
+    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line)
+
 
+def read_claims(spark: SparkSession, source: ClaimSource, multi_line: bool = False) -> DataFrame:
+    """Claims from a DataFrame, a Parquet path or a path to headed CSV, in standard types.
 
-def read_claims(spark: SparkSession, source: ClaimSource) -> DataFrame:
-    """Claims from a DataFrame, a Parquet path or a path to headed CSV, in standard types."""
+    In CSV, an id that is not a whole number is an error too.
+    """
     if isinstance(source, DataFrame):
         return with_standard_types(source)
     if _holds_parquet(spark, source):
         return with_standard_types(spark.read.parquet(source))
     # Categories are read as text again, because as numbers "01" and "1" would be one value.
-    inferred = read_csv(spark, source)
-    return read_csv(spark, source, with_standard_types(inferred).schema)
+    inferred = with_standard_types(read_csv(spark, source, multi_line=multi_line))
+    if "id" in inferred.columns:
+        inferred = inferred.withColumn("id", inferred["id"].cast("bigint"))
+    return read_csv(spark, source, inferred.schema, multi_line)
 
 
-def read_for_many_passes(spark: SparkSession, source: ClaimSource) -> DataFrame:
+def read_for_many_passes(
+    spark: SparkSession, source: ClaimSource, multi_line: bool = False
+) -> DataFrame:
     """Like ``read_claims``, but CSV is parsed just once, into Parquet in the shared folder."""
-    claims = read_claims(spark, source)
+    claims = read_claims(spark, source, multi_line)
     if isinstance(source, DataFrame) or _holds_parquet(spark, source):
         return claims
     path = scratch_path(spark, "parsed-claims")

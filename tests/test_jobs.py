@@ -11,6 +11,7 @@ from claimcast.models.ensembles import Boosting, Forest
 from claimcast.models.features import FeatureSpace
 from claimcast.models.linear import LinearModel
 from claimcast.models.tuning import LINEAR_SEARCH, Search, grid
+from claimcast.models.workflow import load_workflow
 from claimcast.plans import loading
 from claimcast.plans.exploration import explore
 from claimcast.plans.maintenance import PredictionStore, retrain_linear, update_dictionary
@@ -30,6 +31,11 @@ SEARCHES = {
     "gbt": Search(grid(Boosting(num_trees=2, max_depth=4), max_bins=(5, 30)), num_folds=2),
     "rf": Search(grid(Forest(max_depth=6), num_trees=(2, 6)), num_folds=2),
 }
+REPORTED_PARAMS = {
+    "linear": {"reg_param": 0.001},
+    "gbt": {"bootstrap": 0, "feature_subset_strategy": "all", "max_iter": 2, "depth_reached": 4},
+    "rf": {"bootstrap": 1, "feature_subset_strategy": "onethird", "impurity": "variance"},
+}
 SIMPLE_MODEL = LinearModel(FeatureSpace(("cat1", "cont1"), {"cat1": ("A", "B")}), 1.0, (2.0, 3.0))
 
 
@@ -44,7 +50,8 @@ def unlabelled(spark):
 def test_training_job(spark, narrow_claims, unlabelled, tmp_path, kind):
     labelled = narrow_claims.withColumn("cat116", F.when(F.col("id") % 100 != 0, F.col("cat116")))
     out, models = f"{tmp_path}/out", f"{tmp_path}/models"
-    run = run_training(spark, labelled, unlabelled, out, SEARCHES[kind], model_dir=models)
+    folders = {"model_dir": models, "workflow_dir": f"{tmp_path}/workflow"}
+    run = run_training(spark, labelled, unlabelled, out, SEARCHES[kind], **folders)
 
     report = spark.read.csv(f"{out}/report", header=True, inferSchema=True).collect()
     figures = {(row.section, row.name): row.figure for row in report}
@@ -55,6 +62,17 @@ def test_training_job(spark, narrow_claims, unlabelled, tmp_path, kind):
     assert importances == sorted(importances)
     assert sum(importances) == pytest.approx(0 if kind == "linear" else 1)
 
+    params = {row.name: row.text or row.figure for row in report if row.section == "param"}
+    assert params.items() >= REPORTED_PARAMS[kind].items() and "trees_per_part" not in params
+
+    stock = load_workflow(spark, folders["workflow_dir"]).transform(unlabelled.dropna())
+    both = stock.selectExpr("id", "prediction AS stock").join(run.predictions, "id")
+    assert both.where("split = 'test'").corr("stock", "prediction") > 0.93
+    if kind != "linear":
+        regressor = load_workflow(spark, folders["workflow_dir"]).stages[-1]
+        assert regressor.getNumTrees == params["num_trees"] == run.tuned.board.best.num_trees
+        assert regressor.getMaxBins() == params["max_bins"] == run.tuned.board.best.max_bins
+
     assert len(list((tmp_path / "out" / "predictions").glob("*.csv"))) == 1
     delivered = read_predictions(spark, f"{out}/predictions")
     assert_same_rows(delivered, run.predictions.where("split = 'test'").select("id", "prediction"))
@@ -77,6 +95,8 @@ def test_inputs_that_disagree_are_refused_before_any_work(spark, narrow_claims,
     with pytest.raises(ValueError, match="cat2 .* absent.*cont2 .* double and string") as error:
         prepare(spark, narrow_claims, other)
     assert "cat116" not in str(error.value)
+    with pytest.raises(ValueError, match="id must be a whole number"):
+        prepare(spark, narrow_claims.withColumn("id", F.col("id") / 2), unlabelled)
 
 
 def test_fractions_are_separate_and_leave_the_dictionaries_whole(spark, narrow_claims, unlabelled):

@@ -10,7 +10,6 @@ from hypothesis.extra.numpy import arrays
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from claimcast.models import features
 from claimcast.models.features import FeatureSpace
 from claimcast.models.linear import (
     LEAST_SQUARES,
@@ -38,10 +37,9 @@ def test_columns_with_too_many_categories_are_left_out(narrow_claims):
     assert FeatureSpace.fit([narrow_claims], names, 3).names == ("cat1", "cat3", "cont1")
 
 
-def test_a_dictionary_too_large_for_a_model_is_refused(narrow_claims, monkeypatch):
-    monkeypatch.setattr(features, "MAX_DICTIONARY_ENTRIES", 4)
+def test_a_dictionary_too_large_for_a_model_is_refused(narrow_claims):
     with pytest.raises(ValueError, match="more than 4 rows"):
-        FeatureSpace.fit([narrow_claims], ["cat2"])
+        FeatureSpace.fit([narrow_claims], ["cat2"], max_entries=4)
 
 
 @pytest.mark.parametrize("n_other_labels", [0, 500], ids=["searched in place", "joined"])

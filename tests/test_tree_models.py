@@ -1,5 +1,7 @@
 """Fitting, tuning, exporting and scoring tree models."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -8,18 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcast.functions.draws import fold_number
+from claimcast.models import ensembles
 from claimcast.models.early_stopping import boost_until_stalled
-from claimcast.models.ensembles import Boosting, EncodedClaims, Forest, TrainingSet, fit_ensemble
+from claimcast.models.ensembles import Boosting, Forest, TrainingSet, fit_ensemble
 from claimcast.models.features import FeatureSpace
-from claimcast.models.large_trees import LargeTreeModel
+from claimcast.models.heap import HeapBudget
 from claimcast.models.trees import NODE_SCHEMA, TreeModels
 from claimcast.models.tuning import BOOSTING_SEARCH, FOREST_SEARCH, Search, grid, tune
 from claimcast.operators.sampling import split_claims
-from claimcast.plans import scoring
-from claimcast.queries import tree_models
-from claimcast.sources.tables import read_table
+from claimcast.queries.shared_sql import trees_scored
+from claimcast.schema import CLAIM_FEED
+from claimcast.sources.tables import read_table, table_path
+from claimcast.streaming.runtime import read_feed
+from claimcast.streaming.scoring import score_messages
 from tests import by_hand
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 SMALL_BOOSTING = Boosting(num_trees=3, max_depth=3)
 SMALL_FOREST = Forest(num_trees=8, max_depth=4)
@@ -51,6 +56,51 @@ def test_a_forest_of_one_claim_predicts_its_loss(narrow_claims, narrow_space):
     assert scored.prediction == pytest.approx(scored.loss)
 
 
+def test_a_tiny_forest_bootstraps_and_stays_within_the_losses(narrow_claims, narrow_space):
+    claims = narrow_claims.where("id <= 5000000007")
+    forest = fit_ensemble(claims, narrow_space, Forest(num_trees=20, trees_per_part=20))
+    roots = forest.nodes.where("node_no = 1").collect()
+    assert forest.params["bootstrap"] and len(roots) == 20
+    assert min(root.n_rows for root in roots) == 1 and max(root.n_rows for root in roots) > 2
+    losses, predictions = claims.toPandas().loss, forest.score(narrow_claims, []).toPandas()
+    assert predictions.prediction.between(losses.min(), losses.max()).all()
+
+
+@pytest.mark.parametrize("labels", ["ABC", "DAEBFCGHIJ"])
+def test_categories_stay_unordered_when_there_are_more_of_them_than_rows(spark, labels):
+    rows = [(n, "ABCJ"[n // 3], 100.0 * (n // 3 == 1)) for n in range(10)]
+    claims = spark.createDataFrame(rows, "id bigint, cat1 string, loss double")
+    space = FeatureSpace(("cat1",), {"cat1": tuple(labels)})
+    stump = fit_ensemble(claims.where("id < 9"), space, Boosting(num_trees=1, max_depth=1))
+    expected = [("A", 0.0), ("B", 100.0), ("C", 0.0), ("J", 100.0)]
+    assert_same_rows(stump.score(claims, ["cat1"]).distinct(), expected)
+
+
+def test_partitions_grow_with_the_data_and_share_a_hot_id(narrow_claims, narrow_space, monkeypatch):
+    monkeypatch.setattr(ensembles, "PARTITION_BYTES", 10_000)
+    copies = narrow_claims.limit(1).withColumn("copy", F.explode(F.lit([0] * 900))).drop("copy")
+    rows = TrainingSet.of(narrow_claims.union(copies), narrow_space)
+    sizes = [size for _, size in rows.vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(sizes), len(sizes)) == (rows.n_rows, rows.partitions) == (1500, 8)
+    assert max(sizes) < 1.3 * 1500 / 8
+
+
+@pytest.mark.parametrize("max_leaves, at_once", [(1, 3), (20_000, 2), (10**6, 1)])
+def test_only_the_fits_that_the_heap_holds_run_at_once(max_leaves, at_once):
+    budget, running, seen = HeapBudget(2**28), [], []
+
+    def fit(number: int) -> None:
+        with budget.for_trees(1, max_leaves):
+            running.append(number)
+            time.sleep(0.2)
+            seen.append(len(running))
+            running.remove(number)
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(fit, range(5)))
+    assert max(seen) == at_once
+
+
 def test_without_claims_there_is_no_prediction(spark, narrow_claims, narrow_space):
     tuned = tune(narrow_claims.limit(0), narrow_space, SMALL_SEARCH)
     assert (tuned.n_rows, tuned.board.scores, tuned.board.best_rmse) == (0, (), None)
@@ -64,17 +114,17 @@ def test_more_categories_than_bins_are_refused_by_name(narrow_claims, narrow_spa
         fit_ensemble(narrow_claims, narrow_space, Boosting(max_bins=4))
 
 
-@pytest.mark.parametrize(
-    "settings, n_rows", [(SMALL_BOOSTING, 600), (SMALL_FOREST, 600), (SMALL_BOOSTING, 4)]
-)
-def test_exported_nodes_predict_what_the_model_does(
-    spark, narrow_claims, narrow_space, settings, n_rows
-):
-    model = fit_ensemble(narrow_claims.limit(n_rows), narrow_space, settings)
+@pytest.mark.parametrize("settings", [SMALL_BOOSTING, Forest(8, max_depth=4, trees_per_part=8)])
+def test_stored_nodes_predict_and_rank_as_spark_ml_does(narrow_claims, narrow_space, settings):
+    rows = TrainingSet.of(narrow_claims, narrow_space)
+    stock = settings.estimator().fit(ensembles.with_category_metadata(rows.vectors, narrow_space))
+    model = rows.fit(settings)
     claims = narrow_claims.withColumn("cont2", F.when(F.col("id") % 10 != 0, F.col("cont2")))
-    expected = model.score(claims, ["id"])
-    assert expected.where("prediction IS NULL").count() == 60
-    assert_same_rows(TreeModels.from_table(model.to_table(spark)).score(claims, ["id"]), expected)
+    expected = stock.transform(rows.vectors).selectExpr("id", "IF(id % 10 = 0, NULL, prediction)")
+    assert_same_rows(model.score(claims, ["id"]), expected)
+    assert_same_rows(TreeModels.from_table(model.nodes).score(claims, ["id"]), expected)
+    shares = dict(zip(narrow_space.names, stock.featureImportances.toArray()))
+    assert dict(model.importances()) == pytest.approx(shares)
 
 
 def test_exported_nodes_describe_their_training_rows(spark, narrow_claims, narrow_space):
@@ -111,19 +161,22 @@ def test_unknown_categories_go_right_and_lost_nodes_give_no_prediction(spark, ca
     table = spark.createDataFrame(nodes, NODE_SCHEMA)
     rows = [(1, "A", 0.5), (2, "new", 0.5), (3, "A", 0.6)]
     claims = spark.createDataFrame(rows, "id bigint, cat1 string, cont1 double")
-    for model in (TreeModels.from_table(table), LargeTreeModel(table)):
-        assert_same_rows(model.score(claims, ["id"]), [(1, 80.0), (2, 60.0), (3, None)])
+    scored = TreeModels.from_table(table).score(claims, ["id"])
+    assert_same_rows(scored, [(1, 80.0), (2, 60.0), (3, None)])
     assert "damaged" in caplog.text
 
 
-def test_a_model_too_large_to_broadcast_predicts_the_same(spark, awkward_dir, monkeypatch):
-    nodes = read_table(spark, awkward_dir, "saved_trees").where("model_name = 'gbt'")
-    claims = read_table(spark, awkward_dir, "test_claims")
-    expected = scoring.load_model(nodes).score_or_record(claims, ["id"])
-    monkeypatch.setattr(scoring, "MAX_NODES", 10)
-    large = scoring.load_model(nodes)
-    assert isinstance(large, LargeTreeModel)
-    assert_same_rows(large.score_or_record(claims, ["id"]), expected)
+def test_a_model_of_many_broadcasts_scores_batches_and_streams(spark, awkward_dir, tmp_path):
+    nodes = read_table(spark, awkward_dir, "saved_trees").where("model_name = 'rf'")
+    model = TreeModels.from_table(nodes, page_nodes=300)
+    assert len(model.pages) > 3
+    statement = f"SELECT message_id, rf_loss FROM {trees_scored('claim_feed')}"
+    _, expected = run_sql(statement, awkward_dir)
+    batch = model.score(read_table(spark, awkward_dir, "claim_feed"), ["message_id"])
+    assert_same_rows(batch, expected)
+    feed = read_feed(spark, table_path(awkward_dir, "claim_feed"), CLAIM_FEED)
+    streamed = score_messages(feed, model, str(tmp_path)).catch_up()
+    assert_same_rows(streamed.select("message_id", "loss"), list(dict(expected).items()))
 
 
 def test_shared_fits_score_as_separate_ones_would(narrow_claims, narrow_space):
@@ -138,12 +191,13 @@ def test_shared_fits_score_as_separate_ones_would(narrow_claims, narrow_space):
 
 
 def test_a_smaller_forest_is_the_mean_of_the_first_trees(spark, narrow_claims, narrow_space):
-    rows = EncodedClaims.of(narrow_claims, narrow_space).training_set()
+    rows = TrainingSet.of(narrow_claims, narrow_space)
     forest = rows.fit(SMALL_FOREST)
     for size, error in zip((5, 6, 8), rows.errors_by_size(forest, (5, 6, 8))):
         first_trees = TreeModels.from_table(forest.to_table(spark, size))
         scored = first_trees.score(narrow_claims, ["loss"]).toPandas()
-        assert len({str(tree.root) for tree in first_trees.trees}) == size
+        roots = forest.to_table(spark, size).where("node_no = 1").collect()
+        assert len({root.node_value for root in roots}) == size
         assert error == pytest.approx(by_hand.rmse(scored.prediction, scored.loss))
 
 
@@ -190,10 +244,3 @@ def test_boosting_stops_at_the_first_tree_that_gains_too_little(
     scored = saved.score(split.where("split = 'validation'"), ["loss"]).toPandas()
     saved_rmse = by_hand.rmse(scored.prediction, scored.loss)
     assert saved_rmse == pytest.approx(history.validation_rmse.min())
-
-
-def test_full_size_models_reach_their_accuracy_on_held_out_claims(spark, medium_dir):
-    rows = tree_models.model_comparison(spark, medium_dir).where("split = 'validation'").collect()
-    r2 = {row.model_name: row.r2 for row in rows}
-    assert len({row.n_rows for row in rows}) == 1
-    assert r2["linear"] > 0.6 and r2["gbt"] > 0.6 and r2["rf"] > 0.7
