@@ -5,21 +5,20 @@ grouped sums, one per level: rows and total loss for every node, feature and val
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions import sql
-from claimcast.models.features import MAX_DICTIONARY_ENTRIES, FeatureSpace
+from claimcast.models.features import FeatureSpace
 from claimcast.operators.profiling import exact_bin_edges
 from claimcast.operators.skew import on_all_cores
 from claimcast.sources.folders import materialize
-from claimcast.sources.tables import collect_bounded, small_table
+from claimcast.sources.tables import small_table
 
 TREE_SCHEMA = (
     "node_no int, n_rows bigint, avg_loss double, feature string, threshold double,"
@@ -27,6 +26,7 @@ TREE_SCHEMA = (
 )
 # Sums depend on their order in the last digits, so figures that agree this far count as equal.
 _DIGITS = 12
+_TOLERANCE = 10.0**-_DIGITS
 
 
 class _Bin(NamedTuple):
@@ -52,16 +52,18 @@ def grow_tree(
     Each node takes the cut that removes the most squared error and leaves ``min_rows`` on both
     sides. Ties go to the earlier feature, then to the lower cut.
     """
+    by_code_point = {name: tuple(sorted(labels)) for name, labels in space.labels.items()}
+    space = FeatureSpace(space.names, by_code_point)
     binned, edges = _bin_features(claims, space, bins)
     n_rows, mean = binned.agg(F.count("*"), F.avg("loss")).first()
     sizes = {1: (n_rows, mean)} if n_rows else {}
     splits: dict[int, _Split] = {}
     for depth in range(max_depth):
         level = [node for node in sizes if node >= 2**depth and sizes[node][0] >= 2 * min_rows]
-        for node, by_slot in _histograms(binned, splits, level).items():
-            if split := _best_split(by_slot, space, min_rows):
-                splits[node] = split
-                sizes[2 * node], sizes[2 * node + 1] = _size(split.left), _size(split.right)
+        placed = binned.withColumn("node", _node_of_row(splits))
+        for node, split in _best_splits(placed, space, level, min_rows).items():
+            splits[node] = split
+            sizes[2 * node], sizes[2 * node + 1] = _size(split.left), _size(split.right)
     rows = [(n, *sizes[n], *_describe(splits.get(n), space, edges)) for n in sorted(sizes)]
     return small_table(claims.sparkSession, rows, TREE_SCHEMA)
 
@@ -109,58 +111,41 @@ def _node_of_row(splits: Mapping[int, _Split], node: int = 1) -> Column:
     return F.when(goes_left, left).otherwise(right)
 
 
-def _histograms(
-    binned: DataFrame, splits: Mapping[int, _Split], level: list[int]
-) -> dict[int, dict[int, list[_Bin]]]:
-    """The bins of every feature slot in each node of the level."""
-    if not level:
-        return {}
-    sums = (
-        binned.withColumn("node", _node_of_row(splits))
-        .where(F.col("node").isin(level))
+def _best_splits(
+    binned: DataFrame, space: FeatureSpace, level: list[int], min_rows: int
+) -> dict[int, _Split]:
+    """The best cut of each of the level's nodes that has one. Only its own bins are collected.
+
+    Intervals are cut from low to high; categories by mean loss, and then by code.
+    """
+    is_categorical = F.lit([name in space.labels for name in space.names])[F.col("slot")]
+    mean = F.format_string(f"%.{_DIGITS}e", F.col("total") / F.col("n_rows")).cast("double")
+    node, feature = Window.partitionBy("node"), Window.partitionBy("node", "slot")
+    in_order = feature.orderBy(F.when(is_categorical, mean), "code")
+    n_left, total_left = (F.sum(column).over(in_order) for column in ("n_rows", "total"))
+    n_right = F.sum("n_rows").over(feature) - n_left
+    left = total_left / n_left
+    right = F.try_divide(F.sum("total").over(feature) - total_left, n_right)
+    differ = F.abs(left - right) > _TOLERANCE * F.greatest(F.abs(left), F.abs(right))
+    gain = n_left / (n_left + n_right) * n_right * (left - right) ** 2
+    gain = F.when((F.least(n_left, n_right) >= min_rows) & differ, gain)
+    is_best = F.col("gain") >= F.max("gain").over(node) * (1 - _TOLERANCE)
+    bins = (
+        binned.where(F.col("node").isin(level))
         .select("node", "loss", F.posexplode_outer("codes").alias("slot", "code"))
         .groupBy("node", "slot", "code")
-        .agg(F.count("*"), F.sum("loss"))
+        .agg(F.count("*").alias("n_rows"), F.sum("loss").alias("total"))
+        .withColumns({"place": F.row_number().over(in_order), "gain": gain})
+        .withColumn("best", F.when(is_best, F.struct("slot", "place")))
+        .withColumn("best", F.min("best").over(node))
+        .where("slot = best.slot")
+        .select("node", "place", "best", "code", "n_rows", "total")
     )
-    histograms = defaultdict(lambda: defaultdict(list))
-    for node, slot, *part in collect_bounded(sums, MAX_DICTIONARY_ENTRIES, "A level's histogram"):
-        histograms[node][slot].append(_Bin(*part))
-    return histograms
-
-
-def _best_split(
-    by_slot: Mapping[int, list[_Bin]], space: FeatureSpace, min_rows: int
-) -> _Split | None:
-    best, best_gain = None, 0.0
-    for slot, name in enumerate(space.names):
-        parts = _in_cutting_order(by_slot[slot], space.labels.get(name))
-        for cut, gain in _gains(parts, min_rows):
-            if gain > best_gain and not _nearly_equal(gain, best_gain):
-                best, best_gain = _Split(slot, parts[:cut], parts[cut:]), gain
-    return best
-
-
-def _in_cutting_order(parts: list[_Bin], labels: Sequence[str] | None) -> list[_Bin]:
-    """Intervals from low to high; categories by mean loss, then by code point."""
-    if labels is None:
-        return sorted(parts)
-    return sorted(parts, key=lambda p: (float(f"{p.total / p.n_rows:.{_DIGITS}e}"), labels[p.code]))
-
-
-def _gains(parts: Sequence[_Bin], min_rows: int) -> Iterator[tuple[int, float]]:
-    """For each number of leading bins that may go left, the squared error that this removes."""
-    n_rows, total = sum(p.n_rows for p in parts), math.fsum(p.total for p in parts)
-    n_left, total_left = 0, 0.0
-    for cut, part in enumerate(parts[:-1], start=1):
-        n_left, total_left = n_left + part.n_rows, total_left + part.total
-        n_right = n_rows - n_left
-        left, right = total_left / n_left, (total - total_left) / n_right
-        if min(n_left, n_right) >= min_rows and not _nearly_equal(left, right):
-            yield cut, n_left * n_right / n_rows * (left - right) ** 2
-
-
-def _nearly_equal(a: float, b: float) -> bool:
-    return math.isclose(a, b, rel_tol=10.0**-_DIGITS)
+    splits = {}
+    for (node_no, best), rows in groupby(sorted(bins.collect()), lambda row: (row.node, row.best)):
+        parts = [_Bin(row.code, row.n_rows, row.total) for row in rows]
+        splits[node_no] = _Split(best.slot, parts[: best.place], parts[best.place :])
+    return splits
 
 
 def _size(parts: Sequence[_Bin]) -> tuple[int, float]:
