@@ -12,6 +12,7 @@ from claimcast.sources.incremental import IncrementalTable
 from claimcast.sources.lines import read_lines
 from claimcast.sources.registry import ModelRegistry
 from claimcast.sources.tables import read_claims, read_predictions, write_predictions
+from claimcast.streaming.runtime import StreamJob
 from tests.compare import assert_same_rows
 
 
@@ -61,6 +62,20 @@ def test_files_whose_headers_disagree_are_not_mixed_up(spark, tmp_path):
         read_claims(spark, str(tmp_path)).collect()
 
 
+# These lines are corrupted on purpose.
+@pytest.mark.parametrize("line", ["2,B,0,25,200", "2,B,200", "2.5,B,0,200", '2,"a\nb",0,200'])
+def test_a_malformed_line_is_an_error_even_if_few_columns_are_read(spark, tmp_path, line):
+    (tmp_path / "claims.csv").write_text(f"id,cat1,cont1,loss\n1,A,0.5,100\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_claims(spark, str(tmp_path)).select("id", "loss").collect()
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text('id,cat1,loss\n1,"a\nb",100\n2,c,200\n')
+    claims = read_claims(spark, str(tmp_path), multi_line=True)
+    assert_same_rows(claims, [(1, "a\nb", 100.0), (2, "c", 200.0)])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"train/a b+c%.csv": [f"line {n}" for n in range(500)], "b.csv": ["header", "", "last"]}
     folder = tmp_path / "new deliveries"
@@ -96,6 +111,17 @@ def test_snapshots_keep_reads_short_without_changing_the_table(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_appended_commits_are_compacted_and_streamed_once(spark, tmp_path):
+    table = IncrementalTable(spark, f"{tmp_path}/table", "id bigint", snapshot_every=3)
+    copy = IncrementalTable(spark, f"{tmp_path}/copy", "id bigint")
+    for number in range(7):
+        table.add(spark.range(number, number + 1))
+    assert_same_rows(table.read(), spark.range(7))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    job = StreamJob(table.read_appends(), f"{tmp_path}/job", copy.add, copy.read)
+    assert_same_rows(job.catch_up(), spark.range(7))
+
+
 def test_saving_a_model_does_not_put_it_in_service(spark, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     with pytest.raises(LookupError):
@@ -116,3 +142,4 @@ def test_files_that_are_known_already_are_not_read(spark, tmp_path):
     new = read_lines(spark, str(tmp_path), skip=known)
     assert_same_rows(new, [("new.csv", 1, "header")])
     assert read_lines(spark, str(tmp_path), skip=known.union(new.select("file_name"))).isEmpty()
+    assert_same_rows(read_lines(spark, str(tmp_path), skip=known.limit(0), max_new_files=1), new)
