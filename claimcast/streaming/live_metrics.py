@@ -1,34 +1,18 @@
 """The live error of a model per segment, from a stream of claims and a stream of settlements.
 
-A stream-to-stream join would pair every statement of a claim with every revision of its loss,
-and could not take a pair back. Here the state holds the newest message of each kind. When either
-changes, the claim's old pair is subtracted from its segment's totals and the new one is added, so
-a batch costs what it contains and not what came before it.
+Totals per segment are kept up by subtracting the pairs that end and adding those that begin.
 """
 
-import math
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from claimcast.functions.missing import finite_or_null
 from claimcast.models.linear import LinearModel
 from claimcast.models.trees import TreeModels
-from claimcast.operators.feeds import is_placeable
 from claimcast.schema import SEGMENT
 from claimcast.sources.incremental import IncrementalTable
-from claimcast.streaming.runtime import StreamJob, thin_repeats
+from claimcast.streaming.matching import pair_changes
+from claimcast.streaming.runtime import StreamJob
 
-# Up to 2^10 consecutive ids share a state entry, which spreads the cost of a call into Python.
-_BLOCK_BITS = 10
-_MESSAGE_FIELDS = (
-    "id bigint, is_loss boolean, micros bigint, message_id bigint, amount double, segment string"
-)
-_CHANGE_SCHEMA = "sign int, segment string, prediction double, loss double"
 _SUMS = ("n_claims", "loss", "prediction", "squared_error", "absolute_error")
 _TOTALS_SCHEMA = (
     "segment string, magnitude bigint, n_claims bigint, loss double, prediction double,"
@@ -36,17 +20,6 @@ _TOTALS_SCHEMA = (
 )
 
 
-class _Message(NamedTuple):
-    """A message of either feed. ``amount`` is its prediction or its loss, NaN if it has none."""
-
-    id: int
-    is_loss: bool
-    micros: int
-    message_id: int
-    amount: float
-    segment: str | None
-
-
 def live_metrics(
     claims: DataFrame,
     losses: DataFrame,
@@ -56,21 +29,7 @@ def live_metrics(
 ) -> StreamJob:
     """Per segment, the errors of the claims whose newest statement and loss are both usable."""
     scored = model.score(claims, keep=["id", "message_id", "sent_at", segment])
-    messages = _as_messages(scored, False, "sent_at", "prediction", F.col(segment)).union(
-        _as_messages(losses, True, "settled_at", "loss", F.lit(None))
-    )
-    changes = (
-        thin_repeats(messages, ["id", "is_loss"], newest_by=["micros", "message_id"])
-        .withColumn("block", F.shiftright("id", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            _revise_block,
-            _CHANGE_SCHEMA,
-            f"newest array<struct<{_MESSAGE_FIELDS}>>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    changes = pair_changes(scored, losses, segment).withColumnRenamed("group", "segment")
     spark = claims.sparkSession
     totals = IncrementalTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _merge_totals)
 
@@ -91,53 +50,6 @@ def live_metrics(
     return StreamJob(changes, folder, write_batch, result)
 
 
-def _as_messages(
-    feed: DataFrame, is_loss: bool, event_time: str, amount: str, segment: Column
-) -> DataFrame:
-    return feed.where(is_placeable(event_time)).select(
-        "id",
-        F.lit(is_loss).alias("is_loss"),
-        F.unix_micros(event_time).alias("micros"),
-        "message_id",
-        finite_or_null(amount).alias("amount"),
-        segment.cast("string").alias("segment"),
-    )
-
-
-def _revise_block(
-    _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take in a block's new messages, and emit the pairs to subtract and to add."""
-    stored = map(_Message._make, state.get[0] if state.exists else [])
-    before = {(message.id, message.is_loss): message for message in stored}
-    after, touched = dict(before), set()
-    for frame in frames:
-        for message in map(_Message, *(frame[field].tolist() for field in _Message._fields)):
-            held = after.get((message.id, message.is_loss))
-            if not held or (message.micros, message.message_id) > (held.micros, held.message_id):
-                after[message.id, message.is_loss] = message
-                touched.add(message.id)
-    state.update(([tuple(message) for message in after.values()],))
-    changes = [
-        (sign, *pair)
-        for claim_id in touched
-        for sign, pair in ((-1, _pair(before, claim_id)), (1, _pair(after, claim_id)))
-        if pair
-    ]
-    if changes:
-        yield pd.DataFrame(changes, columns=["sign", "segment", "prediction", "loss"])
-
-
-def _pair(
-    newest: dict[tuple[int, bool], _Message], claim_id: int
-) -> tuple[str | None, float, float] | None:
-    """A claim's segment, prediction and loss, if it has both numbers."""
-    claim, settlement = newest.get((claim_id, False)), newest.get((claim_id, True))
-    if not claim or not settlement or math.isnan(claim.amount + settlement.amount):
-        return None
-    return claim.segment, claim.amount, settlement.amount
-
-
 def _signed_amounts(changes: DataFrame) -> DataFrame:
     """What each change adds to the totals.
 
