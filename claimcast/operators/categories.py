@@ -110,8 +110,8 @@ def drop_high_cardinality(
     claims: DataFrame, limit: int = MAX_TREE_CATEGORIES, excluded: Collection[str] = EXCLUDED
 ) -> DataFrame:
     """The claims without the excluded columns and those with more than ``limit`` categories."""
-    too_many = [column for column, count in cardinalities(claims).items() if count > limit]
-    return claims.drop(*excluded, *too_many)
+    kept = claims.drop(*excluded)
+    return kept.drop(*(column for column, count in cardinalities(kept).items() if count > limit))
 
 
 def untrained_categories(

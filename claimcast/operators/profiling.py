@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.functions.metrics import loss_range
 from claimcast.functions.missing import finite_or_null, float_columns, is_finite
-from claimcast.operators.moments import Moments, collect_moments
 from claimcast.operators.ordering import exact_quantiles, running_totals
 from claimcast.operators.reshape import (
     column_groups,
@@ -121,21 +119,27 @@ def approx_cardinality(claims: DataFrame) -> DataFrame:
 def correlations(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of columns, over the rows where both are finite.
 
-    Rows are summarised once, grouped by which of their values are finite. Each pair then adds
-    up the groups that have both of its columns.
+    Each task sums its own rows per pair, so only a few numbers per pair are shuffled.
     """
-    finite = F.concat(*(F.when(is_finite(column), "y").otherwise("n") for column in columns))
-    values = F.array(*(F.zeroifnull(finite_or_null(column)) for column in columns))
-    groups = collect_moments(claims, finite, values)
-    rows = []
-    for a, b in combinations(range(len(columns)), 2):
-        parts = (m.select([a, b]) for has, m in groups.items() if has[a] == has[b] == "y")
-        pair = sum(parts, Moments.empty(2))
-        spread = np.sqrt(pair.scatter.diagonal()).prod()
-        coefficient = float(np.clip(pair.scatter[0, 1] / spread, -1, 1)) if spread else None
-        rows.append((columns[a], columns[b], pair.n_rows, coefficient))
-    schema = "column_a string, column_b string, n_rows bigint, correlation double"
-    return small_table(claims.sparkSession, rows, schema)
+    last = F.lit(len(columns) - 1)
+    x, y = F.col("values")[F.col("a")], F.col("values")[F.col("b")]
+    spread = F.sqrt(F.regr_sxx("y", "x")) * F.sqrt(F.regr_syy("y", "x"))
+    ratio = F.try_divide(F.regr_sxy("y", "x"), spread)
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    coefficient = F.when(both_vary, F.signum(ratio) * F.least(F.abs(ratio), F.lit(1.0)))
+    found = (
+        claims.select(F.array(*map(finite_or_null, columns)).alias("values"))
+        .withColumn("a", F.explode(F.lit(list(range(len(columns) - 1))).cast("array<int>")))
+        .withColumn("b", F.explode(F.sequence(F.col("a") + 1, last)))
+        .select("a", "b", x.alias("x"), y.alias("y"))
+        .dropna()
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("n_rows"), coefficient.alias("correlation"))
+    )
+    pairs = [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)]
+    schema = "a int, b int, column_a string, column_b string"
+    named = small_table(claims.sparkSession, pairs, schema).join(found, ["a", "b"], "left")
+    return named.drop("a", "b").fillna(0, ["n_rows"])
 
 
 def _with_percentiles(

@@ -59,15 +59,17 @@ MAX_LOSS_SQL = "SELECT list_max(list(loss)) AS max_loss FROM train_claims"
 
 
 def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of the known losses, asked in SQL of the registered claims."""
+    """The range of the loss, asked in SQL of the registered claims."""
     register_claims(read_table(spark, data_dir, "train_claims"))
     return spark.sql(
         "SELECT avg(c.label) AS avg_loss, min(c.label) AS min_loss, max(c.label) AS max_loss"
-        f" FROM {VIEW_NAME} AS c WHERE NOT isnan(c.label)"
+        f" FROM {VIEW_NAME} AS c"
     )
 
 
-KNOWN_LOSS_RANGE_SQL = f"SELECT {LOSS_RANGE} FROM train_claims WHERE NOT isnan(loss)"
+RAW_LOSS_RANGE_SQL = """
+    SELECT avg(loss) AS avg_loss, min(loss) AS min_loss, list_max(list(loss)) AS max_loss
+    FROM train_claims"""
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
