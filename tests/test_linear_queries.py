@@ -117,6 +117,47 @@ def test_grid_search_marks_the_lowest_error(spark, medium_dir, inputs):
     assert rows[0].mean_rmse == pytest.approx(np.mean(errors), rel=1e-5)
 
 
+def test_regression_is_measured_on_both_splits(spark, medium_dir, inputs, weights):
+    rows = linear_models.linear_regression(spark, medium_dir).orderBy("split").collect()
+    for row, claims in zip(rows, (inputs.train, inputs.validation), strict=True):
+        rmse = inputs.rmse(claims, weights)
+        expected = len(claims), rmse, 1 - rmse**2 / claims.loss.var(ddof=0)
+        assert (row.n_rows, row.rmse, row.r2) == pytest.approx(expected, rel=1e-5)
+
+
+def test_batch_scoring_returns_every_claim(spark, medium_dir, inputs, scored_test):
+    found = linear_models.batch_score(spark, medium_dir).toPandas()
+    assert len(found) == len(inputs.test)
+    assert np.sort(found.loss.dropna()) == pytest.approx(scored_test, abs=0.5)
+
+
+def test_spark_ml_workflow_scores_the_validation_claims(spark, medium_dir, inputs, weights):
+    found = linear_models.fit_workflow(spark, medium_dir).toPandas().sort_values(["id", "loss"])
+    claims = inputs.validation.sort_values(["id", "loss"])
+    assert list(found.loss) == list(claims.loss)
+    assert found.prediction.to_numpy() == pytest.approx(inputs.predict(claims, weights), abs=25)
+
+
+def test_summary_of_the_folds(spark, medium_dir, inputs):
+    errors = inputs.fold_errors()
+    found = tuple(linear_models.cross_validate(spark, medium_dir).first())
+    assert found == pytest.approx((10, np.mean(errors), np.std(errors)), rel=1e-4)
+
+
+def test_the_winner_of_all_fold_errors_is_refitted(spark, medium_dir, inputs):
+    scores = linear_models.grid_search(spark, medium_dir).orderBy("fold").toPandas()
+    by_candidate = scores.groupby(["strength", "l1_share"]).rmse
+    assert list(by_candidate.size()) == [10] * 6
+    strength, l1_share = winner = by_candidate.mean().idxmin()
+    errors = inputs.fold_errors(strength=strength, l1_share=l1_share)
+    assert list(by_candidate.get_group(winner)) == pytest.approx(errors, rel=1e-5)
+
+    refitted = linear_models.best_model_refit(spark, medium_dir).toPandas()
+    assert set(zip(refitted.strength, refitted.l1_share)) == {winner}
+    expected = inputs.fit(inputs.train, strength=strength, l1_share=l1_share)
+    assert refitted.weight.to_numpy() == pytest.approx(expected, abs=0.5)
+
+
 def test_learning_curve(spark, medium_dir, inputs):
     rows = linear_models.learning_curve(spark, medium_dir).collect()
     assert [row.percent for row in rows] == [25, 50, 75, 100]
