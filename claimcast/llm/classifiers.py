@@ -47,6 +47,19 @@ def labelled_examples(
     ).coalesce(_EXAMPLE_PARTITIONS)
 
 
+def laid_out(examples: DataFrame, description: Column, partitions: int) -> DataFrame:
+    """Store the examples with a description in place of their text, divided by ``family``.
+
+    The layout follows from the rows alone, so a fit is the same on any cluster. If the number of
+    partitions is a multiple of ``FOLDS``, each holds a single fold.
+    """
+    return materialize(
+        examples.select("family", "fold", "label", description)
+        .repartitionById(partitions, F.pmod("family", F.lit(partitions)).cast("int"))
+        .sortWithinPartitions("family", "label")
+    )
+
+
 def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
     """The rising curve from ``raw`` scores of unseen examples to the share with ``label`` 1.
 

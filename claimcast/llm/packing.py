@@ -27,7 +27,8 @@ SEQUENCE_SCHEMA = (
     " position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, doc_nos array<bigint>,"
     " doc_offsets array<bigint>"
 )
-_ENCODED_AT_ONCE = 2**22
+# Encoding takes about twenty times as many bytes as its texts have.
+_ENCODED_AT_ONCE = 2**21
 
 
 def pack_documents(
@@ -136,6 +137,8 @@ def _pack_shard(
         columns["sequence_no"] = np.arange(n_sequences, n_sequences + count)
         n_sequences, n_documents = n_sequences + count, n_documents + len(doc_ids)
         yield pa.RecordBatch.from_pydict(columns, schema)
+        # A worker outlives its task, and would otherwise keep this memory from all later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def _pools(

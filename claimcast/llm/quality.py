@@ -6,6 +6,7 @@ both the model and the out-of-fold models whose scores calibrate it.
 """
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,12 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.draws import SEED
-from claimcast.llm.classifiers import FOLDS, as_lists, fit_calibration, share, with_calibrated_score
+from claimcast.llm.classifiers import (
+    FOLDS,
+    as_lists,
+    fit_calibration,
+    laid_out,
+    share,
+    with_calibrated_score,
+)
 from claimcast.llm.columns import from_text, unused_name
 from claimcast.llm.ragged import Ragged
 from claimcast.llm.words import LETTERS, NOT_SPACE, Words, belongs, byte_class, shingles
-from claimcast.operators.moments import Moments, as_matrix, collect_moments
-from claimcast.sources.folders import materialize
+from claimcast.operators.moments import MOMENT_FIELDS, Moments, as_matrix, read_moments
 
 # The kinds of bytes whose shares describe a text.
 _BYTE_KINDS = (
@@ -39,6 +46,7 @@ _SENTENCE_ENDS = byte_class(b".!?\"'")
 _NOT_LINE_BREAK = byte_class(set(range(256)) - set(b"\r\n"))
 # A statistic that hardly varies among the examples must not be blown up.
 _MIN_DEVIATION = 0.05
+_PARTITIONS_PER_FOLD = 2
 
 
 @dataclass(frozen=True)
@@ -83,21 +91,16 @@ class QualityModel:
         examples every score is 0.5, and with only one label every score is that label.
         """
         described = from_text(_statistics_field, "statistics array<double>")["statistics"]
-        rows = materialize(examples.select("fold", "label", described.alias("statistics")))
+        rows = laid_out(examples, described.alias("statistics"), _PARTITIONS_PER_FOLD * FOLDS)
         count = document_statistics(pa.array([""])).shape[1]
         spread = (F.stddev_pop(F.col("statistics")[slot]) for slot in range(count))
         deviations = np.fmax(np.array(rows.agg(*spread).first(), float), _MIN_DEVIATION)
         features = FourierFeatures.draw(deviations * bandwidth * np.sqrt(count), n_features, seed)
-
-        @F.arrow_udf("array<double>")
-        def equation(statistics: pa.Array, label: pa.Array) -> pa.Array:
-            return as_lists(np.column_stack([features.of(as_matrix(statistics)), label]))
-
-        sums = collect_moments(rows, F.col("fold"), equation("statistics", "label"))
+        sums = _normal_equations(rows, features)
         nothing = Moments.empty(n_features + 1)
         # Each fold is left out in turn, and at last none.
         *out_of_fold, weights = (
-            _solve_ridge(sum((sums[f] for f in sorted(sums) if f != left_out), nothing), penalty)
+            _solve_ridge(sum((part for fold, part in sums if fold != left_out), nothing), penalty)
             for left_out in range(FOLDS + 1)
         )
 
@@ -159,6 +162,22 @@ def document_statistics(strings: pa.Array) -> np.ndarray:
     return np.column_stack([*np.log1p(lengths), *np.sqrt(shares)])
 
 
+def _normal_equations(rows: DataFrame, features: FourierFeatures) -> list[tuple[int, Moments]]:
+    """Each partition's fold, and its centred sums of products of the features and the label."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = Moments.empty(len(features.phases) + 1)
+        for batch in filter(len, batches):
+            fold, expanded = batch["fold"][:1], features.of(as_matrix(batch["statistics"]))
+            total += Moments.of(np.column_stack([expanded, batch["label"]]))
+        if total.n_rows:
+            fields = [fold, *([field] for field in total.to_fields())]
+            yield pa.record_batch(fields, ["group", "n_rows", "mean", "scatter"])
+
+    sums = rows.mapInArrow(add_up, f"group int, {MOMENT_FIELDS}").toArrow()
+    return [part for batch in filter(len, sums.to_batches()) for part in read_moments(batch)]
+
+
 def _solve_ridge(moments: Moments, penalty: float) -> np.ndarray:
     """The weights and the unpenalised intercept that predict the last column from the others."""
     gram, right_side = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]

@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.draws import SEED
-from claimcast.llm.classifiers import FOLDS, as_lists, fit_calibration, with_calibrated_score
+from claimcast.llm.classifiers import (
+    FOLDS,
+    as_lists,
+    fit_calibration,
+    laid_out,
+    with_calibrated_score,
+)
 from claimcast.llm.columns import broadcast_model, from_text, unused_name
 from claimcast.llm.ragged import Ragged
 from claimcast.llm.toxicity_features import (
@@ -67,13 +73,7 @@ class ToxicityModel:
         learned = learn_lexicon(examples, max_terms)
         lexicons = broadcast_model(examples.sparkSession, (learned, *listed))
         features = _features(lexicons, F.col("fold")).alias("features")
-        # Spark ML draws its bin boundaries by position, so the layout follows from the rows alone.
-        place = F.pmod("family", F.lit(_TREE_PARTITIONS)).cast("int")
-        rows = materialize(
-            examples.select("family", "fold", "label", features)
-            .repartitionById(_TREE_PARTITIONS, place)
-            .sortWithinPartitions("family", "label")
-        )
+        rows = laid_out(examples, features, _TREE_PARTITIONS)
         is_held_back = F.col("fold") == FOLDS - 1
         learner = GBTClassifier(
             maxIter=num_trees, maxDepth=max_depth, stepSize=0.3, maxBins=64, seed=seed
