@@ -89,10 +89,12 @@ def assign_copies(
     wanted = wanted.withColumn("copies", rate * F.col("count"))
     rounded = _round_up_the_tree(wanted, max(leaves.values(), default=1), fan_in, seed)
 
-    unit = unused_name()
+    own_key, unit = unused_name(), unused_name()
     kept = F.struct("key", "size", "count", "source_size", "target", "copies").alias(unit)
     # A merge join keeps equal rows together, so that consecutive numbers can deal out their copies.
-    joined = documents.join(rounded.select(kept).hint("merge"), key == F.col(f"{unit}.key"))
+    joined = documents.withColumn(own_key, key).join(
+        rounded.select(kept).hint("merge"), F.col(own_key) == F.col(f"{unit}.key")
+    )
     place = F.monotonically_increasing_id() % F.col(f"{unit}.count")
     joined = joined.withColumn(unit, F.col(unit).withField("place", place))
     before, through = (
@@ -100,7 +102,7 @@ def assign_copies(
         for step in (0, 1)
     )
     added = {name: F.col(unit)[name] for name in ("size", "source_size", "target")}
-    return joined.withColumns(added | {"copies": through - before}).drop(unit)
+    return joined.withColumns(added | {"copies": through - before}).drop(own_key, unit)
 
 
 def mix_sources(documents: DataFrame, weights: Weights, **settings) -> DataFrame:
