@@ -51,7 +51,8 @@ def rows() -> list[tuple]:
     edge = [" ".join(prose(seed, 104).split()[:n]) for seed in (4, 5) for n in (104, 88 - seed)]
     texts = [original, original.upper(), *edited, *quoting, *sliding, *edge, *[prose(6)] * 150]
     draw.shuffle(texts)
-    return made_up.numbered(texts) + made_up.ODD_ROWS + [(None, original, "web")]
+    found = made_up.numbered(texts) + made_up.ODD_ROWS + [(None, original, "web")]
+    return sorted(found, key=lambda row: (row[0] is None, row[0]))
 
 
 @pytest.fixture(scope="module")
