@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from claimcast.llm.columns import SLICE_BYTES, broadcast_model, clean_text, slices
 from claimcast.llm.tokenizer import Tokenizer
 from claimcast.operators.ordering import running_totals
+from claimcast.operators.skew import broadcast_if_small
+from claimcast.sources.folders import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 WINDOW_SCHEMA = (
@@ -79,6 +81,9 @@ def format_conversations(
     once. A system turn counts as such if it comes first. Turns are never cut: one that cannot fit
     beside the system turn gets a window of its own, marked ``over_budget``.
 
+    A conversation of one section is shuffled once, and its windows come out together and in order.
+    A longer one is ``divided`` among tasks. The input is read once for each of the two kinds.
+
     A null role or text is empty. Null ids form one conversation, and null turn numbers come last.
     Ties are ordered by role and text, and repeated rows are repeated turns. An empty table gives no
     rows, and further columns are ignored.
@@ -88,31 +93,23 @@ def format_conversations(
         "turn",
         clean_text("role").alias("role"),
         clean_text().alias("text"),
-        F.monotonically_increasing_id().alias("copy"),
-        F.lit(1).alias("n"),
     )
-    order = [F.asc_nulls_last("turn"), "role", "text", "copy"]
-    numbered = running_totals(rows, ["conv_id"], order, ["n"])
-
-    position, section_turns = F.col("n_through") - 1, windowing.section_turns
-    is_system = (position == 0) & (F.col("role") == "system")
-    needed_until = F.least(
-        F.col("n_total") - 1, F.when(~is_system, position + windowing.history_turns)
-    )
-    sections = F.sequence(F.floor(position / section_turns), F.floor(needed_until / section_turns))
-    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_ROLE_LINE_BREAK))
-    turn = F.struct(position.alias("position"), role.alias("role"), escape("text").alias("text"))
-    grouped = (
-        numbered.select("conv_id", F.explode(sections).alias("section"), turn.alias("turn"))
-        .groupBy("conv_id", "section")
-        .agg(
-            F.sort_array(F.collect_list("turn")).alias("turns"),
-            F.sum(F.octet_length("turn.text") + len(TURN_START + TURN_END)).alias("size"),
-        )
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = broadcast_if_small(
+        materialize(lengths.where(F.col("count") > windowing.section_turns).select("long_id"))
     )
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = _in_one_section(rows.join(long_ids, is_long, "left_anti"))
+    long = _in_many_sections(rows.join(long_ids, is_long, "left_semi"), windowing)
+
     shared = broadcast_model(turns.sparkSession, tokenizer)
     schema = StructType.fromDDL(WINDOW_SCHEMA)
-    return grouped.mapInArrow(partial(_windows, shared, windowing, to_arrow_schema(schema)), schema)
+    cut = partial(_windows, shared, windowing, to_arrow_schema(schema))
+    whole, divided = (
+        _gather_sections(placed).mapInArrow(cut, schema).withColumn("divided", F.lit(is_divided))
+        for placed, is_divided in ((short, False), (long, True))
+    )
+    return whole.union(divided)
 
 
 def escape(text: Column | str) -> Column:
@@ -145,6 +142,43 @@ def read_targets(text: Column | str, loss_spans: Column | str) -> Column:
     )
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _in_one_section(rows: DataFrame) -> DataFrame:
+    """Add the ``position`` and ``section`` of turns whose conversations are known to be short."""
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_turn_order()))
+    return rows.withColumns({"position": number - 1, "section": F.lit(0)})
+
+
+def _in_many_sections(rows: DataFrame, windowing: Windowing) -> DataFrame:
+    """Each turn with its ``position``, once for its ``section`` and for each that repeats it."""
+    rows = rows.withColumns({"copy": F.monotonically_increasing_id(), "n": F.lit(1)})
+    numbered = running_totals(rows, ["conv_id"], [*_turn_order(), "copy"], ["n"])
+    position, section_turns = F.col("n_through") - 1, windowing.section_turns
+    is_system = (position == 0) & (F.col("role") == "system")
+    needed_until = F.least(
+        F.col("n_total") - 1, F.when(~is_system, position + windowing.history_turns)
+    )
+    sections = F.sequence(F.floor(position / section_turns), F.floor(needed_until / section_turns))
+    return numbered.withColumn("position", position).withColumn("section", F.explode(sections))
+
+
+def _gather_sections(placed: DataFrame) -> DataFrame:
+    """One row per section, with its escaped ``turns`` in order and their ``size`` in bytes."""
+    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_ROLE_LINE_BREAK))
+    turn = F.struct("position", role.alias("role"), escape("text").alias("text"))
+    return (
+        placed.select("conv_id", "section", turn.alias("turn"))
+        .groupBy("conv_id", "section")
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.sum(F.octet_length("turn.text") + len(TURN_START + TURN_END)).alias("size"),
+        )
+    )
+
+
 def _windows(
     shared: Broadcast, windowing: Windowing, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -85,6 +86,30 @@ def test_ids_and_mask_agree_with_text_and_spans(windows, tokenizer):
         assert tokenizer.decode(ids[window.loss_mask]) == under_spans
 
 
+def test_only_conversations_longer_than_a_section_are_divided(spark, tokenizer):
+    lengths = {1: 16, 2: 17, None: 40} | dict.fromkeys(range(3, 30), 9)
+    rows = [
+        (conv_id, turn, "assistant", made_up.prose(turn, 10))
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    turns = small_table(spark, rows, SCHEMA).repartition(3)
+    windows = format_conversations(turns, tokenizer, TIGHT).collect()
+    assert {window.conv_id for window in windows if window.divided} == {2, None}
+    assert sum(len(window.loss_spans) for window in windows) == len(rows)
+    runs = groupby((w for w in windows if not w.divided), lambda window: window.conv_id)
+    firsts = [[window.first_turn for window in run] for _, run in runs]
+    assert len(firsts) == len(lengths) - 2
+    assert all(len(run) > 1 and run == sorted(run) for run in firsts)
+
+
+def test_short_conversations_are_shuffled_once(spark, tokenizer, capsys):
+    turns = small_table(spark, conversations(), SCHEMA)
+    format_conversations(turns, tokenizer, TIGHT).where("NOT divided").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == plan.count("MapInArrow") == 1
+
+
 def test_windows_are_filled_and_history_gives_way_to_new_turns():
     windowing = Windowing(max_tokens=100, history_turns=2, history_tokens=45)
     sizes = np.array([10, 40, 20, 20, 30, 30, 85, 200, 5])
