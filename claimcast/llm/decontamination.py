@@ -3,12 +3,15 @@
 Texts are normalised to their words: the runs of digits, letters and non-ASCII characters, with A to
 Z in lower case. The automaton reads each word as a three-symbol code of its place in the
 benchmark's vocabulary. That halves its size, and a match's position tells the word that it ends on.
+
+A benchmark that is too large for one broadcast is applied in parts, one scan each, with the same
+result.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import ahocorasick
 import numpy as np
@@ -18,22 +21,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.columns import broadcast_model, clean_text, from_text, with_fields
+from claimcast.llm.columns import broadcast_model, clean_text, from_text, unused_name, with_fields
 from claimcast.llm.ragged import Ragged
 from claimcast.llm.words import LETTERS_AND_DIGITS, Words, belongs, lower_ascii
+from claimcast.operators.ordering import running_totals
+from claimcast.operators.skew import broadcast_if_small
+from claimcast.sources.folders import materialize
 
 _SYMBOLS_PER_WORD = 3
+_COUNTS = "n_words bigint, n_hit bigint"
+_SPANS = "spans array<struct<start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """An automaton whose matches are window numbers, with each window's width and items."""
+    """A benchmark's ``item_id`` and ``text``, in ``parts`` that each fit one automaton."""
 
-    vocabulary: pa.Array
-    automaton: ahocorasick.Automaton
-    widths: np.ndarray
-    items: Ragged
-    item_ids: pa.Array
+    parts: Sequence[DataFrame]
+    window: int
 
     @classmethod
     def build(
@@ -48,18 +53,42 @@ class BenchmarkIndex:
         A field of fewer words is one window, and one that is null or has no words gives none. Rows
         that share an ``item_id`` are one item, and so are those without one.
 
-        The automaton is broadcast and takes up to 200 times the size of the texts, so more than
-        ``max_bytes`` of them is an error. A larger benchmark can be applied in parts:
-        ``drop_contaminated`` with each in turn leaves exactly the same documents.
+        An automaton is broadcast and takes up to 200 times the size of its texts, so a part ends
+        with the field that brings it to ``max_bytes``. Only a single larger field is an error.
         """
-        parts = benchmark.select(
-            clean_text("item_id").alias("item_id"),
-            F.explode(F.array(*map(clean_text, fields))).alias("text"),
-        ).distinct()
-        size = parts.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0]
-        if (size or 0) > max_bytes:
-            raise ValueError(f"The benchmark has {size:,} bytes, more than max_bytes={max_bytes:,}")
-        table = parts.toArrow().sort_by("item_id")
+        texts = (
+            benchmark.select(
+                clean_text("item_id").alias("item_id"),
+                F.explode(F.array(*map(clean_text, fields))).alias("text"),
+            )
+            .distinct()
+            .withColumn("size", F.octet_length("item_id") + F.octet_length("text"))
+        )
+        total, largest = texts.agg(F.zeroifnull(F.sum("size")), F.max("size")).first()
+        if total <= max_bytes:
+            return cls([texts], window)
+        if largest > max_bytes:
+            raise ValueError(f"One field has {largest:,} bytes, more than max_bytes={max_bytes:,}")
+        part = F.expr(f"(size_through - size) DIV {max_bytes}").alias("part")
+        ordered = running_totals(texts, [], ["item_id", "text"], ["size"])
+        dealt = materialize(ordered.select("item_id", "text", part))
+        n_parts = dealt.agg(F.max("part")).first()[0] + 1
+        return cls([dealt.where(F.col("part") == number) for number in range(n_parts)], window)
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """An automaton whose matches are window numbers, with each window's width and items."""
+
+    vocabulary: pa.Array
+    automaton: ahocorasick.Automaton
+    widths: np.ndarray
+    items: Ragged
+    item_ids: pa.Array
+
+    @classmethod
+    def build(cls, part: DataFrame, window: int) -> "_Matcher":
+        table = part.select("item_id", "text").toArrow().sort_by("item_id")
         items = table["item_id"].combine_chunks().dictionary_encode()
         words, spelled = _normalise(Ragged.from_strings(table["text"].combine_chunks()))
         vocabulary = spelled.unique()
@@ -81,28 +110,67 @@ class BenchmarkIndex:
 
 
 def find_benchmark_passages(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans`` to every row, without a shuffle.
+    """Add ``n_words``, ``n_hit``, ``item_ids`` and ``spans`` to every row.
 
     A word is hit if it lies in an occurrence of a window. ``item_ids`` are the items of those
     windows, as sorted strings. ``spans`` are the runs of hit words, as ``start`` and exclusive
-    ``end`` in code points of the original text.
+    ``end`` in code points of the original text. An index of one part needs no shuffle.
 
     A null text has no words. Each row is judged by itself, so null ids, repeated rows and empty
     tables need no rule.
     """
-    return with_fields(documents, _passages(documents, index))
+    if len(index.parts) == 1:
+        return with_fields(documents, _passages(_broadcast(index.parts[0], index.window)))
+    found = unused_name()
+    hits = _hits_of_all_parts(documents, index).select(F.struct("*").alias(found))
+    same_text = _text_digest() == F.col(found)["digest"]
+    joined = documents.join(broadcast_if_small(hits), same_text, "left")
+    item_ids, spans = (F.coalesce(F.col(found)[name], F.array()) for name in ("item_ids", "spans"))
+    merged = from_text(_merge_spans, f"{_COUNTS}, {_SPANS}", spans)
+    fields = merged["n_words"], merged["n_hit"], item_ids, merged["spans"]
+    names = "n_words", "n_hit", "item_ids", "spans"
+    return joined.withColumns(dict(zip(names, fields))).drop(found)
 
 
 def drop_contaminated(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The rows in which no word is hit, unchanged."""
-    return documents.where(_passages(documents, index)["n_hit"] == 0)
+    if len(index.parts) == 1:
+        return documents.where(_passages(_broadcast(index.parts[0], index.window))["n_hit"] == 0)
+    digest = unused_name()
+    hits = _hits_of_all_parts(documents, index).select(F.col("digest").alias(digest))
+    return documents.join(broadcast_if_small(hits), _text_digest() == F.col(digest), "left_anti")
 
 
-def _passages(documents: DataFrame, index: BenchmarkIndex) -> Column:
-    return from_text(
-        partial(_scan, broadcast_model(documents.sparkSession, index)),
-        "n_words bigint, n_hit bigint, item_ids array<string>,"
-        " spans array<struct<start: bigint, end: bigint>>",
+def _broadcast(part: DataFrame, window: int) -> Broadcast:
+    return broadcast_model(part.sparkSession, _Matcher.build(part, window))
+
+
+def _passages(matcher: Broadcast) -> Column:
+    return from_text(partial(_scan, matcher), f"{_COUNTS}, item_ids array<string>, {_SPANS}")
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(clean_text(), 256))
+
+
+def _hits_of_all_parts(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The ``digest`` of each text that is hit, with its ``item_ids`` and every part's ``spans``.
+
+    A part's hits are stored before its automaton is released, so only one is in memory at a time.
+    """
+    found = []
+    for part in index.parts:
+        matcher = _broadcast(part, index.window)
+        # A plain filter would be moved below the projection, and each text scanned twice.
+        if_hit = F.filter(F.array(_passages(matcher)), lambda passages: passages["n_hit"] > 0)
+        hits = documents.select(_text_digest().alias("digest"), F.inline(if_hit))
+        found.append(materialize(hits))
+        matcher.destroy()
+    item_ids, spans = (F.flatten(F.collect_set(name)) for name in ("item_ids", "spans"))
+    return materialize(
+        reduce(DataFrame.union, found)
+        .groupBy("digest")
+        .agg(F.array_sort(F.array_distinct(item_ids)).alias("item_ids"), spans.alias("spans"))
     )
 
 
@@ -122,25 +190,44 @@ def _as_symbols(words: pa.Array, vocabulary: pa.Array) -> str:
 
 
 def _scan(shared: Broadcast, strings: pa.Array) -> dict:
-    index, texts = shared.value, Ragged.from_strings(strings)
+    matcher, texts = shared.value, Ragged.from_strings(strings)
     words, spelled = _normalise(texts)
-    found = index.automaton.iter(_as_symbols(spelled, index.vocabulary)) if len(index.items) else ()
+    symbols = _as_symbols(spelled, matcher.vocabulary)
+    found = matcher.automaton.iter(symbols) if len(matcher.items) else ()
     ends, windows = np.fromiter(found, np.dtype((np.int64, 2))).T
     last, owners = ends // _SYMBOLS_PER_WORD, words.starts.owners()
-    first = last - index.widths[windows] + 1
+    first = last - matcher.widths[windows] + 1
     in_one_text = owners[first] == owners[last]
     first, last, windows = first[in_one_text], last[in_one_text], windows[in_one_text]
 
-    room = len(owners) + 1
-    depth = np.cumsum(np.bincount(first, minlength=room) - np.bincount(last + 1, minlength=room))
-    hit = words.starts.holding(depth[:-1] > 0)
     by_text = Ragged(windows, np.searchsorted(last, words.starts.offsets)).distinct()
-    items = Ragged.from_arrow(index.items.to_arrow().take(by_text.values))
+    items = Ragged.from_arrow(matcher.items.to_arrow().take(by_text.values))
     items = Ragged(items.values, items.offsets[by_text.offsets]).distinct()
+    item_ids = items.holding(matcher.item_ids.take(items.values)).to_arrow()
+    return _coverage(texts, words, first, last + 1) | {"item_ids": item_ids}
+
+
+def _merge_spans(strings: pa.Array, spans: pa.Array) -> dict:
+    """The coverage of each text by spans that may overlap or adjoin."""
+    texts = Ragged.from_strings(strings)
+    words = Words.split(texts, LETTERS_AND_DIGITS)
+    origins, word_starts = _in_code_points(texts, texts.offsets[:-1], words.starts.values)
+    origins = np.repeat(origins, spans.value_lengths().to_numpy())
+    first, end = (
+        np.searchsorted(word_starts, origins + spans.flatten().field(name).to_numpy())
+        for name in ("start", "end")
+    )
+    return _coverage(texts, words, first, end)
+
+
+def _coverage(texts: Ragged, words: Words, first: np.ndarray, end: np.ndarray) -> dict:
+    """``n_words``, ``n_hit`` and ``spans``, given ranges of hit words in the batch."""
+    room = len(words.sizes) + 1
+    depth = np.cumsum(np.bincount(first, minlength=room) - np.bincount(end, minlength=room))
+    hit = words.starts.holding(depth[:-1] > 0)
     return {
         "n_words": hit.lengths,
         "n_hit": hit.count(hit.values),
-        "item_ids": items.holding(index.item_ids.take(items.values)).to_arrow(),
         "spans": _original_spans(texts, words, hit),
     }
 
@@ -149,10 +236,11 @@ def _original_spans(texts: Ragged, words: Words, hit: Ragged) -> pa.Array:
     starts = words.starts.where(hit.values > hit.shifted(1))
     closing = hit.values > hit.shifted(-1)
     ends = words.starts.values[closing] + words.sizes[closing]
-    continuation_bytes = np.flatnonzero(texts.values >> 6 == 0b10)
-    origin, start, end = (
-        offsets - np.searchsorted(continuation_bytes, offsets)
-        for offsets in (texts.offsets[starts.owners()], starts.values, ends)
-    )
+    origin, start, end = _in_code_points(texts, texts.offsets[starts.owners()], starts.values, ends)
     spans = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
     return starts.holding(spans).to_arrow()
+
+
+def _in_code_points(texts: Ragged, *byte_offsets: np.ndarray) -> list[np.ndarray]:
+    continuation_bytes = np.flatnonzero(texts.values >> 6 == 0b10)
+    return [offsets - np.searchsorted(continuation_bytes, offsets) for offsets in byte_offsets]

@@ -18,7 +18,11 @@ ITEMS = [
     (10, "a b a b", "c"),
     (10, None, "?!"),
     (11, "A, B; A", ""),
+    (12, "c ab c ab c ab c ab c ab c ab c ab c", "é𝐀"),
+    (3, "b a c", "a b a"),
 ]
+# Bounds that give one automaton, and several.
+in_one_part_and_in_several = pytest.mark.parametrize("max_bytes", [1000, 40])
 
 
 def index_of(spark, items, **settings) -> BenchmarkIndex:
@@ -42,21 +46,26 @@ def by_brute_force(text: str | None) -> tuple:
     return len(words), len(hit), sorted(items), starts, ends
 
 
-def test_hits_items_and_spans_are_those_of_brute_force(spark):
+@in_one_part_and_in_several
+def test_hits_items_and_spans_are_those_of_brute_force(spark, max_bytes):
+    index = index_of(spark, ITEMS, max_bytes=max_bytes)
+    assert (len(index.parts) > 1) == (max_bytes == 40)
     draw = random.Random(1)
     pieces = ["a", "B", "c", "ab", "é𝐀", " ", " ", "--", "\n"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(300)]
     texts += ["a b", "a", "𝐀𝐁 «x» WHICH río--runs\nthrough it; the Ébro of"]
     rows = made_up.numbered(texts) + made_up.ODD_ROWS
-    found = find_benchmark_passages(made_up.documents(spark, rows), index_of(spark, ITEMS))
+    found = find_benchmark_passages(made_up.documents(spark, rows), index)
     columns = found.select("doc_id", "n_words", "n_hit", "item_ids", "spans.start", "spans.end")
     assert_same_rows(columns, [(doc_id, *by_brute_force(text)) for doc_id, text, _ in rows])
     spans = found.where("doc_id = 302").first().spans
     assert [texts[-1][slice(*s)] for s in spans] == ["WHICH río--runs\nthrough", "the Ébro of"]
 
 
-def test_other_columns_are_kept(spark, odd_documents):
-    index = index_of(spark, [(1, "one two", None)])
+@in_one_part_and_in_several
+def test_other_columns_are_kept(spark, odd_documents, max_bytes):
+    items = [(0, "found nowhere " * 2, "nor is this one"), (1, "one two", None)]
+    index = index_of(spark, items, max_bytes=max_bytes)
     added = ["n_words", "n_hit", "item_ids", "spans"]
     made_up.assert_only_adds(find_benchmark_passages(odd_documents, index), odd_documents, added)
     clean = odd_documents.where("doc_id IS NULL OR doc_id NOT IN (9004, 9005)")
@@ -66,9 +75,10 @@ def test_other_columns_are_kept(spark, odd_documents):
 def test_empty_tables(spark, odd_documents, no_documents):
     assert drop_contaminated(odd_documents, index_of(spark, [])).count() == len(made_up.ODD_ROWS)
     assert find_benchmark_passages(no_documents, index_of(spark, ITEMS)).isEmpty()
+    assert find_benchmark_passages(no_documents, index_of(spark, ITEMS, max_bytes=80)).isEmpty()
 
 
-def test_a_benchmark_over_the_size_bound_is_refused(spark):
+def test_a_single_field_over_the_size_bound_is_refused(spark):
     with pytest.raises(ValueError, match="max_bytes"):
         index_of(spark, ITEMS, max_bytes=20)
 
