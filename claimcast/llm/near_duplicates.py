@@ -84,8 +84,9 @@ def find_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``, with all its columns.
 
-    It is the one with the smallest id, and stays once however often it is repeated. Rows without
-    words belong to no group, and all stay.
+    It is the one with the smallest id, and stays once however often it is repeated. Ties are
+    settled by a hash of the text and then of the whole row, never by the order of the input. Rows
+    without words belong to no group, and all stay.
     """
     groups = find_near_duplicates(documents, **settings).where("n_shingles > 0")
     key = unused_name()
@@ -97,8 +98,13 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     listed = document_key() == F.col(key)
     untouched = documents.join(broadcast_if_small(affected.select(key)), listed, "left_anti")
     repeated_firsts = broadcast_if_small(affected.where("is_first").select(key))
-    repeated = documents.join(repeated_firsts, listed, "left_semi")
-    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+    once_each = (
+        documents.join(repeated_firsts, listed, "left_semi")
+        .select(document_key().alias("key"), F.struct("*").alias("row"))
+        .groupBy("key")
+        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    )
+    return untouched.union(once_each.select("row.*"))
 
 
 def _in_shared_buckets(nodes: DataFrame) -> DataFrame:

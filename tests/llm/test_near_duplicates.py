@@ -77,6 +77,16 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, groups):
     made_up.assert_only_adds(drop_near_duplicates(table), made_up.with_clashing_columns(firsts), [])
 
 
+def test_rows_that_tie_in_id_and_text_leave_the_same_one_in_any_order(spark):
+    tied = [(1, made_up.prose(1), source) for source in ("books", None, "web", "news")]
+    forwards, backwards = (
+        drop_near_duplicates(made_up.documents(spark, rows)).collect()
+        for rows in (tied, tied[::-1])
+    )
+    assert forwards == backwards
+    assert len(forwards) == 1 and tuple(forwards[0]) in tied
+
+
 def test_no_documents_give_no_groups(no_documents):
     assert drop_near_duplicates(no_documents).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
