@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.functions.draws import SEED
-from claimcast.models.export import EXPORT_SCHEMA, node_table, saved_nodes, tree_weight
+from claimcast.models.export import EXPORT_SCHEMA, node_table, saved_nodes, stack_trees, tree_weight
 from claimcast.models.features import FeatureSpace
 from claimcast.models.heap import HeapBudget
 from claimcast.models.trees import TreeModels, split_gains
-from claimcast.operators.reshape import stack
 from claimcast.operators.skew import count_copies, deal_copies
-from claimcast.sources.folders import materialize
+from claimcast.sources.folders import materialize, scratch_path
 from claimcast.sources.tables import small_table
 
 # Unless a number of partitions is given, each holds about this many bytes of features.
@@ -122,18 +121,19 @@ TreeSettings = Boosting | Forest
 
 @dataclass(frozen=True)
 class FittedPart:
-    """The saved ``nodes`` of a Spark ML model, which of its trees to use, and its ``params``."""
+    """The ``path`` of a saved Spark ML model, which of its trees to use, and its ``params``."""
 
-    nodes: DataFrame
+    path: str
     tree_ids: Sequence[int]
     params: Mapping[str, object]
 
     @classmethod
     def of(cls, spark: SparkSession, model: Model) -> "FittedPart":
         """Save the model. A tree whose bootstrap drew no row at all is not used."""
-        nodes, tree_ids = saved_nodes(spark, model), range(model.getNumTrees)
+        path, tree_ids = scratch_path(spark, "tree-model"), range(model.getNumTrees)
+        model.save(path)
         if any(tree.numNodes == 1 for tree in model.trees):
-            roots = nodes.where("id = 0 AND rawCount > 0").collect()
+            roots = saved_nodes(spark, path).where("id = 0 AND rawCount > 0").collect()
             tree_ids = sorted(root.treeID for root in roots)
         params = {
             re.sub("(?=[A-Z])", "_", name).lower(): model.getOrDefault(name)
@@ -141,34 +141,47 @@ class FittedPart:
             if model.hasParam(name)
         }
         # Boosting has no such parameter: it never draws with replacement.
-        return cls(nodes, tree_ids, {"bootstrap": False} | params)
+        return cls(path, tree_ids, {"bootstrap": False} | params)
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A fitted model as stored ``nodes``, and the ``params`` that Spark ML really used for it.
+    """A fitted model as stored ``nodes``, and the saved ``parts`` that they come from.
 
-    It has no trees if there were no rows to learn from.
+    The parts know a category by its place in ``fitted_labels``. The model has no trees if there
+    were no rows to learn from.
     """
 
     space: FeatureSpace
     settings: TreeSettings
     nodes: DataFrame
-    num_trees: int = 0
-    params: Mapping[str, object] = field(default_factory=dict)
+    parts: Sequence[FittedPart] = ()
+    fitted_labels: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @classmethod
     def of(
-        cls, space: FeatureSpace, settings: TreeSettings, parts: Sequence[FittedPart]
+        cls,
+        spark: SparkSession,
+        space: FeatureSpace,
+        settings: TreeSettings,
+        parts: Sequence[FittedPart],
     ) -> "Ensemble":
         """The model of the parts' trees, which were fitted on the codes of ``space``."""
-        tables, num_trees = [], 0
-        for part in parts:
-            place = F.array_position(F.lit(list(part.tree_ids)), F.col("treeID")).cast("int")
-            tables.append(part.nodes.where(place > 0).withColumn("tree_no", place + num_trees))
-            num_trees += len(part.tree_ids)
-        nodes = node_table(stack(tables), space, settings.name, settings.tree_weights(num_trees))
-        return cls(space, settings, materialize(nodes), num_trees, parts[0].params)
+        saved = stack_trees((saved_nodes(spark, part.path), part.tree_ids) for part in parts)
+        saved = saved.withColumn("tree_no", F.col("treeID") + 1)
+        weights = settings.tree_weights(sum(len(part.tree_ids) for part in parts))
+        nodes = materialize(node_table(saved, space, settings.name, weights))
+        return cls(space, settings, nodes, parts, space.labels)
+
+    @property
+    def num_trees(self) -> int:
+        """How many trees were grown."""
+        return sum(len(part.tree_ids) for part in self.parts)
+
+    @property
+    def params(self) -> Mapping[str, object]:
+        """The parameters that Spark ML really used."""
+        return self.parts[0].params if self.parts else {}
 
     def score(self, claims: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``prediction``, which is null if a feature is incomplete."""
@@ -264,9 +277,9 @@ class TrainingSet:
 
         ``params`` are passed on to Spark ML's estimator.
         """
+        spark = self.vectors.sparkSession
         if not self.n_rows:
-            no_nodes = small_table(self.vectors.sparkSession, [], EXPORT_SCHEMA)
-            return Ensemble(self.space, settings, no_nodes)
+            return Ensemble(self.space, settings, small_table(spark, [], EXPORT_SCHEMA))
         space, vectors = self.space, self.vectors
         if validation is not None:
             params["validationIndicatorCol"] = "held_out"
@@ -280,7 +293,7 @@ class TrainingSet:
             space, vectors = self._with_present_codes(vectors)
         grow = partial(self._grow, with_category_metadata(vectors, space), params)
         grown = self.side_by_side([partial(grow, part) for part in settings.parts()])
-        model = Ensemble.of(space, settings, [part for parts in grown for part in parts])
+        model = Ensemble.of(spark, space, settings, [part for parts in grown for part in parts])
         return replace(model, space=self.space)
 
     def side_by_side(self, fits: Sequence[Callable[[], Result]], parts: int = 1) -> list[Result]:

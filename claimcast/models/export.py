@@ -1,16 +1,16 @@
 """Turning Spark ML tree models into a table of nodes that names features and categories."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimcast.functions import sql
 from claimcast.models.features import FeatureSpace
 from claimcast.models.trees import NODE_SCHEMA
-from claimcast.sources.folders import scratch_path
+from claimcast.operators.reshape import stack
 
 # node_no is 1 for a root; the children of node n are 2n on the left and 2n + 1 on the right.
 EXPORT_SCHEMA = f"{NODE_SCHEMA}, node_no bigint"
@@ -23,15 +23,22 @@ _SAVED_SCHEMA = (
 )
 
 
-def saved_nodes(
-    spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel
-) -> DataFrame:
-    """Save a fitted model, which can then be let go, and return its nodes by ``treeID``."""
-    path = scratch_path(spark, "tree-model")
-    model.save(path)
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes, by ``treeID``, of the model that Spark ML saved at the path."""
     return spark.read.schema(_SAVED_SCHEMA).parquet(f"{path}/data").select("treeID", "nodeData.*")
 
 
+def stack_trees(parts: Iterable[tuple[DataFrame, Sequence[int]]]) -> DataFrame:
+    """The listed trees of each table, numbered through from 0. The first column names the tree."""
+    tables, n_trees = [], 0
+    for table, tree_ids in parts:
+        tree = table.columns[0]
+        place = F.array_position(F.lit(list(tree_ids)), F.col(tree)).cast("int") - 1
+        tables.append(table.where(place >= 0).withColumn(tree, place + n_trees))
+        n_trees += len(tree_ids)
+    return stack(tables)
+
+
 def node_table(
     saved: DataFrame, space: FeatureSpace, model_name: str, tree_weights: Sequence[float]
 ) -> DataFrame:

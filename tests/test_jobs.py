@@ -69,6 +69,8 @@ def test_training_job(spark, narrow_claims, unlabelled, tmp_path, kind):
     both = stock.selectExpr("id", "prediction AS stock").join(run.predictions, "id")
     assert both.where("split = 'test'").corr("stock", "prediction") > 0.93
     if kind != "linear":
+        winner = run.predictions.where("split = 'test'").select("id", "prediction")
+        assert_same_rows(stock.select("id", "prediction"), winner)
         regressor = load_workflow(spark, folders["workflow_dir"]).stages[-1]
         assert regressor.getNumTrees == params["num_trees"] == run.tuned.board.best.num_trees
         assert regressor.getMaxBins() == params["max_bins"] == run.tuned.board.best.max_bins
