@@ -12,12 +12,14 @@ from fractions import Fraction
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimcast.functions.draws import SEED
 from claimcast.llm.columns import clean_text, document_key, unused_name
+from claimcast.operators.ordering import with_rank
+from claimcast.operators.skew import broadcast_if_small
 from claimcast.sources.folders import materialize
 from claimcast.sources.tables import collect_bounded, small_table
 
@@ -63,8 +65,8 @@ def assign_copies(
     at most ``max_sources`` are collected; more are an error.
 
     Null is a source like any other. A null text has no words, and a row without words gets no copy.
-    Null ids need no rule. Repeated rows all count, and share their copies evenly; where Spark
-    splits them over tasks, each task may be one copy off. An empty table gives no rows.
+    Null ids need no rule. Rows with the same id, text and source all count, and share their copies
+    evenly, in the order of a hash of the whole row. An empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError(f"A tree node takes at least two fractions, not {fan_in}")
@@ -89,20 +91,19 @@ def assign_copies(
     wanted = wanted.withColumn("copies", rate * F.col("count"))
     rounded = _round_up_the_tree(wanted, max(leaves.values(), default=1), fan_in, seed)
 
-    own_key, unit = unused_name(), unused_name()
+    own_key, place, unit = unused_name(), unused_name(), unused_name()
     kept = F.struct("key", "size", "count", "source_size", "target", "copies").alias(unit)
-    # A merge join keeps equal rows together, so that consecutive numbers can deal out their copies.
-    joined = documents.withColumn(own_key, key).join(
+    placed = _number_repeats(documents, key, units.where("count > 1").select("key"), place)
+    # Both sides grow with the corpus, so neither is broadcast on the strength of an estimate.
+    joined = placed.withColumn(own_key, key).join(
         rounded.select(kept).hint("merge"), F.col(own_key) == F.col(f"{unit}.key")
     )
-    place = F.monotonically_increasing_id() % F.col(f"{unit}.count")
-    joined = joined.withColumn(unit, F.col(unit).withField("place", place))
     before, through = (
-        F.expr(f"CAST({unit}.copies AS DECIMAL(15)) * ({unit}.place + {step}) DIV {unit}.count")
+        F.expr(f"CAST({unit}.copies AS DECIMAL(15)) * ({place} + {step}) DIV {unit}.count")
         for step in (0, 1)
     )
     added = {name: F.col(unit)[name] for name in ("size", "source_size", "target")}
-    return joined.withColumns(added | {"copies": through - before}).drop(own_key, unit)
+    return joined.withColumns(added | {"copies": through - before}).drop(own_key, place, unit)
 
 
 def mix_sources(documents: DataFrame, weights: Weights, **settings) -> DataFrame:
@@ -136,6 +137,21 @@ def settle_pairwise(fractions: list[float], sizes: list[int], draws: list[float]
     return [part / size for part, size in zip(words, sizes)]
 
 
+def _number_repeats(documents: DataFrame, key: Column, repeated: DataFrame, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0. Only those of the ``repeated`` keys are sorted."""
+    first = F.lit(0).cast("long")
+    if repeated.isEmpty():
+        return documents.withColumn(name, first)
+    repeated, listed = broadcast_if_small(repeated.toDF(name)), key == F.col(name)
+    single = documents.join(repeated, listed, "left_anti").withColumn(name, first)
+    rows = documents.join(repeated, listed, "left_semi").select(
+        key.alias("key"), F.struct("*").alias("row")
+    )
+    order = {"hash": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    numbered = with_rank(rows.withColumns(order), name, ["key"], list(order))
+    return single.union(numbered.select("row.*", name))
+
+
 def _round_up_the_tree(units: DataFrame, width: int, fan_in: int, seed: int) -> DataFrame:
     """Make ``copies`` whole. The widest source has ``width`` leaves."""
     is_whole = F.col("copies") == F.floor("copies")

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from claimcast.llm import queries
 from claimcast.llm.mixing import assign_copies, mix_sources, settle_pairwise, source_targets
-from claimcast.sources.tables import read_table
+from claimcast.operators import ordering
+from claimcast.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.llm import made_up
 
@@ -81,6 +82,19 @@ def test_the_mix_repeats_whole_rows_as_assigned(spark):
     made_up.assert_only_adds(mix_sources(table, WEIGHTS), copies, [])
 
 
+def test_rows_that_tie_get_the_same_copies_in_any_order_and_slicing(spark, monkeypatch):
+    rows = [(None, "the same text", "web", f"page-{number}") for number in range(200)]
+
+    def taken(rows: list[tuple]) -> list[str]:
+        table = small_table(spark, rows, "doc_id bigint, text string, source string, url string")
+        return sorted(row.url for row in mix_sources(table, {"web": 1}, share=0.35).collect())
+
+    expected = taken(rows)
+    assert len(set(expected)) == len(expected) == 70
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 30)
+    assert taken(rows[::-1]) == expected
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     assigned = assign_copies(odd_documents, queries.standard_weights)
     made_up.assert_only_adds(assigned, odd_documents, ["size", "source_size", "target", "copies"])
