@@ -5,7 +5,7 @@ only as many run at once as that memory holds. A finished part is written out an
 predictions and importances come from the stored nodes.
 
 Spark ML also shuffles a histogram of every node from every partition. Beyond ``MAX_STOCK_ROWS``,
-the same kind of model is grown from packed bins instead; see ``binned_rows``.
+the same kind of model is grown from packed bins instead; see ``binned_rows`` and ``branches``.
 """
 
 import math
@@ -28,6 +28,7 @@ from claimcast.functions import sql
 from claimcast.functions.draws import SEED
 from claimcast.models.binned_rows import BLOCK_ROWS, boost
 from claimcast.models.bins import fit_bins
+from claimcast.models.branches import write_forest
 from claimcast.models.export import (
     EXPORT_SCHEMA,
     NUMBERED_SCHEMA,
@@ -353,7 +354,7 @@ class TrainingSet:
         return min(max(math.ceil(self.n_rows / BLOCK_ROWS), 2), cores, self.partitions)
 
     def _packs(self, settings: TreeSettings) -> bool:
-        if isinstance(settings, Forest) or settings.max_depth > _MAX_PACKED_BOOSTING_DEPTH:
+        if isinstance(settings, Boosting) and settings.max_depth > _MAX_PACKED_BOOSTING_DEPTH:
             return False
         return self.n_rows > MAX_STOCK_ROWS
 
@@ -361,7 +362,11 @@ class TrainingSet:
         spark, rows, depth = self.vectors.sparkSession, self.vectors, settings.max_depth
         path, weights = scratch_path(spark, "tree-nodes"), settings.tree_weights(settings.num_trees)
         bins = fit_bins(rows, self.n_rows, self.space, settings.max_bins, settings.seed)
-        boost(rows, bins, self._n_tasks, depth, weights).coalesce(1).write.parquet(path)
+        if isinstance(settings, Forest):
+            size, seed = settings.num_trees, settings.seed
+            write_forest(rows, self.n_rows, bins, self._n_tasks, size, depth, seed, path)
+        else:
+            boost(rows, bins, self._n_tasks, depth, weights).coalesce(1).write.parquet(path)
         numbered = spark.read.schema(NUMBERED_SCHEMA).parquet(path)
         nodes = node_table(numbered, self.space, settings.name, weights)
         params = _reported_params(settings.estimator())

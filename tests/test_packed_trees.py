@@ -5,14 +5,16 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from claimcast.models import binned_rows, ensembles
-from claimcast.models.ensembles import Boosting, TrainingSet, fit_ensemble
+from claimcast.models import binned_rows, branches, ensembles
+from claimcast.models.bins import fit_bins
+from claimcast.models.ensembles import Boosting, Forest, TrainingSet, fit_ensemble
 from claimcast.models.features import FeatureSpace
 from claimcast.models.tree_workflow import as_workflow
 from tests.compare import assert_same_rows
 
 LABELS = {"cat1": tuple("AB"), "cat2": tuple("ABCDEFG"), "cat3": ("A",)}
 SPACE = FeatureSpace((*LABELS, "cont1", "cont2"), LABELS)
+FOREST = Forest(num_trees=3, max_depth=7)
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,7 @@ def packed(monkeypatch):
     """Treat these few rows as many, and let no fit fall back on Spark ML's estimators."""
     monkeypatch.setattr(ensembles, "MAX_STOCK_ROWS", 0)
     monkeypatch.setattr(binned_rows, "BLOCK_ROWS", 2500)
+    monkeypatch.setattr(branches, "BRANCH_ROWS", 2500)
     for estimator in (GBTRegressor, RandomForestRegressor):
         monkeypatch.setattr(estimator, "fit", None)
 
@@ -57,7 +60,46 @@ def test_boosting_grows_the_trees_of_spark_ml(rows, request):
     assert model.description() == stock.description()
 
 
-@pytest.mark.parametrize("settings", [Boosting(num_trees=2, max_depth=3)])
+def test_forest_nodes_make_the_best_cut_of_the_rows_that_they_drew(rows, packed):
+    model = rows.fit(FOREST)
+    bins = fit_bins(rows.vectors, rows.n_rows, SPACE, FOREST.max_bins, FOREST.seed)
+    blocks = binned_rows.binned_blocks(rows.vectors, bins, 1, [(FOREST.seed, n) for n in range(3)])
+    columns, losses, draws = map(np.hstack, zip(*blocks.collect()))
+    assert (draws == 0).mean() == pytest.approx(1 / np.e, abs=0.02)
+    binned = dict(zip(SPACE.names, bins.unpack(columns).T))
+    arriving = {(n + 1, 1): np.arange(len(losses)).repeat(draws[n]) for n in range(3)}
+    for node in model.nodes.orderBy("node_id").collect():
+        here = arriving.pop((node.tree_no, node.node_no))
+        assert (node.n_rows, node.node_value) == (len(here), pytest.approx(losses[here].mean()))
+        if node.feature is None:
+            continue
+        values = binned[node.feature][here]
+        deviations = pd.Series(losses[here] - node.node_value)
+        sums = deviations.groupby(values).agg(["sum", "size", "mean"])
+        if node.feature in LABELS:
+            left = np.isin(np.array(LABELS[node.feature])[values], node.left_values)
+            sums = sums.sort_values("mean")
+        else:
+            thresholds = bins.thresholds[SPACE.names.index(node.feature)]
+            left = values <= list(thresholds).index(node.threshold)
+        cuts = sums.cumsum().iloc[:-1]
+        gains = cuts["sum"] ** 2 / (cuts["size"] * (len(here) - cuts["size"]))
+        assert node.gain == pytest.approx(gains.max())
+        arriving[node.tree_no, 2 * node.node_no] = here[left]
+        arriving[node.tree_no, 2 * node.node_no + 1] = here[~left]
+    assert not arriving and model.description()["depth_reached"] == FOREST.max_depth
+
+
+def test_a_forest_does_not_depend_on_the_number_of_tasks(rows, packed, monkeypatch):
+    first = rows.fit(FOREST).nodes.orderBy("node_id").collect()
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(binned_rows, "_TASKS_PER_SUM", 2)
+    monkeypatch.setattr(binned_rows, "_NODES_PER_KEY", 1)
+    monkeypatch.setattr(branches, "_NODES_PER_PASS", 10)
+    assert rows.fit(FOREST).nodes.orderBy("node_id").collect() == first
+
+
+@pytest.mark.parametrize("settings", [Boosting(num_trees=2, max_depth=3), FOREST])
 def test_a_stock_workflow_scores_and_ranks_as_the_model(spark, claims, rows, packed, settings):
     model = rows.fit(settings)
     workflow, some = as_workflow(spark, model), claims.where("id < 300")
@@ -66,7 +108,7 @@ def test_a_stock_workflow_scores_and_ranks_as_the_model(spark, claims, rows, pac
     assert dict(model.importances()) == pytest.approx(shares)
 
 
-@pytest.mark.parametrize("settings", [Boosting(num_trees=2)])
+@pytest.mark.parametrize("settings", [Boosting(num_trees=2), FOREST])
 def test_equal_losses_are_not_split(claims, packed, settings):
     level = claims.selectExpr("* EXCEPT (loss)", "0.1D AS loss")
     model = fit_ensemble(level, SPACE, settings)
