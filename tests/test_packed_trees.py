@@ -10,6 +10,7 @@ from claimcast.models.bins import fit_bins
 from claimcast.models.ensembles import Boosting, Forest, TrainingSet, fit_ensemble
 from claimcast.models.features import FeatureSpace
 from claimcast.models.tree_workflow import as_workflow
+from claimcast.models.tuning import Search, grid, tune
 from tests.compare import assert_same_rows
 
 LABELS = {"cat1": tuple("AB"), "cat2": tuple("ABCDEFG"), "cat3": ("A",)}
@@ -114,3 +115,12 @@ def test_equal_losses_are_not_split(claims, packed, settings):
     model = fit_ensemble(level, SPACE, settings)
     assert model.nodes.count() == settings.num_trees
     assert model.score(level, []).first().prediction == pytest.approx(0.1)
+
+
+def test_a_search_scores_as_with_spark_ml_and_resumes(claims, tmp_path, request):
+    search = Search(grid(Boosting(max_depth=2), num_trees=(1, 2)), num_folds=2, partitions=5)
+    expected = [score.rmse for score in tune(claims, SPACE, search).board.scores]
+    request.getfixturevalue("packed")
+    first, resumed = (tune(claims, SPACE, search, str(tmp_path)).board for _ in range(2))
+    assert [score.rmse for score in first.scores] == pytest.approx(expected)
+    assert resumed == first
