@@ -124,3 +124,17 @@ def test_a_search_scores_as_with_spark_ml_and_resumes(claims, tmp_path, request)
     first, resumed = (tune(claims, SPACE, search, str(tmp_path)).board for _ in range(2))
     assert [score.rmse for score in first.scores] == pytest.approx(expected)
     assert resumed == first
+
+
+def test_boosting_shuffles_no_histogram_per_partition(spark, claims, packed):
+    rows, context = TrainingSet.of(claims, SPACE, partitions=16), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "boosting")
+    try:
+        rows.fit(Boosting(num_trees=2, max_depth=3))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("boosting"))
+    widths = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    *passes, drawing_boundaries = sorted(widths)
+    assert drawing_boundaries == 16 and max(passes) <= context.defaultParallelism
