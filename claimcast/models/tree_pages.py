@@ -48,10 +48,11 @@ class TreePage:
         left_codes = np.zeros((by_category.sum(), width), np.uint8)
         lists = nodes["left_values"].combine_chunks()
         values, owners = lists.flatten(), lists.value_parent_indices().to_numpy()
+        value_slots = slots[owners]
         for slot, labels in enumerate(features.values()):
             if labels:
-                tested = slots[owners] == slot
-                codes = pc.index_in(values.filter(tested), pa.array(labels)).to_numpy()
+                tested = np.flatnonzero(value_slots == slot)
+                codes = pc.index_in(values.take(tested), pa.array(labels)).to_numpy()
                 cells = numbers[owners[tested]].astype(np.intp), codes // 8
                 np.bitwise_or.at(left_codes, cells, (1 << codes % 8).astype(np.uint8))
         return cls(

@@ -70,7 +70,7 @@ class TreeModels:
         """
         required, space = space and space.names, space or _tested_features(table)
         features = {name: space.labels.get(name) for name in space.names}
-        tree = F.concat_ws(" ", "model_name", F.format_string("%010d", "tree_no"))
+        tree = F.concat_ws(" ", "model_name", F.lpad("tree_no", 10, "0"))
         sizes = dict(sorted(table.groupBy(tree).count().collect()))
         nodes_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
         trees, pages = [], []
