@@ -138,3 +138,8 @@ def test_boosting_shuffles_no_histogram_per_partition(spark, claims, packed):
     widths = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     *passes, drawing_boundaries = sorted(widths)
     assert drawing_boundaries == 16 and max(passes) <= context.defaultParallelism
+
+
+def test_the_first_trees_of_a_forest_are_the_smaller_forest(spark, rows, packed):
+    smaller = rows.fit(Forest(num_trees=2, max_depth=FOREST.max_depth))
+    assert_same_rows(rows.fit(FOREST).to_table(spark, 2), smaller.to_table(spark))
