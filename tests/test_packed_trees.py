@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from claimcast.functions.draws import fold_number
 from claimcast.models import binned_rows, branches, ensembles
 from claimcast.models.bins import fit_bins
 from claimcast.models.ensembles import Boosting, Forest, TrainingSet, fit_ensemble
@@ -51,6 +52,22 @@ def packed(monkeypatch):
         monkeypatch.setattr(estimator, "fit", None)
 
 
+@pytest.fixture
+def packings(monkeypatch) -> list:
+    """Gets an entry for every pass that reads the feature vectors in order to pack them."""
+    read, passes = binned_rows.vector_to_array, []
+    monkeypatch.setattr(binned_rows, "vector_to_array", lambda c: passes.append(c) or read(c))
+    return passes
+
+
+def errors_of_separate_fits(rows: TrainingSet, board) -> list[float]:
+    fold_of_row, errors = fold_number(board.search.num_folds), []
+    for candidate, fold, _, _ in board.scores:
+        model = rows.subset(fold_of_row != fold).fit(candidate)
+        errors += rows.subset(fold_of_row == fold).errors_by_size(model, [candidate.num_trees])
+    return errors
+
+
 def test_boosting_grows_the_trees_of_spark_ml(rows, request):
     settings = Boosting(num_trees=3, max_depth=4)
     stock = rows.fit(settings)
@@ -143,3 +160,11 @@ def test_boosting_shuffles_no_histogram_per_partition(spark, claims, packed):
 def test_the_first_trees_of_a_forest_are_the_smaller_forest(spark, rows, packed):
     smaller = rows.fit(Forest(num_trees=2, max_depth=FOREST.max_depth))
     assert_same_rows(rows.fit(FOREST).to_table(spark, 2), smaller.to_table(spark))
+
+
+def test_a_search_packs_once_for_all_folds_and_once_for_the_winner(claims, rows, packed, packings):
+    candidates = grid(Boosting(num_trees=2, max_depth=2), max_bins=(8, 200))
+    board = tune(claims, SPACE, Search(candidates, num_folds=2, partitions=5)).board
+    assert len(packings) == 2
+    expected = errors_of_separate_fits(rows, board)
+    assert [score.rmse for score in board.scores] == pytest.approx(expected, rel=1e-9)
