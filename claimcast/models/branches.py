@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimcast.models.binned_rows import Block, binned_blocks, cached, grow_levels, tally
 from claimcast.models.bins import Bins
 from claimcast.models.export import NUMBERED_SCHEMA
-from claimcast.models.splits import GrowingTree
+from claimcast.models.splits import GrowingTree, best_cuts, gains_of_few_rows
 
 # A node of at most so many drawn rows is finished by one task, which takes a few such branches.
 BRANCH_ROWS = 100_000
@@ -25,7 +25,11 @@ _BRANCHES_PER_TASK = 3
 # Trees share their passes as long as a level of all of them has no more large nodes than this.
 _NODES_PER_PASS = 4096
 # Working arrays have an entry per row and tried feature, and should stay in the processor's cache.
-_ROWS_AT_ONCE = 1024
+_ENTRIES_AT_ONCE = 16_000
+# Up to so many distinct rows a node needs no histogram. From so many on, one of all features is
+# cheaper than one of those it tries, because the larger of two siblings gets it by subtraction.
+_FEW_ROWS = 8
+_MANY_ROWS = 200
 # A bootstrap draws about one row in 10**15 more often.
 _MOST_DRAWS = 16
 _PIECE_SCHEMA = "task int, tree_id int, root bigint, packed binary, targets binary, draws binary"
@@ -115,26 +119,86 @@ def _finish_all(
         tree = plant(tree_id, root=root)
         packed = np.frombuffer(packed, tree.bins.data_type).reshape(len(draws), -1)
         tallies = tally(np.frombuffer(targets), np.frombuffer(draws, np.uint8), unit)
-        _finish(tree, tree.bins.unpack(packed.T.copy()), tallies)
+        _finish(tree, packed.T.copy(), tallies)
         yield tree.to_arrow()
 
 
-def _finish(tree: GrowingTree, binned: np.ndarray, tallies: np.ndarray) -> None:
-    """Grow a branch level by level, tallying at each node only the features that it tries."""
+def _finish(tree: GrowingTree, packed: np.ndarray, tallies: np.ndarray) -> None:
+    """Grow a branch level by level, rating each node's features in the way that suits its size."""
+    bins, binned = tree.bins, tree.bins.unpack(packed)
     rows, at = np.arange(len(binned)), np.zeros(len(binned), np.intp)
+    large, wide = at[:1], bins.histograms(packed, tallies, at, 1)
     while len(rows):
-        is_first = np.diff(at, prepend=-1) > 0
-        nodes, groups = at[is_first], is_first.cumsum() - 1
-        tried = tree.draw_features(len(nodes))
-        sizes = tree.bins.sizes.take(tried)
-        starts = sizes.cumsum().reshape(sizes.shape) - sizes
-        cells = np.zeros(sizes.sum(), complex)
-        for first in range(0, len(rows), _ROWS_AT_ONCE):
-            some, owners = (field[first : first + _ROWS_AT_ONCE] for field in (rows, groups))
-            places = starts[owners] + binned.take(tried[owners] + some[:, None] * binned.shape[1])
-            np.add.at(cells, places.ravel(), tallies[some].repeat(tried.shape[1]))
-        descends = tree.split(nodes, tried, starts, cells)[groups]
+        firsts = np.flatnonzero(np.diff(at, prepend=-1))
+        nodes, counts = at[firsts], np.diff(firsts, append=len(at))
+        tried, is_large = tree.draw_features(len(nodes)), np.isin(nodes, large)
+        gains = np.zeros(tried.shape)
+
+        starts = bins.starts[tried[is_large]] + wide.shape[1] * large.argsort()[:, None]
+        gains[is_large] = best_cuts(bins, tried[is_large], starts, wide.ravel())[0]
+        some = ~is_large & (counts > _FEW_ROWS)
+        theirs = rows[some.repeat(counts)]
+        narrow = _tally_tried(bins, binned, tallies, theirs, counts[some], tried[some])
+        gains[some] = best_cuts(bins, tried[some], *narrow)[0]
+        for count in np.unique(counts[counts <= _FEW_ROWS]):
+            some = np.flatnonzero(counts == count)
+            theirs, slots = rows[firsts[some] + np.arange(count)[:, None]], tried[some]
+            values = binned.take(theirs[..., None] * binned.shape[1] + slots)
+            gains[some] = gains_of_few_rows(values, bins.is_categorical[slots], tallies[theirs])
+
+        best = np.take_along_axis(tried, gains.argmax(axis=1, keepdims=True), axis=1)
+        splits = tree.split(nodes, best, *_tally_tried(bins, binned, tallies, rows, counts, best))
         at = tree.left[at] + tree.goes_right[at, binned[rows, tree.slots[at]]]
-        going_on = np.flatnonzero(descends & tree.may_split(at) & (np.bincount(at)[at] > 1))
-        going_on = going_on[at[going_on].argsort()]
+        arrived = np.bincount(at, minlength=len(tree.left))
+        is_open = (arrived > 1) & tree.may_split(np.arange(len(arrived)))
+        is_open[nodes[~splits]] = False
+
+        has_split = tree.slots[large] >= 0
+        left, stays_large = tree.left[large[has_split]], is_open & (arrived >= _MANY_ROWS)
+        left_is_larger = arrived[left] > arrived[left + 1]
+        pairs = np.array([left + left_is_larger, left + ~left_is_larger])
+        both, pairs = wide[has_split][stays_large[pairs[1]]], pairs[:, stays_large[pairs[1]]]
+        smaller = _tally_all(bins, packed, tallies, rows, at, pairs[0]) if len(both) else both
+        kept = stays_large[pairs.ravel()]
+        large, wide = pairs.ravel()[kept], np.vstack([smaller, both - smaller])[kept]
+
+        # Short keys are sorted in linear time.
+        going_on, keys = np.flatnonzero(is_open[at]), at.astype(np.min_scalar_type(len(arrived)))
+        going_on = going_on[keys[going_on].argsort(kind="stable")]
         rows, at = rows[going_on], at[going_on]
+
+
+def _tally_all(
+    bins: Bins,
+    packed: np.ndarray,
+    tallies: np.ndarray,
+    rows: np.ndarray,
+    at: np.ndarray,
+    nodes: np.ndarray,
+) -> np.ndarray:
+    """Histograms of all features for some of the ``nodes`` that the rows are ``at``."""
+    group_of = np.full(at.max() + 1, -1)
+    group_of[nodes] = np.arange(len(nodes))
+    groups = group_of[at]
+    rows, groups = rows[groups >= 0], groups[groups >= 0]
+    return bins.histograms(packed.take(rows, axis=1), tallies[rows], groups, len(nodes))
+
+
+def _tally_tried(
+    bins: Bins,
+    binned: np.ndarray,
+    tallies: np.ndarray,
+    rows: np.ndarray,
+    counts: np.ndarray,
+    tried: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and cells of the features that nodes try. Each node has the next few ``rows``."""
+    sizes, groups = bins.sizes.take(tried), np.arange(len(counts)).repeat(counts)
+    starts = sizes.cumsum().reshape(sizes.shape) - sizes
+    cells, step = np.zeros(sizes.sum(), complex), _ENTRIES_AT_ONCE // tried.shape[1] + 1
+    for first in range(0, len(rows), step):
+        some, owners = rows[first : first + step], groups[first : first + step]
+        values = binned.take(tried.take(owners, axis=0) + some[:, None] * binned.shape[1])
+        places = starts.take(owners, axis=0) + values
+        np.add.at(cells, places.ravel(), tallies[some].repeat(tried.shape[1]))
+    return starts, cells

@@ -45,7 +45,7 @@ class GrowingTree:
 
         The bins of each node's ``tried`` features are tallied in ``cells``, from ``starts`` on.
         """
-        gains, cuts = _best_cuts(self.bins, tried, starts, cells)
+        gains, cuts = best_cuts(self.bins, tried, starts, cells)
         best = np.arange(len(nodes)), gains.argmax(axis=1)
         slots, steps = tried[best], np.arange(self.goes_right.shape[1])
         exists = steps < self.bins.sizes[slots, None]
@@ -107,7 +107,7 @@ class GrowingTree:
         )
 
 
-def _best_cuts(
+def best_cuts(
     bins: Bins, tried: np.ndarray, starts: np.ndarray, cells: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each tried feature's best separation, and the last bin or category mean that goes left.
@@ -120,6 +120,8 @@ def _best_cuts(
     kind_of = kind_of.astype(np.int16).take(tried.ravel())
     for kind, (size, is_categorical) in enumerate(zip(*np.divmod(kinds, 2))):
         members = np.flatnonzero(kind_of == kind)
+        if not len(members):
+            continue
         if size == 2:
             first, second = (cells.take(starts.take(members) + step) for step in (0, 1))
             gains[members] = _separation(first, first + second)
@@ -138,6 +140,26 @@ def _best_cuts(
     return gains.reshape(tried.shape), cuts.reshape(tried.shape)
 
 
+def gains_of_few_rows(
+    binned: np.ndarray, is_categorical: np.ndarray, tallies: np.ndarray
+) -> np.ndarray:
+    """The separations of ``best_cuts`` for nodes of equally many rows, at most eight.
+
+    ``binned`` is indexed by row, node and tried feature, and ``tallies`` by row and node. So few
+    rows have fewer subsets than the features have bins. Each subset is rated once, and a cut looks
+    up the one that it sends left, as a byte with a bit per row.
+    """
+    subsets = np.zeros((tallies.shape[1], 1), complex)
+    for row in tallies:
+        subsets = np.hstack([subsets, subsets + row[:, None]])
+    first = subsets.shape[1] * np.arange(len(subsets))[:, None]
+    bits = (1 << np.arange(len(tallies))).astype(np.uint8)
+    same_bin = sum(bit * (row == binned) for bit, row in zip(bits, binned))
+    keys = np.where(is_categorical, _means(subsets).take(first + same_bin), binned)
+    left = sum(bit * (row <= keys) for bit, row in zip(bits, keys))
+    return _separation(subsets, subsets[:, -1:]).take(first + left).max(axis=0)
+
+
 def _separation(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """The variance that a split removes, times the square of the rows; 0 if a side is empty."""
     right = whole - left

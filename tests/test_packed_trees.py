@@ -10,6 +10,7 @@ from claimcast.models import binned_rows, branches, ensembles
 from claimcast.models.bins import fit_bins
 from claimcast.models.ensembles import Boosting, Forest, TrainingSet, fit_ensemble
 from claimcast.models.features import FeatureSpace
+from claimcast.models.splits import GrowingTree
 from claimcast.models.tree_workflow import as_workflow
 from claimcast.models.tuning import Search, grid, tune
 from tests.compare import assert_same_rows
@@ -168,3 +169,27 @@ def test_a_search_packs_once_for_all_folds_and_once_for_the_winner(claims, rows,
     assert len(packings) == 2
     expected = errors_of_separate_fits(rows, board)
     assert [score.rmse for score in board.scores] == pytest.approx(expected, rel=1e-9)
+
+
+def test_small_and_large_nodes_get_the_same_splits_with_less_tallying(rows, monkeypatch):
+    bins = fit_bins(rows.vectors, rows.n_rows, SPACE, FOREST.max_bins, FOREST.seed)
+    ((columns, losses, _),) = binned_rows.binned_blocks(rows.vectors, bins, 1).collect()
+    tallies = binned_rows.tally(losses, 1 + np.arange(len(losses)) % 3, 2.0**-20)
+    tally_tried, entries = branches._tally_tried, []
+
+    def counted(*arguments):
+        entries[-1] += len(arguments[3]) * (arguments[5].shape[1] - 1)
+        return tally_tried(*arguments)
+
+    def grown() -> dict:
+        tree = GrowingTree(bins, tree_id=0, max_depth=20, one_in=2, seed=1)
+        entries.append(0)
+        branches._finish(tree, columns, tallies)
+        return tree.to_arrow().to_pydict()
+
+    monkeypatch.setattr(branches, "_tally_tried", counted)
+    found = grown()
+    monkeypatch.setattr(branches, "_FEW_ROWS", 0)
+    monkeypatch.setattr(branches, "_MANY_ROWS", len(losses))
+    assert found == grown() and max(found["node_no"]) >= 2**20
+    assert entries[0] < entries[1] / 2
