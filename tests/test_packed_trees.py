@@ -193,3 +193,15 @@ def test_small_and_large_nodes_get_the_same_splits_with_less_tallying(rows, monk
     monkeypatch.setattr(branches, "_MANY_ROWS", len(losses))
     assert found == grown() and max(found["node_no"]) >= 2**20
     assert entries[0] < entries[1] / 2
+
+
+@pytest.mark.parametrize("max_depth", [2, 9])
+def test_a_forest_search_stores_only_the_winner(claims, rows, packed, monkeypatch, max_depth):
+    write, stored = ensembles.write_forest, []
+    monkeypatch.setattr(ensembles, "write_forest", lambda *given: stored.append(write(*given)))
+    monkeypatch.setattr(branches, "_NODES_PER_PASS", 5)
+    candidates = grid(Forest(max_depth=max_depth), num_trees=(1, 3))
+    board = tune(claims, SPACE, Search(candidates, num_folds=2, partitions=5)).board
+    assert len(stored) == 1
+    expected = errors_of_separate_fits(rows, board)
+    assert [score.rmse for score in board.scores] == pytest.approx(expected, rel=1e-9)
