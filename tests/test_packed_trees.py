@@ -205,3 +205,11 @@ def test_a_forest_search_stores_only_the_winner(claims, rows, packed, monkeypatc
     assert len(stored) == 1
     expected = errors_of_separate_fits(rows, board)
     assert [score.rmse for score in board.scores] == pytest.approx(expected, rel=1e-9)
+
+
+def test_models_of_the_same_rows_share_one_packing(rows, packed, packings):
+    settings = [Boosting(num_trees=2, max_depth=2, max_bins=9), FOREST]
+    models = rows.fit_each(settings)
+    assert len(packings) == 1
+    for model, alone in zip(models, map(rows.fit, settings), strict=True):
+        assert model.nodes.orderBy("node_id").collect() == alone.nodes.orderBy("node_id").collect()
