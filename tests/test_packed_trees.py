@@ -213,3 +213,16 @@ def test_models_of_the_same_rows_share_one_packing(rows, packed, packings):
     assert len(packings) == 1
     for model, alone in zip(models, map(rows.fit, settings), strict=True):
         assert model.nodes.orderBy("node_id").collect() == alone.nodes.orderBy("node_id").collect()
+
+
+def test_boosted_candidates_of_one_fold_share_their_passes(claims, packed, monkeypatch):
+    grow, trees_per_pass = binned_rows._grow_levels, []
+
+    def counted(blocks, count, trees):
+        trees_per_pass.append(len(trees))
+        grow(blocks, count, trees)
+
+    monkeypatch.setattr(binned_rows, "_grow_levels", counted)
+    candidates = grid(Boosting(num_trees=1, max_depth=1), max_bins=(8, 9, 10))
+    board = tune(claims, SPACE, Search(candidates, num_folds=2)).board
+    assert len(board.scores) == 6 and trees_per_pass == [3, 3, 1]
