@@ -27,7 +27,10 @@ BLOCKED_WORDS = tuple(
     keygen malware phishing warez
     """.split()
 )
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w{1,32};"
+_MARKUP = r"<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w{1,32};"
+# Markup starts with < or &. Taking the text up to the next of those along, as group 2, spares the
+# search from trying every kind of markup at each of its characters.
+_MARKUP_THEN_TEXT = rf"(?is)(?:{_MARKUP})([^<&]*)"
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class Rule:
 
 def visible_text(html: str = "html") -> Column:
     """A page without its tags, scripts, styles, comments and entities, to count words in."""
-    return F.regexp_replace(clean_text(html), _MARKUP, " ")
+    return F.regexp_replace(clean_text(html), _MARKUP_THEN_TEXT, " $2")
 
 
 def address(url: str = "url") -> Column:
