chat_round_trip: join the words to tokenize in Arrow

Symptom: Formatting 0.05 GB of conversations took 314 and 389 Python CPU seconds a GB in two runs.
Evidence: Python was about 60% of all CPU. A profile showed Tokenizer.encode making a Python string of every distinct word, only to join them again.
Fix: Arrow joins the words, and Python gets one string per slice. Packing shares this code; the ids are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 193 -> 168 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 686 -> 447 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 188 -> 165 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -55,7 +55,7 @@ class Tokenizer:
         data = Ragged.from_strings(texts)
         cuts = _piece_boundaries(data)
         pieces = Ragged(data.values, cuts).to_strings().dictionary_encode()
-        listing = _PIECE_END.join([*pieces.dictionary.to_pylist(), ""])
+        listing = _listing(pieces.dictionary)
         ids = self.encoding.encode_to_numpy(listing, allowed_special="all").astype(np.int32)
         is_end = ids == self.end_of_text
         by_piece = Ragged(ids, np.append(0, np.flatnonzero(is_end) + 1)).where(~is_end)
@@ -67,6 +67,12 @@ class Tokenizer:
         return self.encoding.decode([int(token) for token in ids if token < self.end_of_text])
 
 
+def _listing(pieces: pa.Array) -> str:
+    """One text of all pieces, each with its end. Arrow joins them without a Python string each."""
+    one_list = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+    return pc.binary_join(one_list, pa.scalar(_PIECE_END, pieces.type))[0].as_py() + _PIECE_END
+
+
 def _piece_boundaries(texts: Ragged) -> np.ndarray:
     """Offsets at which a token always begins: of texts, and of spaces after visible ASCII."""
     data = texts.values
