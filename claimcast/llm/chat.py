chat_round_trip: build windows a batch at a time

Symptom: Formatting 0.05 GB of conversations still took 290 Python CPU seconds a GB.
Evidence: A profile put the time outside the tokenizer in per-turn work. Each turn became a Python dict and several small NumPy arrays, and each window was converted back to Arrow.
Fix: Python only chooses the turns of each window, by the same prefix sums. Texts, ids, masks and spans are gathered for a whole slice with Arrow and NumPy.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 193 -> 168 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 686 -> 447 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 188 -> 165 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,12 +4,15 @@ A turn is written ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and tex
 put after every ``<`` that stands before ``|`` or a backslash, so no content can pass for a marker.
 """
 
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimcast.llm.columns import SLICE_BYTES, broadcast_model, clean_text, slices
+from claimcast.llm.ragged import Ragged
 from claimcast.llm.tokenizer import Tokenizer
 from claimcast.operators.ordering import running_totals
 from claimcast.operators.skew import broadcast_if_small
@@ -30,6 +34,8 @@ WINDOW_SCHEMA = (
 )
 # A line break would end a role. Escaping never yields this, so it can stand for one.
 _ROLE_LINE_BREAK = r"<\n"
+# The parts of a written turn are its start, role, line break, text, end and line break.
+_N_PARTS, _TEXT_PART = 6, 3
 
 
 @dataclass(frozen=True)
@@ -51,21 +57,23 @@ class Windowing:
         if not 0 <= self.history_turns < self.section_turns:
             raise ValueError("history_turns must be at least 0 and below section_turns")
 
-    def spans(self, sizes: np.ndarray, first: int, n_system: int) -> Iterator[tuple[int, int, int]]:
+    def spans(
+        self, sizes: Sequence[int], first: int, n_system: int
+    ) -> Iterator[tuple[int, int, int]]:
         """Per window, where its history starts, where its new turns start, and where they end.
 
         ``sizes`` are the tokens of consecutive turns, after ``n_system`` (0 or 1) system turns. The
         turns from ``first`` on are new.
         """
-        before = np.append(0, np.cumsum(sizes))
+        before = list(accumulate(sizes, initial=0))
         room = self.max_tokens - before[n_system]
         while first < len(sizes):
             own = max(first, n_system)
             shortest = min(own + 1, len(sizes))
             spare = max(min(self.history_tokens, room - (before[shortest] - before[own])), 0)
-            affordable = np.searchsorted(before, before[own] - spare)
+            affordable = bisect_left(before, before[own] - spare)
             history = max(affordable, own - self.history_turns, n_system)
-            end = max(np.searchsorted(before, before[history] + room, side="right") - 1, shortest)
+            end = max(bisect_right(before, before[history] + room) - 1, shortest)
             yield history, first, end
             first = end
 
@@ -184,52 +192,91 @@ def _windows(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["size"].to_numpy(), SLICE_BYTES):
-            sections, windows = batch[rows], []
-            encoded = _encode_turns(shared.value, sections["turns"].flatten())
-            for section in sections.to_pylist():
-                turns = [turn | next(encoded) for turn in section["turns"]]
-                start = section["section"] * windowing.section_turns
-                for window in _cut_section(turns, start, windowing):
-                    windows.append(window | {"conv_id": section["conv_id"]})
-            yield pa.RecordBatch.from_pylist(windows, schema)
-
-
-def _encode_turns(tokenizer: Tokenizer, turns: pa.StructArray) -> Iterator[dict]:
-    """Each turn's ``ids``, and the range of them that is its text."""
+            columns = _format_sections(batch[rows], shared.value, windowing)
+            yield pa.RecordBatch.from_pydict(columns, schema)
+
+
+def _format_sections(sections: pa.RecordBatch, tokenizer: Tokenizer, windowing: Windowing) -> dict:
+    """The columns of the sections' windows. Only the choice of turns is made window by window."""
+    turns = sections["turns"].flatten()
+    ids = _encode_turns(tokenizer, turns)
+    sizes = ids.value_lengths().to_numpy().reshape(-1, _N_PARTS).sum(axis=1).tolist()
+    positions = turns.field("position").to_numpy().tolist()
+    is_system = _has_role(turns, "system")
+    bounds = pairwise(accumulate(sections["turns"].value_lengths().to_pylist(), initial=0))
+    windows = []
+    for section, (low, high) in zip(sections.select(["conv_id", "section"]).to_pylist(), bounds):
+        n_system = int(positions[low] == 0 and is_system[low])
+        n_context = bisect_left(positions[low:high], section["section"] * windowing.section_turns)
+        for first, held in _cut_section(range(low, high), sizes, n_context, n_system, windowing):
+            windows.append((section["conv_id"], positions[first], held))
+    conv_ids, first_turns, held = zip(*windows)
+    held = Ragged.from_arrow(pa.array(held))
+    return _render(turns, ids, held, np.array(first_turns), windowing) | {"conv_id": conv_ids}
+
+
+def _encode_turns(tokenizer: Tokenizer, turns: pa.StructArray) -> pa.ListArray:
+    """The ids of each part of each turn."""
+    roles, texts = (tokenizer.encode(turns.field(name)).to_arrow() for name in ("role", "text"))
     line_break = tokenizer.encoding.encode_ordinary("\n")
-    for role, text in zip(*(tokenizer.encode(turns.field(name)) for name in ("role", "text"))):
-        head = np.concatenate([[tokenizer.turn_start], role, line_break])
-        ids = np.concatenate([head, text, [tokenizer.turn_end], line_break])
-        yield {"ids": ids.astype(np.int32), "text_ids": (len(head), len(head) + len(text))}
-
-
-def _cut_section(turns: list[dict], start: int, windowing: Windowing) -> Iterator[dict]:
-    """The windows for the turns from position ``start``. Earlier ones are there as context."""
-    n_system = int(turns[0]["position"] == 0 and turns[0]["role"] == "system")
-    n_context = sum(turn["position"] < start for turn in turns)
-    sizes = np.array([len(turn["ids"]) for turn in turns])
-    for history, first, end in windowing.spans(sizes, n_context, n_system):
-        yield _render(turns[:n_system] + turns[history:end], turns[first]["position"], windowing)
-
-
-def _render(turns: list[dict], first_turn: int, windowing: Windowing) -> dict:
-    text, spans, masks = "", [], []
-    for turn in turns:
-        text += f"{TURN_START}{turn['role']}\n"
-        masks.append(np.zeros(len(turn["ids"]), bool))
-        if turn["role"] == "assistant" and turn["position"] >= first_turn:
-            (start, end), marker = turn["text_ids"], int(windowing.loss_on_turn_end)
-            masks[-1][start : end + marker] = True
-            spans.append((len(text), len(text) + len(turn["text"]) + marker * len(TURN_END)))
-        text += f"{turn['text']}{TURN_END}\n"
-    input_ids = np.concatenate([turn["ids"] for turn in turns])
+    return _turn_parts(roles, texts, ([tokenizer.turn_start], line_break, [tokenizer.turn_end]))
+
+
+def _turn_parts(roles: pa.Array, texts: pa.Array, marks: tuple) -> pa.Array:
+    """The parts of one turn after another. The ``marks`` are a start, a line break and an end."""
+    parts = pa.concat_arrays([pa.array(marks, texts.type), roles, texts])
+    start, line_break, end = range(len(marks))
+    role, text = np.arange(len(marks), len(parts)).reshape(2, -1)
+    order = np.broadcast_arrays(start, role, line_break, text, end, line_break)
+    return parts.take(np.column_stack(order).ravel())
+
+
+def _cut_section(
+    turn_nos: range, sizes: list[int], n_context: int, n_system: int, windowing: Windowing
+) -> Iterator[tuple[int, list[int]]]:
+    """Per window, which of a section's turns is the first new one, and which it holds."""
+    for history, first, end in windowing.spans([sizes[n] for n in turn_nos], n_context, n_system):
+        yield turn_nos[first], [*turn_nos[:n_system], *turn_nos[history:end]]
+
+
+def _render(
+    turns: pa.StructArray,
+    ids: pa.ListArray,
+    held: Ragged,
+    first_turns: np.ndarray,
+    windowing: Windowing,
+) -> dict:
+    """The columns of windows, each given as a list in ``held`` of the numbers of its turns."""
+    is_new = turns.field("position").to_numpy()[held.values] >= first_turns[held.owners()]
+    is_target = is_new & _has_role(turns, "assistant")[held.values]
+    targets = held.holding(np.arange(len(held.values)) * _N_PARTS + _TEXT_PART).where(is_target)
+    last_learnt = targets.values + int(windowing.loss_on_turn_end)
+    part_nos = np.add.outer(held.values * _N_PARTS, np.arange(_N_PARTS)).ravel()
+    bounds = held.offsets * _N_PARTS
+
+    strings = _turn_parts(turns.field("role"), turns.field("text"), (TURN_START, "\n", TURN_END))
+    strings = strings.take(part_nos)
+    text = pc.binary_join(pa.ListArray.from_arrays(bounds, strings), pa.scalar("", strings.type))
+    chars_before = np.append(0, np.cumsum(pc.utf8_length(strings)))
+    origins = chars_before[bounds[targets.owners()]]
+    starts, ends = chars_before[targets.values] - origins, chars_before[last_learnt + 1] - origins
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+
+    by_part = Ragged.from_arrow(ids.take(part_nos))
+    input_ids = Ragged(by_part.values, by_part.offsets[bounds])
+    is_learnt = np.zeros(len(by_part), bool)
+    is_learnt[targets.values] = is_learnt[last_learnt] = True
     return {
-        "first_turn": first_turn,
-        "n_repeated": sum(turn["position"] < first_turn for turn in turns),
+        "first_turn": first_turns,
+        "n_repeated": held.count(~is_new),
         "text": text,
-        "loss_spans": spans,
-        "input_ids": input_ids,
-        "loss_mask": np.concatenate(masks),
-        "n_tokens": len(input_ids),
-        "over_budget": len(input_ids) > windowing.max_tokens,
+        "loss_spans": pa.ListArray.from_arrays(targets.offsets, spans),
+        "input_ids": input_ids.to_arrow(),
+        "loss_mask": input_ids.holding(np.repeat(is_learnt, by_part.lengths)).to_arrow(),
+        "n_tokens": input_ids.lengths,
+        "over_budget": input_ids.lengths > windowing.max_tokens,
     }
+
+
+def _has_role(turns: pa.StructArray, role: str) -> np.ndarray:
+    return pc.equal(turns.field("role"), role).to_numpy(zero_copy_only=False)

@@ -3,10 +3,16 @@
 import random
 from collections import defaultdict
 from itertools import groupby
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from claimcast.llm import chat
 from claimcast.llm.chat import Windowing, format_conversations, read_targets, read_turns
 from claimcast.sources.tables import small_table
 from tests.llm import made_up
@@ -124,5 +130,36 @@ def test_the_end_marker_can_be_learnt_too(spark, tokenizer):
     assert np.array(window.input_ids)[window.loss_mask][-1] == tokenizer.turn_end
 
 
+@pytest.mark.parametrize("with_end", [False, True])
+def test_null_empty_and_repeated_answers_keep_their_spans(spark, tokenizer, with_end):
+    rows = [(None, 0, None, None), (None, 1, "assistant", None), (None, 2, "assistant", "")]
+    turns = small_table(spark, rows + [(None, None, "assistant", "𝐀")] * 2, SCHEMA)
+    windowing = Windowing(loss_on_turn_end=with_end)
+    [window] = format_conversations(turns, tokenizer, windowing).collect()
+    answers = ["", "", "𝐀", "𝐀"]
+    written = "".join(f"<|im_start|>assistant\n{text}<|im_end|>\n" for text in answers)
+    assert (window.conv_id, window.text) == (None, "<|im_start|>\n<|im_end|>\n" + written)
+    spans = [(46, 46), (79, 79), (112, 113), (146, 147)]
+    assert window.loss_spans == [(start, end + with_end * 10) for start, end in spans]
+    end = [tokenizer.turn_end] * with_end
+    learnt = [n for text in answers for n in tokenizer.encoding.encode_ordinary(text) + end]
+    assert np.array(window.input_ids)[window.loss_mask].tolist() == learnt
+
+
+def test_arrays_are_built_per_batch_and_not_per_turn(spark, tokenizer, monkeypatch):
+    schema = to_arrow_schema(StructType.fromDDL(chat.WINDOW_SCHEMA))
+    turns = [{"position": n, "role": "assistant", "text": made_up.prose(n, 9)} for n in range(9)]
+    section = {"conv_id": 1, "section": 0, "turns": turns, "size": 500}
+
+    def numpy_calls(n_sections: int) -> int:
+        monkeypatch.setattr(chat, "np", watched := Mock(wraps=np, int32=np.int32))
+        batch = pa.RecordBatch.from_pylist([section] * n_sections)
+        [windows] = chat._windows(SimpleNamespace(value=tokenizer), TIGHT, schema, [batch])
+        assert len(windows) > n_sections
+        return len(watched.mock_calls)
+
+    assert numpy_calls(50) == numpy_calls(1)
+
+
 def test_no_turns_give_no_windows(spark, tokenizer):
     assert format_conversations(small_table(spark, [], SCHEMA), tokenizer).isEmpty()
