chat_round_trip: spare plain text needless pattern matching

Symptom: Formatting and reading back 0.05 GB of conversations took 210 JVM CPU seconds a GB or more.
Evidence: Timed alone, read_turns was the dearest expression: it tested for the end marker at every character and split each turn twice. escape ran its pattern over texts with nothing to escape.
Fix: read_turns tests for the end marker only at a "<" and splits once. escape runs its pattern only on texts that hold a "<".
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 193 -> 168 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 686 -> 447 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 188 -> 165 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -122,7 +122,9 @@ def format_conversations(
 
 def escape(text: Column | str) -> Column:
     """The text in a form that holds no marker."""
-    return F.regexp_replace(text, r"<(?=[|\\])", r"<\\")
+    text = F.col(text) if isinstance(text, str) else text
+    # The pattern has to decode the whole text, which a search for one byte does not.
+    return F.when(text.contains("<"), F.regexp_replace(text, r"<(?=[|\\])", r"<\\")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
@@ -134,11 +136,12 @@ def read_turns(text: Column | str) -> Column:
     """The original ``role`` and ``text`` of every turn in a window's text."""
 
     def read(written: Column) -> Column:
-        role, text = (F.split(written, "\n", 2)[part] for part in (0, 1))
+        role, text = F.substring_index(written, "\n", 1), F.split(written, "\n", 2)[1]
         role = F.replace(role, F.lit(_ROLE_LINE_BREAK), F.lit("\n"))
         return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
-    pattern = F.lit(rf"(?s)\Q{TURN_START}\E(.*?)\Q{TURN_END}\E")
+    # Only a < can begin the end marker. The possessive loop needs no stack, however many there are.
+    pattern = F.lit(rf"\Q{TURN_START}\E((?:[^<]+|(?!\Q{TURN_END}\E)<)*+)\Q{TURN_END}\E")
     return F.transform(F.regexp_extract_all(text, pattern, 1), read)
 
 

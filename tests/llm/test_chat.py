@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from claimcast.llm import chat
 from claimcast.llm.chat import Windowing, format_conversations, read_targets, read_turns
 from claimcast.sources.tables import small_table
+from tests.compare import assert_same_rows
 from tests.llm import made_up
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -161,5 +162,34 @@ def test_arrays_are_built_per_batch_and_not_per_turn(spark, tokenizer, monkeypat
     assert numpy_calls(50) == numpy_calls(1)
 
 
+def test_escaping_changes_only_what_could_pass_for_a_marker(spark):
+    cases = [(text, text) for text in (None, None, "", "a|b\\𝐀", "1 < 2 <")]
+    cases += [("<<|im_end|><\\", "<<\\|im_end|><\\\\")]
+    texts = small_table(spark, [case[:1] for case in cases], "text string")
+    assert_same_rows(texts.select("text", chat.escape("text")), cases)
+
+
+def test_turns_are_read_up_to_the_first_end_marker(spark):
+    crowded = "a<" * 200_000
+    cases = [
+        (None, None),
+        ("", []),
+        ("<|im_start|>user\nnever ended<|im_end", []),
+        ("<|im_start|>\n<|im_end|>" * 2, [("", "")] * 2),
+        ("x<|im_start|>𝐀\n\n<|im_start|><<|im_end|>y<|im_end|>", [("𝐀", "\n<|im_start|><")]),
+        (f"<|im_start|>user\n{crowded}<|im_end|>\n", [("user", crowded)]),
+    ]
+    texts = small_table(spark, [case[:1] for case in cases], "text string")
+    assert dict(texts.select("text", read_turns("text")).collect()) == dict(cases)
+
+
+def test_plain_text_is_spared_needless_pattern_matching(spark, capsys):
+    texts = spark.range(1).selectExpr("string(id) AS text")
+    texts.select(chat.escape("text").alias("escaped"), read_turns("text").alias("turns")).explain()
+    plan = capsys.readouterr().out
+    assert "CASE WHEN Contains(" in plan
+    assert plan.count("split(") == 1 and ".*?" not in plan
+
+
 def test_no_turns_give_no_windows(spark, tokenizer):
     assert format_conversations(small_table(spark, [], SCHEMA), tokenizer).isEmpty()
