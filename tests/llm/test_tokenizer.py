@@ -7,6 +7,32 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from claimcast.llm.tokenizer import SPLIT_PATTERN, Tokenizer
+
+PUBLISHED_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+PUBLISHED_SPACES = r"\s+(?!\S)|\s+"
+
+
+@pytest.fixture(scope="module")
+def published():
+    with pytest.MonkeyPatch.context() as patch:
+        pattern = f"{PUBLISHED_WORDS}|{PUBLISHED_SPACES}"
+        patch.setattr("claimcast.llm.tokenizer.SPLIT_PATTERN", pattern)
+        return Tokenizer.load().encoding
+
+
+@settings(deadline=None)
+@given(texts=st.lists(st.text("'strevmldé1~.  \n\t\0 日𝐀", max_size=40), max_size=5))
+def test_texts_are_split_as_by_the_published_pattern(tokenizer, published, texts):
+    encoded = tokenizer.encode(pa.array(texts, pa.string())).to_arrow().to_pylist()
+    assert encoded == [published.encode_ordinary(text) for text in texts]
+
+
+def test_words_are_matched_by_one_branch_without_look_ahead():
+    assert SPLIT_PATTERN == f"(?:{PUBLISHED_WORDS})|{PUBLISHED_SPACES}"
 
 
 @pytest.mark.parametrize("texts", [[], [""], ["", "a", "", "a"], ["~", " ~ ~", "a\0 日本 ~ "]])
