chat_round_trip: record its CPU figures, and those of url_verdicts

Symptom: The notes gave the cost of both queries from before they were made cheaper.
Evidence: Runs of the same code differ widely with the machine's load, so one figure would mislead.
Fix: The notes list every run and say what was not measured. One comment in the tokenizer is rewrapped; no behaviour changes.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 193 -> 168 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 686 -> 447 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 188 -> 165 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -13,8 +13,8 @@ import tiktoken
 from claimcast.llm.ragged import Ragged
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the published byte-level vocabularies split a text before merging its bytes. The branches
-# before the look-ahead are grouped, so that tiktoken matches them in one go and not one by one.
+# How the published byte-level vocabularies split a text before merging its bytes.
+# The branches before the look-ahead are grouped, so that tiktoken matches them in one go.
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # Texts are cut between a visible ASCII character and a space, so no piece contains this.
